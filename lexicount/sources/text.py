@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from urllib.parse import urlparse
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,16 +16,23 @@ def qualified_uri(spark: SparkSession, path: str) -> str:
     return fs.makeQualified(hadoop_path).toUri().toString()
 
 
+# Scheme and authority at the start of a URI, such as ``file:`` or ``hdfs://host:8020``.
+URI_SCHEME_AND_AUTHORITY = r"^[A-Za-z][A-Za-z0-9+.\-]*:(//[^/]*)?"
+
+
 def relative_path(file_uri: Column, root_uri: str) -> Column:
     """The part of ``file_uri`` below ``root_uri``, percent-decoded.
 
-    A literal ``+`` is protected before decoding, since URL decoding would turn
-    it into a space.  An input that is a single file yields its file name.
+    Only the path parts of the two URIs are compared, since a file system may
+    spell the same location ``file:/x`` or ``file:///x``.  A literal ``+`` is
+    protected before decoding, since URL decoding would turn it into a space.
+    An input that is a single file yields its file name.
     """
-    prefix = root_uri.rstrip("/") + "/"
+    prefix = urlparse(root_uri).path.rstrip("/") + "/"
+    file_path = F.regexp_replace(file_uri, URI_SCHEME_AND_AUTHORITY, "")
     below = F.when(
-        file_uri.startswith(prefix), F.substring(file_uri, len(prefix) + 1, 1 << 30)
-    ).otherwise(F.substring_index(file_uri, "/", -1))
+        file_path.startswith(prefix), F.substring(file_path, len(prefix) + 1, 1 << 30)
+    ).otherwise(F.substring_index(file_path, "/", -1))
     return F.url_decode(F.replace(below, F.lit("+"), F.lit("%2B")))
 
 
