@@ -17,7 +17,9 @@ from lexicount.functions.timeparts import utc_day, utc_hour
 from lexicount.functions.tokens import (
     DELIMITERS,
     TRIM_CHARS,
+    ascii_initial_folding,
     first_char_lower,
+    letter_initial,
     token_array,
     token_count,
     token_length,
@@ -36,7 +38,9 @@ __all__ = [
     "VOWEL_WORDS",
     "classify_first_char",
     "classify_length",
+    "ascii_initial_folding",
     "first_char_lower",
+    "letter_initial",
     "is_ascii_letter",
     "route_category",
     "token_array",

@@ -7,6 +7,9 @@ generation on the executors and never calls back into Python.
 
 from __future__ import annotations
 
+import functools
+import string
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -85,3 +88,36 @@ def first_char_lower(trimmed: Column | str) -> Column:
         F.when(F.octet_length(first) == 1, F.translate(first, _UPPER_ASCII, _LOWER_ASCII))
         .when(F.octet_length(first) > 1, unicode_lower)
     )
+
+
+@functools.cache
+def ascii_initial_folding() -> tuple[str, str]:
+    """Characters whose locale-independent lower case starts with a letter a-z, and those letters.
+
+    Built from Unicode's case mappings by scanning every code point: A-Z, plus
+    the few others that lower-case into ASCII (U+0130 to ``i``, U+212A to
+    ``k``).  Returned as the two arguments of ``translate``.
+    """
+    sources, targets = [], []
+    for start in range(0, 0x110000, 256):
+        block = "".join(map(chr, range(start, start + 256)))
+        if block.lower() == block:
+            continue
+        for char in block:
+            lowered = char.lower()[:1]
+            if char != lowered and lowered and lowered in string.ascii_lowercase:
+                sources.append(char)
+                targets.append(lowered)
+    return "".join(sources), "".join(targets)
+
+
+def letter_initial(trimmed: Column | str) -> Column:
+    """First character of ``trimmed`` folded to a-z when its lower case is an ASCII letter.
+
+    Agrees with :func:`first_char_lower` on whether the initial is a letter a-z
+    and on which letter, but costs one ``translate`` per word instead of a
+    Unicode case mapping, so it is the form used to count vowel and consonant
+    words.  Any other initial is returned unchanged; empty for an empty word.
+    """
+    sources, targets = ascii_initial_folding()
+    return F.translate(F.substring(_col(trimmed), 1, 1), sources, targets)

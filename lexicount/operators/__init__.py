@@ -3,6 +3,7 @@
 from lexicount.operators.counts import (
     checked_sum,
     corpus_summary,
+    count_classes,
     count_by_first_char,
     count_by_key,
     count_by_length,
@@ -25,8 +26,8 @@ from lexicount.operators.sketches import approx_distinct_words, heavy_hitters
 from lexicount.operators.tokenize import (
     classify_words,
     filter_classifiable,
-    initial_tokens,
-    measure_tokens,
+    first_char_classes,
+    length_classes,
     tokenize,
 )
 
@@ -35,6 +36,7 @@ __all__ = [
     "checked_sum",
     "classify_words",
     "corpus_summary",
+    "count_classes",
     "count_by_first_char",
     "count_by_key",
     "count_by_length",
@@ -43,9 +45,9 @@ __all__ = [
     "filter_classifiable",
     "heavy_hitters",
     "incremental_word_count",
-    "initial_tokens",
+    "first_char_classes",
     "invalid_count_lines",
-    "measure_tokens",
+    "length_classes",
     "merge_counts",
     "merge_saved_counts",
     "parse_count_lines",

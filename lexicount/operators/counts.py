@@ -13,14 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lexicount.functions import (
-    classify_first_char,
-    classify_length,
-    route_category,
-    token_array,
-    token_count,
-)
-from lexicount.operators.tokenize import initial_tokens, measure_tokens, tokenize
+from lexicount.functions import route_category, token_array, token_count
+from lexicount.operators.tokenize import first_char_classes, length_classes, tokenize
 
 
 def count_by_key(df: DataFrame, *keys: str | Column, cnt_col: str = "cnt") -> DataFrame:
@@ -47,13 +41,25 @@ def tokens_per_key(df: DataFrame, key: str, text_col: str = "text") -> DataFrame
     return per_key.where(F.col("cnt") > 0)
 
 
+def count_classes(classed: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Rows per ``(*by, category)``, leaving out rows whose category is null.
+
+    Unclassified rows are counted in a null group that is dropped after the
+    aggregation, by its count of zero non-null categories.  A filter on the
+    category itself would be pushed below the aggregation by Catalyst and
+    evaluate the classifier a second time for every word.
+    """
+    counts = classed.groupBy(*by, "category").agg(F.count("category").alias("cnt"))
+    return counts.where(F.col("cnt") > 0)
+
+
 def count_by_length(df: DataFrame, text_col: str = "text", by: Sequence[str] = ()) -> DataFrame:
     """Word occurrences per length class, optionally per ``by`` columns.
 
-    Returns ``(*by, category, cnt)``; a class with no words has no row.
+    Returns ``(*by, category, cnt)``; a class with no words has no row, and
+    words that trim to nothing are not counted.
     """
-    measured = measure_tokens(tokenize(df, text_col, keep=by), keep=by)
-    return count_by_key(measured, *by, classify_length("len").alias("category"))
+    return count_classes(length_classes(tokenize(df, text_col, keep=by), keep=by), by)
 
 
 def count_by_first_char(df: DataFrame, text_col: str = "text", by: Sequence[str] = ()) -> DataFrame:
@@ -63,8 +69,7 @@ def count_by_first_char(df: DataFrame, text_col: str = "text", by: Sequence[str]
     after trimming and lower-casing are not counted, so the two classes can sum
     to less than the number of words.
     """
-    initials = initial_tokens(tokenize(df, text_col, keep=by), keep=by)
-    return count_by_key(initials, *by, classify_first_char("initial").alias("category"))
+    return count_classes(first_char_classes(tokenize(df, text_col, keep=by), keep=by), by)
 
 
 def count_by_length_partitioned(

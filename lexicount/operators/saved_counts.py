@@ -12,7 +12,7 @@ from lexicount.operators.counts import merge_counts, word_count
 # digits up to the very end of the line (``\z``, so a trailing CR or U+2028 is
 # not forgiven as ``$`` would).
 WELL_FORMED_LINE = r"^[^ \t\n\r]+\t[0-9]+\z"
-BYTE_ORDER_MARK = "﻿"
+BYTE_ORDER_MARK = "\ufeff"
 
 
 def _col(c: Column | str) -> Column:

@@ -12,6 +12,7 @@ from lexicount.functions import (
     classify_length,
     first_char_lower,
     is_ascii_letter,
+    letter_initial,
     token_array,
     token_length,
     trim_token,
@@ -34,32 +35,27 @@ def tokenize(
     return df.select(*keep, F.explode(token_array(text_col)).alias(word_col))
 
 
-def measure_tokens(
+def length_classes(
     tokens: DataFrame, word_col: str = "word", keep: Sequence[str] = ()
 ) -> DataFrame:
-    """Rows of ``keep`` plus ``len``, the UTF-16 length of each trimmed word.
-
-    Words that trim to nothing (only control characters) are dropped here, on
-    the trimmed form, so that the classifier is evaluated once per word in the
-    grouping that follows rather than again inside a filter.
-    """
-    trimmed = tokens.select(*keep, trim_token(word_col).alias("_trimmed"))
-    return trimmed.where(F.octet_length("_trimmed") > 0).select(
-        *keep, token_length("_trimmed").alias("len")
+    """Rows of ``keep`` plus ``category``, the length class of each word (null for none)."""
+    return tokens.select(
+        *keep, classify_length(token_length(trim_token(word_col))).alias("category")
     )
 
 
-def initial_tokens(
+def first_char_classes(
     tokens: DataFrame, word_col: str = "word", keep: Sequence[str] = ()
 ) -> DataFrame:
-    """Rows of ``keep`` plus ``initial`` for words whose initial is a letter a-z.
+    """Rows of ``keep`` plus ``category``, the vowel or consonant class of each word.
 
-    The initial is the first character of the trimmed word, lower-cased
-    without regard to the machine's locale.  Words starting with a digit,
-    quote, accented letter or nothing at all are dropped.
+    The class comes from the first character of the trimmed word, lower-cased
+    without regard to the machine's locale; words starting with a digit,
+    quote, accented letter or nothing at all get a null class.
     """
-    initials = tokens.select(*keep, first_char_lower(trim_token(word_col)).alias("initial"))
-    return initials.where(is_ascii_letter("initial"))
+    return tokens.select(
+        *keep, classify_first_char(letter_initial(trim_token(word_col))).alias("category")
+    )
 
 
 def filter_classifiable(
@@ -73,7 +69,7 @@ def filter_classifiable(
     """
     trimmed = trim_token(word_col)
     if scheme == "first_char":
-        return tokens.where(is_ascii_letter(first_char_lower(trimmed)))
+        return tokens.where(is_ascii_letter(letter_initial(trimmed)))
     if scheme == "length":
         return tokens.where(F.octet_length(trimmed) > 0)
     raise ValueError(f"unknown class scheme {scheme!r}; use 'first_char' or 'length'")
