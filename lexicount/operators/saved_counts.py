@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lexicount.operators.counts import merge_counts, word_count
+from lexicount.operators.counts import checked_sum
+from lexicount.operators.tokenize import tokenize
 
 # A well-formed saved line, after one leading byte order mark is dropped: a
 # non-empty word without space, tab, LF or CR, one tab, then one or more ASCII
@@ -60,13 +61,26 @@ def valid_counts(df: DataFrame, line_col: str = "line") -> DataFrame:
     return parse_count_lines(df, line_col).where(F.col("well_formed")).select("word", "cnt")
 
 
+def _sum_parsed(parsed: DataFrame) -> DataFrame:
+    """Sum ``cnt`` per ``word`` over parsed rows, malformed rows (null word and count) included.
+
+    Malformed rows fall into the null-word group, whose sum of no counts is
+    null; that group is dropped after the aggregation.  Dropping malformed
+    rows before it would make Catalyst evaluate the line pattern twice per
+    line, once in the filter and once in the projection.
+    """
+    totals = parsed.groupBy("word").agg(checked_sum("cnt").alias("cnt"))
+    return totals.where(F.col("cnt").isNotNull())
+
+
 def merge_saved_counts(df: DataFrame, line_col: str = "line") -> DataFrame:
     """Total count per word over every well-formed saved line of every run.
 
     Malformed lines are left out (see :func:`invalid_count_lines` to keep them).
-    A total beyond the 64-bit range fails the job.
+    A total beyond the 64-bit range fails the job.  One shuffle by word, after
+    a map-side partial sum.
     """
-    return merge_counts(valid_counts(df, line_col))
+    return _sum_parsed(parse_count_lines(df, line_col).select("word", "cnt"))
 
 
 def incremental_word_count(
@@ -74,10 +88,11 @@ def incremental_word_count(
 ) -> DataFrame:
     """Saved word totals updated with the words of new text lines.
 
-    The new lines are counted first (partial aggregation keeps that cheap),
-    then unioned with the parsed old totals and summed once more per word: a
-    word only in one input keeps that side's count.  One shuffle by word, no
-    join.
+    Every new word occurrence enters as a count of 1 next to the parsed old
+    totals, and one aggregation sums both: Spark pre-aggregates each side
+    map-side and shuffles once by word, with no join.  A word only in one
+    input keeps that side's count.
     """
-    fresh = word_count(new_lines, text_col)
-    return merge_counts(valid_counts(saved, line_col).unionByName(fresh))
+    fresh = tokenize(new_lines, text_col).select("word", F.lit(1).cast("bigint").alias("cnt"))
+    old = parse_count_lines(saved, line_col).select("word", "cnt")
+    return _sum_parsed(old.unionByName(fresh))
