@@ -158,3 +158,26 @@ WORD_COUNT_BENCHMARK_SQL = _words_sql("benchmark", "text") + (
 def word_count_benchmark(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Word counts over the text of benchmark items: ``(word, cnt)``."""
     return ops.word_count(texts(spark, tables_dir, "benchmark", "text"))
+
+
+TOKENIZE_DOCUMENTS_SQL = _words_sql("documents", "text", "doc_id") + "SELECT doc_id, word FROM tok"
+
+
+def tokenize_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per word occurrence of every document: ``(doc_id, word)``."""
+    return ops.tokenize(texts(spark, tables_dir, "documents", "doc_id", "text"), keep=["doc_id"])
+
+
+ROUTE_CATEGORY_DOCUMENTS_SQL = _words_sql("documents", "text") + (
+    "SELECT len_class AS category, "
+    "CASE WHEN len_class IN ('Short Words', 'Extra Long Words') THEN 0 ELSE 1 END AS shard "
+    "FROM classed WHERE len_class IS NOT NULL GROUP BY 1"
+)
+
+
+def route_category_documents(spark: SparkSession, tables_dir: str, num_shards: int = 2) -> DataFrame:
+    """The output shard of each length class present in the documents: ``(category, shard)``."""
+    routed = ops.count_by_length_partitioned(
+        texts(spark, tables_dir, "documents", "text"), num_shards=num_shards
+    )
+    return routed.select("category", "shard")

@@ -2,6 +2,7 @@
 
 from lexicount.sinks.counts_text import (
     count_lines,
+    read_count_files,
     read_counts_text,
     write_counts_text,
     write_hashed_shards,
@@ -11,6 +12,7 @@ from lexicount.sinks.counts_text import (
 
 __all__ = [
     "count_lines",
+    "read_count_files",
     "read_counts_text",
     "write_counts_text",
     "write_hashed_shards",

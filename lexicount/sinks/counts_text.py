@@ -7,7 +7,7 @@ plus a ``_SUCCESS`` marker.  An existing output directory is refused.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
@@ -80,3 +80,20 @@ def read_counts_text(spark: SparkSession, path: str, key: str = "word") -> DataF
         F.regexp_extract(line, r"(?s)^(.*)\t[^\t]*\z", 1).alias(key),
         F.substring_index(line, "\t", -1).cast("bigint").alias("cnt"),
     )
+
+
+def read_count_files(spark: SparkSession, path: str) -> DataFrame:
+    """Every line of every part file under ``path``: ``(file, shard, pos, value)``.
+
+    ``shard`` is the part number in the file name and ``pos`` the line's place
+    in its file, counted from 0 in the order the file is read, so the rows
+    describe the files exactly as written.
+    """
+    raw = spark.read.text(path).select(
+        F.col("_metadata.file_name").alias("file"),
+        F.regexp_extract(F.col("_metadata.file_name"), r"^part-(\d+)", 1).cast("int").alias("shard"),
+        F.monotonically_increasing_id().alias("_read_order"),
+        "value",
+    )
+    pos = F.row_number().over(Window.partitionBy("file").orderBy("_read_order")) - 1
+    return raw.select("file", "shard", pos.cast("int").alias("pos"), "value")

@@ -5,14 +5,14 @@ from __future__ import annotations
 import pytest
 from helpers import duckdb_rows, rows_of
 
-from lexicount.plans import corpora, counts_tables, text_lines
+from lexicount.plans import corpora, counts_tables, outputs, text_lines
 
 TABLES = ["text_lines", "partial_counts", "saved_counts", "documents", "conversations",
           "pages", "benchmark"]
 
 CASES = [
     (module, name[: -len("_SQL")].lower())
-    for module in (text_lines, corpora, counts_tables)
+    for module in (text_lines, corpora, counts_tables, outputs)
     for name in dir(module)
     if name.endswith("_SQL") and hasattr(module, name[: -len("_SQL")].lower())
 ]
