@@ -20,7 +20,7 @@ def texts(spark: SparkSession, tables_dir: str, table: str, *columns: str) -> Da
     return spread_small_scan(read_table(spark, tables_dir, table, list(columns)))
 
 
-def _words_sql(table: str, text: str, *keys: str) -> str:
+def words_sql(table: str, text: str, *keys: str) -> str:
     """Start of a statement: ``tok`` and ``classed`` CTEs over ``table``, keeping ``keys``."""
     kept = "".join(f"{k}, " for k in keys)
     return rf"""
@@ -41,7 +41,7 @@ classed AS (
 """
 
 
-WORD_COUNT_DOCUMENTS_SQL = _words_sql("documents", "text") + (
+WORD_COUNT_DOCUMENTS_SQL = words_sql("documents", "text") + (
     "SELECT word, count(*) AS cnt FROM tok GROUP BY word"
 )
 
@@ -51,7 +51,7 @@ def word_count_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.word_count(texts(spark, tables_dir, "documents", "text"))
 
 
-COUNT_BY_LENGTH_DOCUMENTS_SQL = _words_sql("documents", "text") + (
+COUNT_BY_LENGTH_DOCUMENTS_SQL = words_sql("documents", "text") + (
     "SELECT len_class AS category, count(*) AS cnt FROM classed "
     "WHERE len_class IS NOT NULL GROUP BY 1"
 )
@@ -62,7 +62,7 @@ def count_by_length_documents(spark: SparkSession, tables_dir: str) -> DataFrame
     return ops.count_by_length(texts(spark, tables_dir, "documents", "text"))
 
 
-COUNT_BY_FIRST_CHAR_DOCUMENTS_SQL = _words_sql("documents", "text") + (
+COUNT_BY_FIRST_CHAR_DOCUMENTS_SQL = words_sql("documents", "text") + (
     "SELECT first_class AS category, count(*) AS cnt FROM classed "
     "WHERE first_class IS NOT NULL GROUP BY 1"
 )
@@ -73,7 +73,7 @@ def count_by_first_char_documents(spark: SparkSession, tables_dir: str) -> DataF
     return ops.count_by_first_char(texts(spark, tables_dir, "documents", "text"))
 
 
-WORD_COUNT_BY_LANG_SQL = _words_sql("documents", "text", "lang") + (
+WORD_COUNT_BY_LANG_SQL = words_sql("documents", "text", "lang") + (
     "SELECT lang, word, count(*) AS cnt FROM tok GROUP BY 1, 2"
 )
 
@@ -83,7 +83,7 @@ def word_count_by_lang(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.word_count(texts(spark, tables_dir, "documents", "lang", "text"), by=["lang"])
 
 
-COUNT_BY_LENGTH_BY_LANG_SQL = _words_sql("documents", "text", "lang") + (
+COUNT_BY_LENGTH_BY_LANG_SQL = words_sql("documents", "text", "lang") + (
     "SELECT lang, len_class AS category, count(*) AS cnt FROM classed "
     "WHERE len_class IS NOT NULL GROUP BY 1, 2"
 )
@@ -94,7 +94,7 @@ def count_by_length_by_lang(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.count_by_length(texts(spark, tables_dir, "documents", "lang", "text"), by=["lang"])
 
 
-COUNT_BY_FIRST_CHAR_BY_SOURCE_SQL = _words_sql("documents", "text", "source") + (
+COUNT_BY_FIRST_CHAR_BY_SOURCE_SQL = words_sql("documents", "text", "source") + (
     "SELECT source, first_class AS category, count(*) AS cnt FROM classed "
     "WHERE first_class IS NOT NULL GROUP BY 1, 2"
 )
@@ -107,7 +107,7 @@ def count_by_first_char_by_source(spark: SparkSession, tables_dir: str) -> DataF
     )
 
 
-WORD_COUNT_PER_DOCUMENT_SQL = _words_sql("documents", "text", "doc_id") + (
+WORD_COUNT_PER_DOCUMENT_SQL = words_sql("documents", "text", "doc_id") + (
     "SELECT doc_id, word, count(*) AS cnt FROM tok GROUP BY 1, 2"
 )
 
@@ -117,7 +117,7 @@ def word_count_per_document(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.word_count(texts(spark, tables_dir, "documents", "doc_id", "text"), by=["doc_id"])
 
 
-WORD_COUNT_CONVERSATIONS_BY_ROLE_SQL = _words_sql("conversations", "text", "role") + (
+WORD_COUNT_CONVERSATIONS_BY_ROLE_SQL = words_sql("conversations", "text", "role") + (
     "SELECT role, word, count(*) AS cnt FROM tok GROUP BY 1, 2"
 )
 
@@ -127,7 +127,7 @@ def word_count_conversations_by_role(spark: SparkSession, tables_dir: str) -> Da
     return ops.word_count(texts(spark, tables_dir, "conversations", "role", "text"), by=["role"])
 
 
-COUNT_BY_LENGTH_CONVERSATIONS_SQL = _words_sql("conversations", "text", "role") + (
+COUNT_BY_LENGTH_CONVERSATIONS_SQL = words_sql("conversations", "text", "role") + (
     "SELECT role, len_class AS category, count(*) AS cnt FROM classed "
     "WHERE len_class IS NOT NULL GROUP BY 1, 2"
 )
@@ -140,7 +140,7 @@ def count_by_length_conversations(spark: SparkSession, tables_dir: str) -> DataF
     )
 
 
-WORD_COUNT_PAGES_SQL = _words_sql("pages", "html") + (
+WORD_COUNT_PAGES_SQL = words_sql("pages", "html") + (
     "SELECT word, count(*) AS cnt FROM tok GROUP BY word"
 )
 
@@ -150,7 +150,7 @@ def word_count_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.word_count(texts(spark, tables_dir, "pages", "html"), text_col="html")
 
 
-WORD_COUNT_BENCHMARK_SQL = _words_sql("benchmark", "text") + (
+WORD_COUNT_BENCHMARK_SQL = words_sql("benchmark", "text") + (
     "SELECT word, count(*) AS cnt FROM tok GROUP BY word"
 )
 
@@ -160,7 +160,7 @@ def word_count_benchmark(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.word_count(texts(spark, tables_dir, "benchmark", "text"))
 
 
-TOKENIZE_DOCUMENTS_SQL = _words_sql("documents", "text", "doc_id") + "SELECT doc_id, word FROM tok"
+TOKENIZE_DOCUMENTS_SQL = words_sql("documents", "text", "doc_id") + "SELECT doc_id, word FROM tok"
 
 
 def tokenize_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -168,7 +168,7 @@ def tokenize_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.tokenize(texts(spark, tables_dir, "documents", "doc_id", "text"), keep=["doc_id"])
 
 
-ROUTE_CATEGORY_DOCUMENTS_SQL = _words_sql("documents", "text") + (
+ROUTE_CATEGORY_DOCUMENTS_SQL = words_sql("documents", "text") + (
     "SELECT len_class AS category, "
     "CASE WHEN len_class IN ('Short Words', 'Extra Long Words') THEN 0 ELSE 1 END AS shard "
     "FROM classed WHERE len_class IS NOT NULL GROUP BY 1"

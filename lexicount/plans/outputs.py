@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexicount import operators as ops
-from lexicount.plans.corpora import _words_sql, texts
+from lexicount.plans.corpora import words_sql, texts
 from lexicount.session import fresh_dir
 from lexicount.sinks import (
     read_count_files,
@@ -23,7 +23,7 @@ from lexicount.sinks import (
 )
 
 # Word and class counts of the documents, the input of every statement below.
-DOCUMENT_COUNTS_SQL = _words_sql("documents", "text") + """,
+DOCUMENT_COUNTS_SQL = words_sql("documents", "text") + """,
 freq AS (SELECT word, count(*) AS cnt FROM tok GROUP BY word),
 by_len AS (SELECT len_class AS category, count(*) AS cnt FROM classed
            WHERE len_class IS NOT NULL GROUP BY 1),

@@ -43,6 +43,16 @@ def routed_length_counts(lines: DataFrame, text_col: str = "text", num_shards: i
     return ops.count_by_length_partitioned(lines, text_col, num_shards)
 
 
+# Hourly word counts over a ``text_lines`` view: what the running hourly count
+# holds once every line has arrived, late ones included.
+HOURLY_WORD_COUNTS_SQL = r"""
+SELECT date_trunc('hour', timezone('UTC', written_at)) AS hour, word, count(*) AS cnt
+FROM (SELECT written_at, unnest(regexp_extract_all(text, '[^ \t\n\r\f]+')) AS word
+      FROM text_lines WHERE written_at IS NOT NULL)
+GROUP BY 1, 2
+"""
+
+
 def hourly_word_counts(
     lines: DataFrame, text_col: str = "text", time_col: str = "written_at"
 ) -> DataFrame:
