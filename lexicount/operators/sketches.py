@@ -46,5 +46,7 @@ def heavy_hitters(df: DataFrame, share: float = 0.005, text_col: str = "text") -
         raise ValueError(f"share must be in (0, 1], got {share}")
     counts = word_count(df, text_col)
     total = counts.select(F.sum("cnt")).scalar()
-    hot = counts.where(F.col("cnt") >= F.lit(share) * total)
+    # Decimal arithmetic, so a word holding exactly ``share`` of the total is kept.
+    threshold = F.lit(str(share)).cast("decimal(20,18)") * total.cast("decimal(20,0)")
+    hot = counts.where(F.col("cnt").cast("decimal(20,0)") >= threshold)
     return hot.select("word", F.col("cnt").cast("double").alias("cnt"))

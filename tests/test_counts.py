@@ -103,3 +103,13 @@ def test_laws_hold_for_any_lines(spark, rows):
     assert merged == counts
     spread = {r["word"]: r["cnt"] for r in ops.word_count(df.repartition(5)).collect()}
     assert spread == counts
+
+
+def test_heavy_hitter_exactly_at_the_share_is_kept(spark):
+    # 1 "hot" among 200 words: exactly half a percent.
+    text = "hot " + " ".join(f"w{i}" for i in range(199))
+    df = spark.createDataFrame([(text,)], "text string")
+    assert [tuple(r) for r in ops.heavy_hitters(df, share=0.005).collect() if r["word"] == "hot"] == [
+        ("hot", 1.0)
+    ]
+    assert ops.heavy_hitters(df, share=0.005).count() == 200
