@@ -4,6 +4,7 @@ from lexicount.sinks.counts_text import (
     count_lines,
     read_count_files,
     read_counts_text,
+    sort_within_shards,
     write_counts_text,
     write_hashed_shards,
     write_routed_shards,
@@ -14,6 +15,7 @@ __all__ = [
     "count_lines",
     "read_count_files",
     "read_counts_text",
+    "sort_within_shards",
     "write_counts_text",
     "write_hashed_shards",
     "write_routed_shards",

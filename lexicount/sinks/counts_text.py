@@ -16,13 +16,23 @@ def count_lines(df: DataFrame, key: str, cnt_col: str = "cnt") -> DataFrame:
     return df.select(F.concat_ws("\t", F.col(key), F.col(cnt_col).cast("string")).alias("value"))
 
 
+def sort_within_shards(df: DataFrame, key: str) -> DataFrame:
+    """Order the rows of every partition by ``key``, leaving rows in their partitions.
+
+    Spark's string order is the order of UTF-8 bytes, so each output file comes
+    out sorted as a byte-wise merge would expect.  A local sort per partition,
+    no shuffle.
+    """
+    return df.sortWithinPartitions(key)
+
+
 def write_counts_text(df: DataFrame, key: str, path: str, cnt_col: str = "cnt") -> None:
     """Write each partition of ``df`` as one file of ``key<TAB>count`` lines.
 
     Rows are sorted by ``key`` inside each partition (Spark's string order is
     UTF-8 byte order).  Refuses an existing ``path`` with ``PATH_ALREADY_EXISTS``.
     """
-    ordered = df.sortWithinPartitions(key)
+    ordered = sort_within_shards(df, key)
     count_lines(ordered, key, cnt_col).write.mode("errorifexists").text(path)
 
 
