@@ -10,25 +10,27 @@ from pyspark.sql import functions as F
 from lexicount.operators.counts import word_count
 from lexicount.operators.tokenize import tokenize
 
-# Relative standard deviation asked of the HyperLogLog++ estimator.  At 1% the
-# estimate lands within 5% of the truth with overwhelming probability, and each
-# group's sketch stays a fixed 2^14 registers however many words it sees.
-DISTINCT_RSD = 0.01
+# Log2 of the number of buckets of each HyperLogLog sketch.  At 2^16 buckets the
+# relative standard error is about 0.4%, so an estimate lands well within 5% of
+# the truth; a sketch never grows beyond 32 KiB, and small groups stay in the
+# sketch's compact exact-list form.
+DISTINCT_LG_K = 16
 
 
 def approx_distinct_words(
-    df: DataFrame, text_col: str = "text", by: Sequence[str] = (), rsd: float = DISTINCT_RSD
+    df: DataFrame, text_col: str = "text", by: Sequence[str] = (), lg_k: int = DISTINCT_LG_K
 ) -> DataFrame:
     """Estimated number of distinct raw words, overall or per ``by`` columns.
 
-    A HyperLogLog++ sketch per group is built map-side and merged after the
-    shuffle, so memory stays bounded however large or skewed a group is and
-    repeated rows cannot change an estimate.  Without ``by`` the result is
-    exactly one row, 0 for an input with no words.  Returns ``(*by, n_words)``
-    with ``n_words`` a DOUBLE.
+    A HyperLogLog sketch (Spark's ``hll_sketch_agg``) per group is built
+    map-side and merged after the shuffle, so memory stays bounded however
+    large or skewed a group is, and repeated rows cannot change an estimate.
+    Without ``by`` the result is exactly one row, 0 for an input with no
+    words.  Returns ``(*by, n_words)`` with ``n_words`` a DOUBLE.
     """
     tokens = tokenize(df, text_col, keep=by)
-    estimate = F.approx_count_distinct("word", rsd).cast("double").alias("n_words")
+    sketch = F.hll_sketch_agg("word", lg_k)
+    estimate = F.hll_sketch_estimate(sketch).cast("double").alias("n_words")
     if by:
         return tokens.groupBy(*by).agg(estimate)
     return tokens.agg(estimate)
