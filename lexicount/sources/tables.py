@@ -53,8 +53,13 @@ def spread_small_scan(df: DataFrame) -> DataFrame:
     saves.  Call it on a plain scan, before any shuffle.
     """
     spark = df.sparkSession
-    parallelism = spark.sparkContext.defaultParallelism
-    partitions = df.rdd.getNumPartitions()
+    try:
+        parallelism = spark.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without a local SparkContext (Spark Connect) cannot tell;
+        # the scan is left as it is.
+        return df
     size = _estimated_bytes(df)
     if size is None:
         usable = partitions

@@ -9,11 +9,19 @@ from pyspark.sql import functions as F
 
 
 def qualified_uri(spark: SparkSession, path: str) -> str:
-    """``path`` fully qualified by its Hadoop file system, as Spark reports file paths."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.makeQualified(hadoop_path).toUri().toString()
+    """``path`` fully qualified by its Hadoop file system, as Spark reports file paths.
+
+    Relative paths resolve against the file system's working directory.  Where
+    the session gives no access to the JVM (Spark Connect), an absolute
+    ``path`` is returned as it is.
+    """
+    try:
+        jvm = spark.sparkContext._jvm
+        hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+        fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        return fs.makeQualified(hadoop_path).toUri().toString()
+    except Exception:
+        return path
 
 
 # Scheme and authority at the start of a URI, such as ``file:`` or ``hdfs://host:8020``.

@@ -78,3 +78,22 @@ def test_merged_partial_counts(spark):
     got = sorted(map(tuple, running.read_running_totals(spark, sink, ["word"]).collect()))
     assert got == [("ta", 4294967294), ("x", 2)]
     assert spark.read.parquet(sink).select(F.countDistinct("batch_id")).first()[0] == 2
+
+
+def test_file_stream_reads_each_new_file_once(spark):
+    base = tempfile.mkdtemp(prefix="lexicount-files-")
+    watched, sink, checkpoint = (os.path.join(base, n) for n in ("in", "sink", "checkpoint"))
+    os.makedirs(os.path.join(watched, "sub"))
+    steps = [
+        {"a.txt": b"one two\r\ntwo", "_hidden.txt": b"hidden", "sub/deep.txt": b"deep"},
+        {"b.txt": b"\xef\xbb\xbftwo three\n", ".dot.txt": b"hidden"},
+        {},
+    ]
+    for files in steps:
+        for name, data in files.items():
+            with open(os.path.join(watched, name), "wb") as handle:
+                handle.write(data)
+        lines = running.text_file_lines_stream(spark, watched, max_files_per_trigger=1)
+        running.start_changelog(running.word_counts(lines), sink, checkpoint).awaitTermination()
+    got = sorted(map(tuple, running.read_running_totals(spark, sink, ["word"]).collect()))
+    assert got == [("one", 1), ("three", 1), ("two", 3)]
