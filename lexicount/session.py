@@ -8,13 +8,19 @@ from pyspark.sql import SparkSession
 
 # Settings that suit aggregation-heavy text jobs at any scale: adaptive query
 # execution re-plans shuffles from their measured sizes (coalescing small
-# partitions, splitting skewed ones), and timestamps are read in UTC.
+# partitions, splitting skewed ones), timestamps are read in UTC, and running
+# counts keep their per-word state in RocksDB (off the JVM heap, with only
+# the changes written at each checkpoint) since that state grows with the
+# vocabulary.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 

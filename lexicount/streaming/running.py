@@ -7,8 +7,8 @@ holds the keys updated by batch ``N`` with their new totals.  A batch replayed
 after a failure overwrites its own folder, so every row counts exactly once
 across stops and restarts, and :func:`read_running_totals` takes the latest
 value of each key.  The state grows with the number of distinct keys (the
-vocabulary for word counts); on a cluster set
-``spark.sql.streaming.stateStore.providerClass`` to the RocksDB provider.
+vocabulary for word counts); :func:`lexicount.build_session` keeps it in the
+RocksDB state store.
 """
 
 from __future__ import annotations
