@@ -162,3 +162,13 @@ def test_word_count_table_job_with_count_lines_read_back(spark):
     back = read_counts_text(spark, os.path.join(base, "out"))
     assert sorted((r["word"], r["cnt"]) for r in back.collect()) == [("a", 2), ("b", 1)]
     assert back.select(F.max("shard")).first()[0] <= 1
+
+
+def test_paths_with_spaces_plus_and_percent_signs(spark):
+    root = tempfile.mkdtemp(prefix="lexicount-names-")
+    for name in ("a b.txt", "c+d.txt", "e%20f.txt", "sub dir/g.txt"):
+        _write(root, name, b"word\n")
+    flat = sorted(r["path"] for r in read_text_lines(spark, root).collect())
+    assert flat == ["a b.txt", "c+d.txt", "e%20f.txt"]
+    deep = sorted(r["path"] for r in read_text_lines(spark, root, recursive=True).collect())
+    assert deep == ["a b.txt", "c+d.txt", "e%20f.txt", "sub dir/g.txt"]
