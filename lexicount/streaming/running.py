@@ -46,7 +46,7 @@ def routed_length_counts(lines: DataFrame, text_col: str = "text", num_shards: i
 # Hourly word counts over a ``text_lines`` view: what the running hourly count
 # holds once every line has arrived, late ones included.
 HOURLY_WORD_COUNTS_SQL = r"""
-SELECT date_trunc('hour', timezone('UTC', written_at)) AS hour, word, count(*) AS cnt
+SELECT time_bucket(INTERVAL '1 hour', written_at) AS hour, word, count(*) AS cnt
 FROM (SELECT written_at, unnest(regexp_extract_all(text, '[^ \t\n\r\f]+')) AS word
       FROM text_lines WHERE written_at IS NOT NULL)
 GROUP BY 1, 2
@@ -100,6 +100,7 @@ def start_changelog(
     processing_time: str | None = None,
     output_mode: str = "update",
     query_name: str | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Start writing a running aggregation's changed rows to ``sink_dir``, batch by batch.
 
@@ -107,6 +108,12 @@ def start_changelog(
     restarted query resumes where it stopped.  With ``available_now`` the query
     processes what has arrived and stops; otherwise it runs every
     ``processing_time`` until stopped.
+
+    ``state_partitions`` sets how many partitions hold the aggregation state
+    (by default ``spark.sql.shuffle.partitions``).  It is fixed when the
+    checkpoint is first written and kept on every restart, so size it for the
+    largest state the query will reach: every micro-batch visits every state
+    partition.
     """
 
     def publish(batch: DataFrame, batch_id: int) -> None:
@@ -123,7 +130,17 @@ def start_changelog(
         writer = writer.trigger(availableNow=True)
     elif processing_time:
         writer = writer.trigger(processingTime=processing_time)
-    return writer.start()
+    if state_partitions is None:
+        return writer.start()
+    # The query plans on its own copy of the session's settings, taken when it
+    # starts, so the setting only needs to hold while it starts.
+    spark = running.sparkSession
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
 
 
 def read_running_totals(spark: SparkSession, sink_dir: str, keys: Sequence[str]) -> DataFrame:
