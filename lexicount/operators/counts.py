@@ -117,8 +117,11 @@ def merge_counts(df: DataFrame, key: str = "word", cnt_col: str = "cnt") -> Data
 def files_per_word(df: DataFrame, path_col: str = "path", text_col: str = "text") -> DataFrame:
     """For each word, the number of distinct paths whose rows hold it and its total count.
 
-    Returns ``(word, n_paths, cnt)``.  Planned as one distinct aggregate, so
-    Spark first collapses (word, path) pairs map-side and shuffles once by word.
+    Returns ``(word, n_paths, cnt)``.  Planned as one distinct aggregate:
+    (word, path) pairs are collapsed map-side and shuffled by the pair, then
+    the per-pair rows are counted per word after a second, smaller shuffle.
+    No word's paths are ever gathered into one set, so a word found in every
+    file costs no more memory than any other.
     """
     tokens = tokenize(df, text_col, keep=[path_col])
     return tokens.groupBy("word").agg(
