@@ -13,6 +13,7 @@ from lexicount.operators.counts import (
     partial_word_counts,
     tokens_per_key,
     top_words,
+    top_words_per_key,
     word_count,
 )
 from lexicount.operators.saved_counts import (
@@ -55,6 +56,7 @@ __all__ = [
     "tokenize",
     "tokens_per_key",
     "top_words",
+    "top_words_per_key",
     "valid_counts",
     "word_count",
 ]

@@ -199,6 +199,19 @@ def top_words(spark: SparkSession, tables_dir: str, k: int = 100) -> DataFrame:
     return ops.top_words(lines(spark, tables_dir, "text"), k=k)
 
 
+TOP_WORDS_PER_PATH_SQL = TEXT_LINES_WORDS_SQL + (
+    ", freq AS (SELECT path, word, count(*) AS cnt FROM tok GROUP BY path, word), "
+    "ranked AS (SELECT path, CAST(row_number() OVER (PARTITION BY path ORDER BY cnt DESC, "
+    "encode(word)) AS INTEGER) AS rank, word, cnt FROM freq) "
+    "SELECT path, rank, word, cnt FROM ranked WHERE rank <= 10"
+)
+
+
+def top_words_per_path(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """The ``k`` most frequent words of each input file: ``(path, rank, word, cnt)``."""
+    return ops.top_words_per_key(lines(spark, tables_dir, "path", "text"), "path", k=k)
+
+
 CORPUS_SUMMARY_SQL = TEXT_LINES_WORDS_SQL + (
     ", per_line AS (SELECT len(regexp_extract_all(coalesce(text, ''), '[^ \t\n\r\f]+')) AS k "
     "FROM text_lines) "

@@ -113,3 +113,21 @@ def test_heavy_hitter_exactly_at_the_share_is_kept(spark):
         ("hot", 1.0)
     ]
     assert ops.heavy_hitters(df, share=0.005).count() == 200
+
+
+def test_top_words_per_key_matches_a_full_sort_for_a_hot_key(spark):
+    # One hot key with many words and ties, and a small one, invented for the test.
+    rows = [("hot", " ".join(f"w{i % 50}" for i in range(i * 7, i * 7 + 40))) for i in range(30)]
+    rows += [("small", "b a b"), ("empty", ""), ("none", None)]
+    df = spark.createDataFrame(rows, "path string, text string")
+    got = [tuple(r) for r in ops.top_words_per_key(df, "path", k=5, salt_buckets=7).collect()]
+    counts = collections.Counter()
+    for path, text in rows:
+        for word in WORD.findall(text or ""):
+            counts[(path, word)] += 1
+    expected = []
+    for path in ("hot", "small"):
+        ranked = sorted(((w, c) for (p, w), c in counts.items() if p == path),
+                        key=lambda wc: (-wc[1], wc[0].encode("utf-8")))[:5]
+        expected += [(path, i + 1, w, c) for i, (w, c) in enumerate(ranked)]
+    assert sorted(got) == sorted(expected)
