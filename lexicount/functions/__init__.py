@@ -17,6 +17,7 @@ from lexicount.functions.timeparts import utc_day, utc_hour
 from lexicount.functions.tokens import (
     DELIMITERS,
     TRIM_CHARS,
+    WORD_PATTERN,
     ascii_initial_folding,
     first_char_lower,
     letter_initial,
@@ -35,6 +36,7 @@ __all__ = [
     "MEDIUM_WORDS",
     "SHORT_WORDS",
     "TRIM_CHARS",
+    "WORD_PATTERN",
     "VOWEL_WORDS",
     "classify_first_char",
     "classify_length",

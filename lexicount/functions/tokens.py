@@ -30,16 +30,20 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# A word: a maximal run of characters other than the delimiters above.
+WORD_PATTERN = "[^" + DELIMITERS + "]+"
+
+
 def token_array(text: Column | str) -> Column:
     """The words of ``text`` as an array, in order.
 
     A word is a maximal run of characters other than :data:`DELIMITERS`; runs of
     delimiters never yield empty words.  Null text gives a null array, which
-    explodes to no rows.  Every delimiter is first mapped to a space so that the
-    split works on a single literal character instead of a regular expression.
+    explodes to no rows.  The pattern is a literal, so each task compiles it
+    once; matching runs directly yields the words without empty pieces to
+    filter out.
     """
-    spaced = F.translate(_col(text), DELIMITERS[1:], " " * (len(DELIMITERS) - 1))
-    return F.array_remove(F.split(spaced, " "), "")
+    return F.regexp_extract_all(_col(text), F.lit(WORD_PATTERN), 0)
 
 
 def token_count(text: Column | str) -> Column:
