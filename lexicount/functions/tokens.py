@@ -55,9 +55,16 @@ def trim_token(word: Column | str) -> Column:
     """``word`` without characters U+0000 to U+0020 at either end.
 
     Unlike ``F.trim`` this also removes control characters, and unlike a
-    regular expression with ``$`` it never touches a final U+2028.
+    regular expression with ``$`` it never touches a final U+2028.  Most words
+    need no trimming, and looking at their first and last characters (views
+    into the word, no copy) is far cheaper than ``btrim``'s character-by-
+    character copy, so ``btrim`` only runs on words that start or end with
+    such a character.
     """
-    return F.btrim(_col(word), F.lit(TRIM_CHARS))
+    w = _col(word)
+    below_bang = F.lit("!")
+    needs_trim = (F.substring(w, 1, 1) < below_bang) | (F.substring(w, -1, 1) < below_bang)
+    return F.when(needs_trim, F.btrim(w, F.lit(TRIM_CHARS))).otherwise(w)
 
 
 def token_length(trimmed: Column | str) -> Column:

@@ -13,7 +13,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lexicount.functions import route_category, token_array, token_count
+from lexicount.functions import (
+    FIRST_CHAR_CLASSES,
+    LENGTH_CLASSES,
+    class_label,
+    route_category,
+    token_array,
+    token_count,
+)
 from lexicount.operators.tokenize import first_char_classes, length_classes, tokenize
 
 
@@ -41,16 +48,21 @@ def tokens_per_key(df: DataFrame, key: str, text_col: str = "text") -> DataFrame
     return per_key.where(F.col("cnt") > 0)
 
 
-def count_classes(classed: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Rows per ``(*by, category)``, leaving out rows whose category is null.
-
-    Unclassified rows are counted in a null group that is dropped after the
-    aggregation, by its count of zero non-null categories.  A filter on the
-    category itself would be pushed below the aggregation by Catalyst and
-    evaluate the classifier a second time for every word.
+def count_classes(
+    classed: DataFrame, labels: tuple[str, ...], by: Sequence[str] = ()
+) -> DataFrame:
+    """Rows per ``(*by, class)`` from a ``class_id`` column; rows without a class are left out.
+
+    Rows are counted per integer ``class_id`` (Spark's fast hash map for
+    primitive keys), and the label, position ``class_id`` of ``labels``, is
+    attached to the few aggregated rows.  Unclassified rows fall into a null
+    group that is dropped after the aggregation, by its count of zero non-null
+    ids: a filter on the class itself would be pushed below the aggregation
+    by Catalyst and evaluate the classifier a second time for every word.
     """
-    counts = classed.groupBy(*by, "category").agg(F.count("category").alias("cnt"))
-    return counts.where(F.col("cnt") > 0)
+    counts = classed.groupBy(*by, "class_id").agg(F.count("class_id").alias("cnt"))
+    kept = counts.where(F.col("cnt") > 0)
+    return kept.select(*by, class_label("class_id", labels).alias("category"), "cnt")
 
 
 def count_by_length(df: DataFrame, text_col: str = "text", by: Sequence[str] = ()) -> DataFrame:
@@ -59,7 +71,8 @@ def count_by_length(df: DataFrame, text_col: str = "text", by: Sequence[str] = (
     Returns ``(*by, category, cnt)``; a class with no words has no row, and
     words that trim to nothing are not counted.
     """
-    return count_classes(length_classes(tokenize(df, text_col, keep=by), keep=by), by)
+    classed = length_classes(tokenize(df, text_col, keep=by), keep=by)
+    return count_classes(classed, LENGTH_CLASSES, by)
 
 
 def count_by_first_char(df: DataFrame, text_col: str = "text", by: Sequence[str] = ()) -> DataFrame:
@@ -69,7 +82,8 @@ def count_by_first_char(df: DataFrame, text_col: str = "text", by: Sequence[str]
     after trimming and lower-casing are not counted, so the two classes can sum
     to less than the number of words.
     """
-    return count_classes(first_char_classes(tokenize(df, text_col, keep=by), keep=by), by)
+    classed = first_char_classes(tokenize(df, text_col, keep=by), keep=by)
+    return count_classes(classed, FIRST_CHAR_CLASSES, by)
 
 
 def count_by_length_partitioned(

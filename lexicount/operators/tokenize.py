@@ -11,8 +11,8 @@ from lexicount.functions import (
     classify_first_char,
     classify_length,
     first_char_lower,
-    is_ascii_letter,
-    letter_initial,
+    initial_class_id,
+    length_class_id,
     token_array,
     token_length,
     trim_token,
@@ -38,24 +38,26 @@ def tokenize(
 def length_classes(
     tokens: DataFrame, word_col: str = "word", keep: Sequence[str] = ()
 ) -> DataFrame:
-    """Rows of ``keep`` plus ``category``, the length class of each word (null for none)."""
+    """Rows of ``keep`` plus ``class_id``, the position of each word's length class.
+
+    1-4 for short, medium, long and extra long (:data:`LENGTH_CLASSES`); null
+    for a word that trims to nothing.
+    """
     return tokens.select(
-        *keep, classify_length(token_length(trim_token(word_col))).alias("category")
+        *keep, length_class_id(token_length(trim_token(word_col))).alias("class_id")
     )
 
 
 def first_char_classes(
     tokens: DataFrame, word_col: str = "word", keep: Sequence[str] = ()
 ) -> DataFrame:
-    """Rows of ``keep`` plus ``category``, the vowel or consonant class of each word.
+    """Rows of ``keep`` plus ``class_id``: 1 for a vowel word, 2 for a consonant word.
 
     The class comes from the first character of the trimmed word, lower-cased
     without regard to the machine's locale; words starting with a digit,
     quote, accented letter or nothing at all get a null class.
     """
-    return tokens.select(
-        *keep, classify_first_char(letter_initial(trim_token(word_col))).alias("category")
-    )
+    return tokens.select(*keep, initial_class_id(trim_token(word_col)).alias("class_id"))
 
 
 def filter_classifiable(
@@ -69,7 +71,7 @@ def filter_classifiable(
     """
     trimmed = trim_token(word_col)
     if scheme == "first_char":
-        return tokens.where(is_ascii_letter(letter_initial(trimmed)))
+        return tokens.where(initial_class_id(trimmed).isNotNull())
     if scheme == "length":
         return tokens.where(F.octet_length(trimmed) > 0)
     raise ValueError(f"unknown class scheme {scheme!r}; use 'first_char' or 'length'")
