@@ -114,3 +114,29 @@ def test_classify_words_of_distinct_words(spark):
         "Yes": (3, "Short Words", "Consonant Words"),
         "\u00e9cole": (5, "Medium Words", None),
     }
+
+
+# Words with awkward first and last characters, invented for the test.
+EDGE_WORDS = [
+    "a", "Z", "\u0001", "\u0001\u0002", " x", "x ", "\u0000y\u0000", "!bang", "bang!",
+    "\u00a0n", "\u2028l", "\u0130x", "\u212a", "\u0131x", "\u00c0x", "\U0001f600x", "x\U0001f600",
+    "\u0001\U0001f600", "9a", "'a'", "Ya", "\u00ecx", "\u0345x", "\u1e9ex",
+]
+
+
+def test_fast_trim_and_initial_agree_with_the_general_forms(spark):
+    from lexicount.functions import TRIM_CHARS, classify_initial
+
+    words = spark.createDataFrame([(w,) for w in EDGE_WORDS], "word string")
+    trimmed = trim_token("word")
+    rows = words.select(
+        "word",
+        trimmed.alias("fast"),
+        F.btrim("word", F.lit(TRIM_CHARS)).alias("general"),
+        classify_initial(trimmed).alias("fast_class"),
+    ).collect()
+    assert all(r["fast"] == r["general"] for r in rows)
+    general = {r["word"]: r["first_class"] for r in ops.classify_words(words).collect()}
+    assert {r["word"]: r["fast_class"] for r in rows} == general
+    assert general["\u0130x"] == "Vowel Words" and general["\u212a"] == "Consonant Words"
+    assert general["\u0131x"] is None and general["\u00ecx"] is None
