@@ -47,8 +47,11 @@ def token_array(text: Column | str) -> Column:
 
 
 def token_count(text: Column | str) -> Column:
-    """Number of words in ``text``; 0 for null or blank text."""
-    return F.coalesce(F.size(token_array(text)), F.lit(0))
+    """Number of words in ``text``; 0 for null or blank text.
+
+    Counts the matches without building the array of words.
+    """
+    return F.coalesce(F.regexp_count(_col(text), F.lit(WORD_PATTERN)), F.lit(0))
 
 
 def trim_token(word: Column | str) -> Column:
