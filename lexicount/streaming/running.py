@@ -143,18 +143,57 @@ def start_changelog(
         spark.conf.set("spark.sql.shuffle.partitions", previous)
 
 
-def read_running_totals(spark: SparkSession, sink_dir: str, keys: Sequence[str]) -> DataFrame:
+def _latest(log: DataFrame, keys: Sequence[str]) -> DataFrame:
+    values = [c for c in log.columns if c not in set(keys) | {"batch_id"}]
+    latest = log.groupBy(*keys).agg(
+        F.max_by(F.struct(*values, "batch_id"), F.col("batch_id")).alias("_latest")
+    )
+    return latest.select(*keys, *[F.col(f"_latest.{c}").alias(c) for c in values + ["batch_id"]])
+
+
+def read_running_totals(
+    spark: SparkSession,
+    sink_dir: str,
+    keys: Sequence[str],
+    snapshot_dir: str | None = None,
+) -> DataFrame:
     """The latest published value of every key in a changelog folder.
 
     For each key, the row of the highest batch that updated it.  One shuffle
-    by key; the changelog can be compacted by writing this result back.
+    by key.  With ``snapshot_dir`` (written by :func:`write_snapshot`), only the
+    batches after the snapshot are read from the changelog, by partition
+    pruning on ``batch_id``, so the cost stays bounded however long the query
+    has run.
     """
     log = spark.read.parquet(sink_dir)
-    values = [c for c in log.columns if c not in set(keys) | {"batch_id"}]
-    latest = log.groupBy(*keys).agg(
-        F.max_by(F.struct(*values), F.col("batch_id")).alias("_latest")
-    )
-    return latest.select(*keys, *[F.col(f"_latest.{c}").alias(c) for c in values])
+    if snapshot_dir is not None:
+        snapshot = spark.read.parquet(snapshot_dir)
+        covered = snapshot.agg(F.max("batch_id")).first()[0]
+        if covered is not None:
+            log = snapshot.unionByName(log.where(F.col("batch_id") > F.lit(covered)))
+    return _latest(log, keys).drop("batch_id")
+
+
+def write_snapshot(
+    spark: SparkSession,
+    sink_dir: str,
+    keys: Sequence[str],
+    snapshot_dir: str,
+    previous_snapshot: str | None = None,
+) -> None:
+    """Write the latest value of every key, with the batch it came from, to a new folder.
+
+    Pass the last snapshot as ``previous_snapshot`` so that only newer
+    batches are read.  The changelog itself is left untouched; batches up to
+    the snapshot's highest ``batch_id`` need not be read again.
+    """
+    log = spark.read.parquet(sink_dir)
+    if previous_snapshot is not None:
+        snapshot = spark.read.parquet(previous_snapshot)
+        covered = snapshot.agg(F.max("batch_id")).first()[0]
+        if covered is not None:
+            log = snapshot.unionByName(log.where(F.col("batch_id") > F.lit(covered)))
+    _latest(log, keys).write.mode("errorifexists").parquet(snapshot_dir)
 
 
 def text_lines_stream(

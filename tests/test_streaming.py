@@ -97,3 +97,21 @@ def test_file_stream_reads_each_new_file_once(spark):
         running.start_changelog(running.word_counts(lines), sink, checkpoint).awaitTermination()
     got = sorted(map(tuple, running.read_running_totals(spark, sink, ["word"]).collect()))
     assert got == [("one", 1), ("three", 1), ("two", 3)]
+
+
+def test_snapshots_bound_what_is_read(spark):
+    base = tempfile.mkdtemp(prefix="lexicount-stream-")
+    stage, sink, checkpoint = (os.path.join(base, n) for n in ("stage", "sink", "checkpoint"))
+    snapshots = []
+    for step, rows in enumerate(BATCHES):
+        spark.createDataFrame(rows, SCHEMA).coalesce(1).write.mode("append").parquet(stage)
+        stream = running.text_lines_stream(spark, stage, spark.read.parquet(stage).schema, 1)
+        running.start_changelog(running.word_counts(stream), sink, checkpoint).awaitTermination()
+        snapshot = os.path.join(base, f"snapshot-{step}")
+        running.write_snapshot(spark, sink, ["word"], snapshot, snapshots[-1] if snapshots else None)
+        snapshots.append(snapshot)
+    expected = sorted(map(tuple, ops.word_count(_all_rows(spark)).collect()))
+    from_snapshot = sorted(map(tuple, spark.read.parquet(snapshots[-1]).drop("batch_id").collect()))
+    assert from_snapshot == expected
+    merged = running.read_running_totals(spark, sink, ["word"], snapshot_dir=snapshots[0])
+    assert sorted(map(tuple, merged.collect())) == expected
