@@ -5,7 +5,7 @@ new output directory, which it refuses to overwrite.  A missing input fails
 the job.  From the command line the process exits 0 on success and 1 on any
 failure::
 
-    spark-submit -m lexicount.plans.jobs word-frequency IN_DIR OUT_DIR --num-shards 64
+    spark-submit --py-files lexicount.zip lexicount/plans/jobs.py word-frequency IN_DIR OUT_DIR --num-shards 64
     python -m lexicount.plans.jobs length-class IN_DIR OUT_DIR
 
 Jobs:

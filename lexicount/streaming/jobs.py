@@ -2,7 +2,7 @@
 
 ::
 
-    spark-submit -m lexicount.streaming.jobs word-count IN_DIR SINK CHECKPOINT --every "1 minute"
+    spark-submit --py-files lexicount.zip lexicount/streaming/jobs.py word-count IN_DIR SINK CHECKPOINT --every "1 minute"
     python -m lexicount.streaming.jobs length-class IN_DIR SINK CHECKPOINT --format parquet
 
 ``IN_DIR`` is watched for new files: text files (``--format text``, the
