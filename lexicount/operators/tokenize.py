@@ -43,9 +43,12 @@ def length_classes(
     1-4 for short, medium, long and extra long (:data:`LENGTH_CLASSES`); null
     for a word that trims to nothing.
     """
-    return tokens.select(
-        *keep, length_class_id(token_length(trim_token(word_col))).alias("class_id")
-    )
+    # One projection per step: each step's value is referenced several times
+    # by the next, so Catalyst keeps the steps apart and every value is
+    # computed once per word.
+    trimmed = tokens.select(*keep, trim_token(word_col).alias("_trimmed"))
+    measured = trimmed.select(*keep, token_length("_trimmed").alias("_len"))
+    return measured.select(*keep, length_class_id("_len").alias("class_id"))
 
 
 def first_char_classes(
