@@ -64,3 +64,22 @@ def test_heavy_hitters_reuse_the_word_count_shuffle(spark, sf0001):
 
 def test_tables_folder_exists(sf0001):
     assert os.path.exists(os.path.join(sf0001, "text_lines.parquet"))
+
+
+def test_inputs_with_enough_splits_are_not_spread(spark):
+    import tempfile
+
+    from lexicount.sources import spread_small_scan
+
+    folder = tempfile.mkdtemp(prefix="lexicount-splits-")
+    rows = [(f"line {i} " + "word " * 50,) for i in range(4000)]
+    spark.createDataFrame(rows, "text string").repartition(16).write.parquet(f"{folder}/t")
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        many = spread_small_scan(spark.read.parquet(f"{folder}/t"))
+        assert "RoundRobinPartitioning" not in plan_of(many)
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+    one = spread_small_scan(spark.read.parquet(f"{folder}/t").coalesce(1))
+    assert one.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
