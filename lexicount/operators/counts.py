@@ -41,8 +41,9 @@ def word_count(df: DataFrame, text_col: str = "text", by: Sequence[str] = ()) ->
 def tokens_per_key(df: DataFrame, key: str, text_col: str = "text") -> DataFrame:
     """Number of word occurrences in the rows of each ``key`` value.
 
-    Counted from the size of each row's word array, without exploding words
-    into rows.  Keys whose rows hold no word have no row.
+    Each row's words are counted by matching them in place, without building
+    word arrays or exploding words into rows.  Keys whose rows hold no word
+    have no row.
     """
     per_key = df.groupBy(key).agg(F.sum(token_count(text_col)).alias("cnt"))
     return per_key.where(F.col("cnt") > 0)
