@@ -24,9 +24,10 @@ Jobs:
     Every raw word of a Parquet table's text column (``--text-col``, default
     ``text``), written like ``word-frequency``.
 ``incremental-word-count``
-    Saved word totals (a Parquet table of ``run_id, file, line``) updated with
-    the words of a Parquet table of new lines; malformed saved lines go to
-    ``--quarantine`` as Parquet.
+    Saved word totals updated with the words of a Parquet table of new lines;
+    malformed saved lines go to ``--quarantine`` as Parquet.  The saved totals
+    are a Parquet table of ``run_id, file, line``, or with ``--saved-dirs`` a
+    comma-separated list of earlier output folders.
 """
 
 from __future__ import annotations
@@ -42,7 +43,7 @@ from lexicount.sinks import (
     write_routed_shards,
     write_single_file,
 )
-from lexicount.sources import read_text_lines, spread_small_scan
+from lexicount.sources import read_saved_count_files, read_text_lines, spread_small_scan
 
 
 def _text_dir(spark: SparkSession, input_path: str) -> DataFrame:
@@ -97,15 +98,21 @@ def incremental_word_count_job(
     quarantine_path: str,
     num_shards: int = 1,
     text_col: str = "text",
+    saved_dirs: list[str] | None = None,
 ) -> None:
     """Add the words of new lines to saved totals and write the new totals.
 
     ``saved_path`` is a Parquet table of saved output lines ``(run_id, file,
-    line)``; it is only read, so earlier runs' files stay as they are.
-    Malformed saved lines are written to ``quarantine_path`` as Parquet, with
-    their run and file, before the totals are written to ``output_path``.
+    line)``; alternatively ``saved_dirs`` lists earlier output folders, read
+    with :func:`~lexicount.sources.read_saved_count_files`.  Either is only
+    read, so earlier runs' files stay as they are.  Malformed saved lines are
+    written to ``quarantine_path`` as Parquet, with their run and file, before
+    the totals are written to ``output_path``.
     """
-    saved = spark.read.parquet(saved_path)
+    if saved_dirs:
+        saved = read_saved_count_files(spark, saved_dirs)
+    else:
+        saved = spark.read.parquet(saved_path)
     ops.invalid_count_lines(saved).write.mode("errorifexists").parquet(quarantine_path)
     new_lines = spread_small_scan(spark.read.parquet(new_lines_path).select(text_col))
     totals = ops.incremental_word_count(saved.select("line"), new_lines, text_col)
@@ -137,6 +144,7 @@ def _parser() -> argparse.ArgumentParser:
     p.add_argument("--quarantine", required=True)
     p.add_argument("--num-shards", type=int, default=1)
     p.add_argument("--text-col", default="text")
+    p.add_argument("--saved-dirs", default=None, help="comma-separated earlier output folders")
     return parser
 
 
@@ -154,9 +162,10 @@ def run(spark: SparkSession, argv: list[str]) -> None:
     elif args.job == "routed-length-class":
         routed_length_class_job(spark, args.input, args.output, args.num_shards)
     else:
+        saved_dirs = args.saved_dirs.split(",") if args.saved_dirs else None
         incremental_word_count_job(
             spark, args.saved, args.new_lines, args.output, args.quarantine,
-            args.num_shards, args.text_col,
+            args.num_shards, args.text_col, saved_dirs,
         )
 
 

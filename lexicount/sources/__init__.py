@@ -1,10 +1,16 @@
 """Inputs: Parquet tables and directories of text files."""
 
 from lexicount.sources.tables import read_table, spread_small_scan, table_path
-from lexicount.sources.text import qualified_uri, read_text_lines, relative_path
+from lexicount.sources.text import (
+    qualified_uri,
+    read_saved_count_files,
+    read_text_lines,
+    relative_path,
+)
 
 __all__ = [
     "qualified_uri",
+    "read_saved_count_files",
     "read_table",
     "read_text_lines",
     "relative_path",

@@ -68,3 +68,32 @@ def read_text_lines(
         return raw.select(text)
     root = qualified_uri(spark, path)
     return raw.select(relative_path(F.col("_metadata.file_path"), root).alias("path"), text)
+
+
+def read_saved_count_files(spark: SparkSession, run_dirs: list[str]) -> DataFrame:
+    """The lines of earlier ``word<TAB>count`` output folders: ``(run_id, file, line)``.
+
+    ``run_id`` is the folder's position in ``run_dirs`` and ``file`` the part
+    file as ``<folder name>/<file name>``.  Lines end at LF only, so a
+    trailing CR stays in the line and marks it malformed, as it should.  One
+    difference from the stored bytes remains: the text reader drops a byte
+    order mark at the very start of a file, so such a first line is parsed
+    (and quarantined) without it.
+    """
+    runs = []
+    for run_id, run_dir in enumerate(run_dirs):
+        folder = run_dir.rstrip("/").rsplit("/", 1)[-1]
+        lines = spark.read.option("lineSep", "\n").text(run_dir)
+        runs.append(
+            lines.select(
+                F.lit(run_id).cast("bigint").alias("run_id"),
+                F.concat(F.lit(folder + "/"), F.col("_metadata.file_name")).alias("file"),
+                F.make_valid_utf8("value").alias("line"),
+            )
+        )
+    if not runs:
+        raise ValueError("run_dirs names no output folder")
+    saved = runs[0]
+    for more in runs[1:]:
+        saved = saved.unionByName(more)
+    return saved

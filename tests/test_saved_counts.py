@@ -71,3 +71,35 @@ def test_incremental_job_writes_totals_and_quarantine(spark):
     assert lines == ["alpha\t8", "beta\t7", "new\t1"]
     quarantined = sorted(map(tuple, spark.read.parquet(os.path.join(base, "bad")).collect()))
     assert quarantined == sorted(BAD[:2])
+
+
+def test_saved_output_folders_read_back_line_by_line(spark):
+    from lexicount.sources import read_saved_count_files
+
+    base = tempfile.mkdtemp(prefix="lexicount-runs-")
+    # Earlier output files invented for the test; one line ends in CR.
+    files = {
+        "run-0/part-r-00000": b"alpha\t3\nbeta\t2\r\n",
+        "run-1/part-r-00000": b"alpha\t4\n\ngamma 1\n",
+    }
+    for name, data in files.items():
+        os.makedirs(os.path.join(base, os.path.dirname(name)), exist_ok=True)
+        with open(os.path.join(base, name), "wb") as handle:
+            handle.write(data)
+    saved = read_saved_count_files(spark, [os.path.join(base, "run-0"), os.path.join(base, "run-1")])
+    assert sorted(map(tuple, saved.collect())) == sorted([
+        (0, "run-0/part-r-00000", "alpha\t3"), (0, "run-0/part-r-00000", "beta\t2\r"),
+        (1, "run-1/part-r-00000", "alpha\t4"), (1, "run-1/part-r-00000", ""),
+        (1, "run-1/part-r-00000", "gamma 1"),
+    ])
+    assert sorted(map(tuple, ops.merge_saved_counts(saved).collect())) == [("alpha", 7)]
+    new_lines = os.path.join(base, "new")
+    spark.createDataFrame([("beta",)], "text string").write.parquet(new_lines)
+    jobs.run(spark, [
+        "incremental-word-count", "unused", new_lines, os.path.join(base, "out"),
+        "--quarantine", os.path.join(base, "bad"),
+        "--saved-dirs", f"{os.path.join(base, 'run-0')},{os.path.join(base, 'run-1')}",
+    ])
+    lines = sorted(r["value"] for r in spark.read.text(os.path.join(base, "out")).collect())
+    assert lines == ["alpha\t7", "beta\t1"]
+    assert spark.read.parquet(os.path.join(base, "bad")).count() == 3
