@@ -32,6 +32,8 @@ def _write(root, name, data):
 
 @pytest.fixture()
 def text_dir():
+    # Files made up for the test: a byte order mark, every line end, compressed
+    # and hidden files, a subdirectory, an empty file and one of a lone LF.
     root = tempfile.mkdtemp(prefix="lexicount-text-")
     _write(root, "a.txt", b"\xef\xbb\xbfone two\r\nthree\rfour\n\nfive")
     _write(root, "b.txt.gz", gzip.compress(b"one six\n"))
@@ -56,6 +58,7 @@ def test_read_directory_flat_and_recursive(spark, text_dir):
 
 def test_invalid_bytes_become_replacement_characters(spark):
     root = tempfile.mkdtemp(prefix="lexicount-text-")
+    # Deliberately invalid UTF-8, made up for the test.
     _write(root, "bad.txt", b"a\xffb a\xfeb\n")
     counts = [tuple(r) for r in ops.word_count(read_text_lines(spark, root)).collect()]
     assert counts == [("a\ufffdb", 2)]

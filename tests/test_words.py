@@ -43,6 +43,9 @@ def test_delimiters_case_and_initials(spark):
     assert as_dict(ops.count_by_first_char(df)) == {"Vowel Words": 1, "Consonant Words": 5}
 
 
+# One word per row, made up for the test: a vertical tab, a no-break space,
+# controls at the ends, an emoji, a combining accent, the two non-ASCII
+# initials that lower-case into a-z, and a control before a final U+2028.
 UNICODE_ROWS = ["a\u000bb", "c\u00a0d", "\u0001abcd\u0002", "abc\U0001f600", "cafe\u0301",
                 "\u0130l", "\u212am", "abc\u0001\u2028"]
 
