@@ -143,3 +143,26 @@ def test_fast_trim_and_initial_agree_with_the_general_forms(spark):
     assert {r["word"]: r["fast_class"] for r in rows} == general
     assert general["\u0130x"] == "Vowel Words" and general["\u212a"] == "Consonant Words"
     assert general["\u0131x"] is None and general["\u00ecx"] is None
+
+
+def test_utc_day_and_hour_ignore_the_session_time_zone(spark):
+    import datetime as dt
+
+    from lexicount.functions import utc_day, utc_hour
+
+    instant = dt.datetime(2026, 3, 1, 23, 45, tzinfo=dt.timezone.utc)
+    df = spark.createDataFrame([(instant,), (None,)], "ts timestamp")
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for zone in ("UTC", "Asia/Kolkata", "America/Los_Angeles"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            rows = df.select(
+                utc_day("ts").cast("string").alias("day"),
+                F.date_format(utc_hour("ts"), "yyyy-MM-dd HH:mm").alias("hour"),
+                F.unix_micros(utc_hour("ts")).alias("micros"),
+            ).collect()
+            assert rows[0]["day"] == "2026-03-01"
+            assert rows[0]["micros"] == int(dt.datetime(2026, 3, 1, 23, tzinfo=dt.timezone.utc).timestamp()) * 1_000_000
+            assert rows[1]["day"] is None and rows[1]["micros"] is None
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
