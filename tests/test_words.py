@@ -158,7 +158,6 @@ def test_utc_day_and_hour_ignore_the_session_time_zone(spark):
             spark.conf.set("spark.sql.session.timeZone", zone)
             rows = df.select(
                 utc_day("ts").cast("string").alias("day"),
-                F.date_format(utc_hour("ts"), "yyyy-MM-dd HH:mm").alias("hour"),
                 F.unix_micros(utc_hour("ts")).alias("micros"),
             ).collect()
             assert rows[0]["day"] == "2026-03-01"
