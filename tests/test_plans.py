@@ -83,3 +83,13 @@ def test_inputs_with_enough_splits_are_not_spread(spark):
         spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
     one = spread_small_scan(spark.read.parquet(f"{folder}/t").coalesce(1))
     assert one.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+
+
+def test_hashed_shards_reshuffle_only_aggregated_counts(spark, sf0001):
+    from lexicount import operators as ops
+
+    counts = ops.word_count(text_lines.lines(spark, sf0001, "text"))
+    lines = plan_of(counts.repartition(4, "word").sortWithinPartitions("word")).split("\n")
+    hashed = [i for i, line in enumerate(lines) if "Exchange hashpartitioning" in line]
+    assert len(hashed) == 2
+    assert all("HashAggregate" in lines[i + 1] for i in hashed)
