@@ -16,6 +16,8 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 SLICE_BYTES = 1 << 18
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
@@ -39,7 +41,7 @@ class Slice(NamedTuple):
 
 
 class Words(NamedTuple):
-    """Words of a slice in order; text ``i`` has words ``bounds[i]`` to ``bounds[i + 1]``."""
+    """Words (or other runs of bytes) of a slice in order; text ``i`` has words ``bounds[i]`` to ``bounds[i + 1]``."""
 
     starts: np.ndarray
     ends: np.ndarray
@@ -85,22 +87,25 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     return mix((sums[ends] - sums[starts]) * shift[starts] + (ends - starts).astype(np.uint64))
 
 
-def find_words(part: Slice) -> Words:
-    """Where the words of each text start and end."""
-    inside = np.zeros(len(part.data) + 1, bool)
-    np.logical_not(IS_SPACE[part.data], out=inside[:-1])
-    opens = inside.copy()
-    opens[1:] &= ~inside[:-1]
-    opens[part.bounds[:-1]] = inside[part.bounds[:-1]]
-    opens[-1] = False
-    closes = np.zeros(len(part.data) + 1, bool)
-    closes[1:] = inside[:-1] & ~inside[1:]
-    closes[part.bounds[1:]] = inside[part.bounds[1:] - 1]
+def find_runs(part: Slice, inside: np.ndarray) -> Words:
+    """Where the maximal runs of bytes flagged ``inside`` start and end within each text."""
+    flags = np.append(inside, False)
+    opens = flags.copy()
+    opens[1:] &= ~flags[:-1]
+    opens[part.bounds[:-1]] = flags[part.bounds[:-1]]
+    closes = np.zeros(len(flags), bool)
+    closes[1:] = flags[:-1] & ~flags[1:]
+    closes[part.bounds[1:]] = flags[part.bounds[1:] - 1]
     starts, ends = np.flatnonzero(opens), np.flatnonzero(closes)
     bounds = np.searchsorted(starts, part.bounds)
     return Words(starts, ends, np.repeat(np.arange(len(bounds) - 1), np.diff(bounds)), bounds)
 
 
+def find_words(part: Slice) -> Words:
+    """Where the words of each text start and end."""
+    return find_runs(part, ~IS_SPACE[part.data])
+
+
 def find_lines(part: Slice) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Starts, ends and text numbers of the lines between ``\\n``; an empty text is one empty line."""
     breaks = np.flatnonzero(part.data == 10)
@@ -136,7 +141,7 @@ def map_texts(
     packed = docs.select(
         F.struct(*[F.col(f"`{c}`") for c in carry]).alias("row"), F.col(text).cast("string").alias("text"))
     kind = packed.schema["row"].dataType.simpleString()
-    names = [field.split()[0] for field in schema.split(", ")]
+    kinds = to_arrow_schema(StructType.fromDDL(schema))
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -144,6 +149,7 @@ def map_texts(
                 found = work(part)
                 rows = batch.column("row").slice(part.first, len(part.bounds) - 1)
                 yield pa.RecordBatch.from_arrays(
-                    [rows, *(pa.array(found[name]) for name in names)], ["row", *names])
+                    [rows, *(pa.array(found[field.name], field.type) for field in kinds)],
+                    ["row", *kinds.names])
 
     return packed.mapInArrow(each, f"row {kind}, {schema}")
