@@ -9,10 +9,8 @@ Jaccard similarity reaches ``similarity``.
   which lowers the variance, and a text stops as soon as no slot can improve.
 * Documents that share a band of slots are candidates.  With 32 bands of 4, a
   pair at 0.75 is missed with a probability of about 5 in a million.
-* Equal sets are merged first.  In each bucket, members are compared with a few
-  pivots rather than with each other; only buckets that still span several
-  components go on with twice as many pivots, until every pair in a bucket was
-  compared or is already connected.
+* Equal sets are merged first.  Members of a bucket are compared with pivots until
+  every pair is compared or connected (``candidates``).
 * Similarities are confirmed on the full sets.
 
 Null and wordless texts have empty sets and no links.  Rows with the same id are
@@ -24,9 +22,9 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from lexicount.llm.components import connected_components
+from lexicount.llm.candidates import link_buckets, with_company
 from lexicount.llm.tables import settled
 from lexicount.llm.texts import LOWER_ASCII, Slice, find_words, map_texts, mix, runs, span_hashes
 from lexicount.sources import read_table
@@ -132,36 +130,13 @@ def near_dedup(
     same_set = ["low", "high", "n_shingles"]
     classes = sketches.filter("n_shingles > 0").groupBy(*same_set).agg(F.min("id").alias("first_id"))
     first = classes.filter("first_id is not null").select(F.col("first_id").alias("id"))
-    buckets = sketches.join(first, "id", "left_semi").select("id", "n_shingles", F.explode("bands").alias("bucket"))
-    shared = buckets.groupBy("bucket").count().filter("count > 1").select("bucket")
-    members = settled(buckets.join(shared, "bucket").distinct(), "buckets")
+    buckets = settled(
+        with_company(sketches.join(first, "id", "left_semi").select(
+            "id", F.col("n_shingles").alias("weight"), F.explode("bands").alias("bucket"))), "buckets")
     sets = settled(
-        map_texts(docs.join(members.select("id").distinct(), "id", "left_semi"), "text", ["id"], _sets,
+        map_texts(docs.join(buckets.select("id").distinct(), "id", "left_semi"), "text", ["id"], _sets,
                   "shingles array<bigint>").select("row.id", "shingles").distinct(), "shingle-sets")
-
-    roots = members.select("id", F.col("id").alias("root")).distinct()
-    links, pivots, done = None, 1, 0
-    while True:
-        placed = members.join(roots, "id")
-        mixed = placed.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low < high")
-        placed = placed.join(mixed.select("bucket"), "bucket")
-        ranked = placed.withColumn("place", F.row_number().over(Window.partitionBy("bucket").orderBy("id")))
-        chosen = ranked.filter(F.col("place") <= done + pivots).filter(F.col("place") > done).select(
-            "bucket", F.col("id").alias("a"), F.col("root").alias("root_a"), F.col("n_shingles").alias("size_a"))
-        pairs = (
-            placed.join(chosen, "bucket").filter("id > a and root != root_a")
-            # Sets of too different sizes cannot be similar enough.
-            .filter(F.least("n_shingles", "size_a") * 100 >= F.greatest("n_shingles", "size_a") * round(similarity * 100))
-            .select("a", F.col("id").alias("b")).distinct())
-        if chosen.isEmpty():
-            break
-        found = settled(_confirmed(pairs, sets, similarity), "near-links")
-        done, pivots = done + pivots, pivots * 2
-        if not found.isEmpty():
-            links = found if links is None else links.union(found)
-            joined = settled(connected_components(links), "components")
-            roots = members.select("id").distinct().join(
-                joined.withColumnRenamed("node", "id"), "id", "left").select("id", F.coalesce("root", "id").alias("root"))
+    roots = link_buckets(buckets, similarity, lambda pairs: _confirmed(pairs, sets, similarity))
 
     labels = classes.join(roots.withColumnRenamed("id", "first_id"), "first_id", "left").select(
         *same_set, F.coalesce("root", "first_id").alias("component_id"))
