@@ -131,23 +131,26 @@ def runs(hashes: np.ndarray, length: int) -> np.ndarray:
 
 def map_texts(
     docs: DataFrame, text: str, carry: list[str],
-    work: Callable[[Slice], dict[str, list | np.ndarray]], schema: str,
+    work: Callable[..., dict[str, list | np.ndarray]], schema: str, beside: str | None = None,
 ) -> DataFrame:
     """Run ``work`` on slices of the texts: one row per document, ``(row, *schema)``.
 
     ``row`` is a struct of the carried columns, so their names cannot clash
-    with the results.  ``work`` returns one array or list per result column.
+    with the results.  ``work`` returns one array or list per result column; with
+    ``beside`` it also gets that column's values for the slice's texts.
     """
     packed = docs.select(
-        F.struct(*[F.col(f"`{c}`") for c in carry]).alias("row"), F.col(text).cast("string").alias("text"))
+        F.struct(*[F.col(f"`{c}`") for c in carry]).alias("row"), F.col(text).cast("string").alias("text"),
+        *([F.col(beside).alias("beside")] if beside else []))
     kind = packed.schema["row"].dataType.simpleString()
     kinds = to_arrow_schema(StructType.fromDDL(schema))
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch.column("text")):
-                found = work(part)
-                rows = batch.column("row").slice(part.first, len(part.bounds) - 1)
+                here = part.first, len(part.bounds) - 1
+                found = work(part, batch.column("beside").slice(*here)) if beside else work(part)
+                rows = batch.column("row").slice(*here)
                 yield pa.RecordBatch.from_arrays(
                     [rows, *(pa.array(found[field.name], field.type) for field in kinds)],
                     ["row", *kinds.names])
