@@ -157,7 +157,10 @@ class PieceCodec:
         return text[1:] if text.startswith(" ") else text
 
 
-codec = lru_cache(2)(PieceCodec)
+@lru_cache(2)
+def codec(model: bytes) -> PieceCodec:
+    """The codec of a model, built once per Python worker."""
+    return PieceCodec(model)
 
 
 def encode_pieces(docs: DataFrame, carry: list[str], model: bytes, text: str = "text") -> DataFrame:
