@@ -2,58 +2,113 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import itertools
+from collections.abc import Callable, Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window, functions as F
 
 from lexicount.llm.components import connected_components
 from lexicount.llm.tables import settled
 
+BLOCK = 256
+
 
 def with_company(buckets: DataFrame) -> DataFrame:
-    """The rows of ``buckets`` whose ``bucket`` holds two rows or more.
+    """The rows of ``buckets`` whose ``bucket`` holds two rows or more, with that number as ``members``.
 
     One shuffle of small rows; a large bucket is streamed, not held.
     """
-    alone = Window.partitionBy("bucket")
-    return buckets.withColumn("members", F.count("*").over(alone)).filter("members > 1").drop("members")
+    return buckets.withColumn("members", F.count("*").over(Window.partitionBy("bucket"))).filter("members > 1")
+
+
+def _links_within(
+    batches: Iterator[pa.RecordBatch], similarity: float, sets_of: Callable[[pa.Array], list[np.ndarray]]
+) -> Iterator[pa.RecordBatch]:
+    """Links ``(a, b)`` between different roots, from rows sorted by ``pivot, low, high``."""
+
+    def search(rows: pa.Table) -> tuple[list, list]:
+        sets = sets_of(rows.column("content").combine_chunks())
+        ids, block, distance = (rows.column(c).to_numpy() for c in ("id", "block", "distance"))
+        roots = rows.column("root").to_numpy().copy()
+        sizes = np.array([len(s) for s in sets])
+        within = len(np.unique(block)) == 1
+        a, b = [], []
+        for i in range(len(ids) - 1):
+            may = (roots[i + 1:] != roots[i]) & (np.abs(distance[i + 1:] - distance[i]) <= 1 - similarity + 1e-9)
+            may &= np.minimum(sizes[i + 1:], sizes[i]) >= (similarity - 1e-9) * np.maximum(sizes[i + 1:], sizes[i])
+            others = np.flatnonzero(may & (within | (block[i + 1:] != block[i]))) + i + 1
+            if not len(others):
+                continue
+            values = np.concatenate([sets[j] for j in others])
+            at = np.minimum(np.searchsorted(sets[i], values), sizes[i] - 1)
+            common = np.add.reduceat(sets[i][at] == values, np.cumsum(sizes[others]) - sizes[others], dtype=np.int64)
+            for j in others[common >= (similarity - 1e-9) * (sizes[i] + sizes[others] - common)]:
+                if roots[i] != roots[j]:
+                    a.append(ids[i])
+                    b.append(ids[j])
+                    roots[roots == roots[j]] = roots[i]
+        return a, b
+
+    key, held = None, []
+    for batch in itertools.chain(batches, [None]):
+        if batch is not None and not len(batch):
+            continue
+        keys = [] if batch is None else np.stack([batch.column(c).to_numpy() for c in ("pivot", "low", "high")])
+        cuts = [] if batch is None else [0, *(np.flatnonzero((keys[:, 1:] != keys[:, :-1]).any(axis=0)) + 1), len(batch)]
+        a, b = [], []
+        for start, end in zip(cuts[:-1], cuts[1:]):
+            if held and tuple(keys[:, start]) != key:
+                found = search(pa.Table.from_batches(held))
+                a, b, held = a + found[0], b + found[1], []
+            key = tuple(keys[:, start])
+            held.append(batch.slice(start, end - start))
+        if batch is None and held:
+            a, b = search(pa.Table.from_batches(held))
+        yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
 
 
 def link_buckets(
-    buckets: DataFrame, similarity: float, confirm: Callable[[DataFrame], DataFrame]
+    buckets: DataFrame, contents: DataFrame, similarity: float,
+    compare: Callable[[DataFrame], DataFrame], sets_of: Callable[[pa.Array], list[np.ndarray]],
 ) -> DataFrame:
     """``(id, root)`` for every member, ``root`` being its component's smallest id.
 
-    ``buckets`` is a written table of ``id``, ``weight`` (its set's size) and
-    ``bucket``.  Members of a bucket are first compared with its smallest one.
-    Only buckets that still span several components go on, with twice as many
-    pivots each time, until every pair in a bucket was compared or is connected
-    otherwise.  ``confirm`` returns the similar ones of the pairs ``(a, b)``.
+    ``buckets`` is a written table of ``id``, ``bucket`` and ``members``.
+    ``compare`` adds the exact Jaccard ``similarity`` to pairs ``(a, b)``;
+    ``sets_of`` gives the sorted sets behind the column ``content`` of ``contents``.
+
+    1. Each member is compared with its bucket's pivot, the member with the most
+       company in all its buckets: the centre of a group of copies.
+    2. What these links connect needs no further comparison.  The others that have
+       a pivot in common are compared in blocks of about :data:`BLOCK` members, a
+       pair of blocks to a task, unless their sizes or their distances from the
+       pivot rule a link out (Jaccard distance is a metric).  Only links leave a task.
     """
+    company = buckets.groupBy("id").agg(F.sum("members").alias("company"))
+    pivots = buckets.join(company, "id").groupBy("bucket").agg(F.max(F.struct("company", "id"))["id"].alias("pivot"))
+    measured = settled(compare(
+        buckets.join(pivots, "bucket").filter("id != pivot")
+        .select(F.col("pivot").alias("a"), F.col("id").alias("b")).distinct()), "measured")
+    links = measured.filter(F.col("similarity") >= similarity - 1e-9).select("a", "b")
     everyone = buckets.select("id").distinct()
-    roots, links, pivots, done = everyone.withColumn("root", F.col("id")), None, 1, 0
-    percent = round(similarity * 100)
-    while True:
-        placed = buckets.join(roots, "id")
-        mixed = placed.groupBy("bucket").agg(
-            F.min("root").alias("low"), F.max("root").alias("high"), F.count("*").alias("members")
-        ).filter((F.col("low") < F.col("high")) & (F.col("members") > done + 1)).select("bucket")
-        placed = settled(placed.join(mixed, "bucket"), "open-buckets")
-        if placed.isEmpty():
-            return roots
-        place = F.row_number().over(Window.partitionBy("bucket").orderBy("id"))
-        chosen = placed.withColumn("place", place).filter(F.col("place") <= done + pivots).filter(
-            F.col("place") > done).select(
-            "bucket", F.col("id").alias("a"), F.col("root").alias("root_a"), F.col("weight").alias("weight_a"))
-        pairs = (
-            placed.join(chosen, "bucket").filter("id > a and root != root_a")
-            # Sets of too different sizes cannot be similar enough.
-            .filter(F.least("weight", "weight_a") * 100 >= F.greatest("weight", "weight_a") * percent)
-            .select("a", F.col("id").alias("b")).distinct())
-        found = settled(confirm(pairs), "similar-pairs")
-        done, pivots = done + pivots, pivots * 2
-        if not found.isEmpty():
-            links = found if links is None else links.union(found)
-            joined = connected_components(links).withColumnRenamed("node", "id")
-            roots = settled(everyone.join(joined, "id", "left").select(
-                "id", F.coalesce("root", "id").alias("root")), "roots")
+
+    def rooted(links: DataFrame) -> DataFrame:
+        joined = connected_components(links).withColumnRenamed("node", "id")
+        return settled(everyone.join(joined, "id", "left").select("id", F.coalesce("root", "id").alias("root")), "roots")
+
+    roots = rooted(links)
+    near = measured.select(F.col("a").alias("pivot"), F.col("b").alias("id"), (1 - F.col("similarity")).alias("distance")).join(roots, "id")
+    mixed = near.groupBy("pivot").agg(
+        F.min("root").alias("least"), F.max("root").alias("most"), F.ceil(F.count("*") / BLOCK).alias("blocks")
+    ).filter("least < most").select("pivot", "blocks")
+    dealt = (
+        near.join(mixed, "pivot").withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")))
+        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+        .withColumn("low", F.least("block", "other")).withColumn("high", F.greatest("block", "other"))
+        .join(contents, "id").select("pivot", "low", "high", "block", "id", "root", "distance", "content"))
+    more = settled(
+        dealt.repartition("pivot", "low", "high").sortWithinPartitions("pivot", "low", "high")
+        .mapInArrow(lambda batches: _links_within(batches, similarity, sets_of), "a long, b long"), "similar-pairs")
+    return roots if more.isEmpty() else rooted(links.union(more))

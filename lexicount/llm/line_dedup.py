@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from lexicount.llm.candidates import link_buckets, with_company
 from lexicount.llm.tables import settled
 from lexicount.llm.texts import (
-    IS_SPACE, LOWER_ASCII, SLICE_BYTES, Slice, find_lines, map_texts, mix, slices, span_hashes)
+    IS_SPACE, LOWER_ASCII, Slice, find_lines, map_texts, mix, slices, span_hashes)
 from lexicount.sources import read_table
 
 SHINGLE = 12
@@ -87,8 +87,8 @@ def _sketch(part: Slice) -> dict:
     bands = pa.ListArray.from_arrays(np.arange(len(starts) + 1, dtype=np.int32) * BANDS, bands)
     lines = span_hashes(part.data, starts, ends).view(np.int64)
     return {"lines": _listed(
-        [pa.array(number.astype(np.int32)), pa.array(lines), pa.array(ends - starts), bands],
-        ["number", "line", "length", "bands"], text, len(part.bounds) - 1)}
+        [pa.array(number.astype(np.int32)), pa.array(lines), bands],
+        ["number", "line", "bands"], text, len(part.bounds) - 1)}
 
 
 def _number(part: Slice) -> dict:
@@ -97,41 +97,42 @@ def _number(part: Slice) -> dict:
     return {"lines": _listed([pa.array(number.astype(np.int32)), pa.array(lines)], ["number", "line"], text, len(part.bounds) - 1)}
 
 
-def _similar(pairs: DataFrame, similarity: float) -> DataFrame:
-    """The pairs ``(a, b, text_a, text_b)`` whose shingle sets are similar enough."""
+def _shingle_sets(column: pa.Array) -> list[np.ndarray]:
+    """The sorted shingle set of every line."""
+    found = []
+    for part in slices(column):
+        values, owner = _shingles(LOWER_ASCII[part.data], part.bounds[:-1], part.bounds[1:])
+        at = np.searchsorted(owner, np.arange(len(part.bounds)))
+        found += [np.unique(values[a:b]) for a, b in zip(at[:-1], at[1:])]
+    return found
+
 
-    def sets(column: pa.Array) -> list[np.ndarray]:
-        found = []
-        for part in slices(column, SLICE_BYTES):
-            values, owner = _shingles(LOWER_ASCII[part.data], part.bounds[:-1], part.bounds[1:])
-            at = np.searchsorted(owner, np.arange(len(part.bounds)))
-            found += [np.unique(values[a:b]) for a, b in zip(at[:-1], at[1:])]
-        return found
+def _compared(pairs: DataFrame) -> DataFrame:
+    """The pairs ``(a, b, text_a, text_b)`` with the Jaccard similarity of their shingle sets."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            enough = []
-            for a, b in zip(sets(batch.column("text_a")), sets(batch.column("text_b"))):
+            similar = []
+            for a, b in zip(_shingle_sets(batch.column("text_a")), _shingle_sets(batch.column("text_b"))):
                 common = len(np.intersect1d(a, b, assume_unique=True))
-                enough.append(100 * common >= round(similarity * 100) * (len(a) + len(b) - common))
-            yield batch.select(["a", "b"]).filter(pa.array(enough, pa.bool_()))
+                similar.append(common / (len(a) + len(b) - common))
+            yield batch.select(["a", "b"]).append_column("similarity", pa.array(similar, pa.float64()))
 
-    return pairs.mapInArrow(compare, "a long, b long")
+    return pairs.mapInArrow(compare, "a long, b long, similarity double")
 
 
 def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text: str = "text", similarity: float = 0.85) -> DataFrame:
     """``(id, removed)``: the numbers (from 0) of the lines that go, for documents that lose any."""
     docs = docs.filter(F.col(id_col).isNotNull()).select(F.col(id_col).alias("id"), F.col(text).alias("text"))
     lines = map_texts(docs, "text", ["id"], _sketch,
-                      "lines array<struct<number: int, line: bigint, length: bigint, bands: array<bigint>>>")
+                      "lines array<struct<number: int, line: bigint, bands: array<bigint>>>")
     classes = settled(
         lines.select("row.id", F.explode("lines").alias("one")).select("id", "one.*")
         .groupBy("line").agg(
             F.min(F.struct("id", "number")).alias("first"), F.count("*").alias("copies"),
-            F.first("length").alias("length"), F.first("bands").alias("bands")), "line-classes")
+            F.first("bands").alias("bands")), "line-classes")
     buckets = settled(with_company(classes.select(
-        F.col("line").alias("id"), F.greatest(F.col("length") - SHINGLE + 1, F.lit(1)).alias("weight"),
-        F.explode("bands").alias("bucket"))), "line-buckets")
+        F.col("line").alias("id"), F.explode("bands").alias("bucket"))), "line-buckets")
     wanted = (
         classes.join(buckets.select(F.col("id").alias("line")).distinct(), "line", "left_semi")
         .groupBy("first.id").agg(F.collect_list(F.struct("first.number", "line")).alias("wanted")))
@@ -140,11 +141,11 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text: str = "text",
         .select(F.split("text", "\n").alias("lines"), F.explode("wanted").alias("one"))
         .select(F.col("one.line").alias("id"), F.get("lines", F.col("one.number")).alias("text")), "line-texts")
 
-    def confirm(pairs: DataFrame) -> DataFrame:
+    def compare(pairs: DataFrame) -> DataFrame:
         of = lambda end: texts.select(F.col("id").alias(end), F.col("text").alias(f"text_{end}"))
-        return _similar(pairs.join(of("b"), "b").join(of("a"), "a").select("a", "b", "text_a", "text_b"), similarity)
+        return _compared(pairs.join(of("b"), "b").join(of("a"), "a").select("a", "b", "text_a", "text_b"))
 
-    roots = link_buckets(buckets, similarity, confirm)
+    roots = link_buckets(buckets, texts.withColumnRenamed("text", "content"), similarity, compare, _shingle_sets)
     grouped = classes.select("line", "first", "copies").join(roots.withColumnRenamed("id", "line"), "line", "left")
     linked = grouped.filter("root is not null").groupBy("root").agg(F.min("first").alias("keep"), F.count("*").alias("lines"))
     groups = (

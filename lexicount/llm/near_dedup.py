@@ -9,8 +9,8 @@ Jaccard similarity reaches ``similarity``.
   which lowers the variance, and a text stops as soon as no slot can improve.
 * Documents that share a band of slots are candidates.  With 32 bands of 4, a
   pair at 0.75 is missed with a probability of about 5 in a million.
-* Equal sets are merged first.  Members of a bucket are compared with pivots until
-  every pair is compared or connected (``candidates``).
+* Equal sets are merged first.  In each bucket all members are compared with one
+  pivot, and then only the pairs that may still be linked (``candidates``).
 * Similarities are confirmed on the full sets.
 
 Null and wordless texts have empty sets and no links.  Rows with the same id are
@@ -108,15 +108,19 @@ def _sets(part: Slice) -> dict:
         np.concatenate(sets).view(np.int64))}
 
 
-def _confirmed(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
-    """The pairs ``(a, b)`` whose full sets are similar enough."""
+def _compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The pairs ``(a, b)`` with the Jaccard similarity of their full sets."""
     of = lambda end: sets.select(F.col("id").alias(end), F.col("shingles").alias(f"set_{end}"))
     common = F.size(F.array_intersect("set_a", "set_b"))
     return (
         pairs.join(of("b"), "b").join(of("a"), "a")
         .select("a", "b", common.alias("common"), (F.size("set_a") + F.size("set_b")).alias("total"))
-        .filter(F.col("common") * 100 >= (F.col("total") - F.col("common")) * round(similarity * 100))
-        .select("a", "b"))
+        .select("a", "b", (F.col("common") / (F.col("total") - F.col("common"))).alias("similarity")))
+
+
+def _sorted_lists(column: pa.Array) -> list[np.ndarray]:
+    bounds, values = column.offsets.to_numpy(), column.values.to_numpy()
+    return [np.sort(values[a:b]) for a, b in zip(bounds[:-1], bounds[1:])]
 
 
 def near_dedup(
@@ -132,11 +136,12 @@ def near_dedup(
     first = classes.filter("first_id is not null").select(F.col("first_id").alias("id"))
     buckets = settled(
         with_company(sketches.join(first, "id", "left_semi").select(
-            "id", F.col("n_shingles").alias("weight"), F.explode("bands").alias("bucket"))), "buckets")
+            "id", F.explode("bands").alias("bucket"))), "buckets")
     sets = settled(
         map_texts(docs.join(buckets.select("id").distinct(), "id", "left_semi"), "text", ["id"], _sets,
                   "shingles array<bigint>").select("row.id", "shingles").distinct(), "shingle-sets")
-    roots = link_buckets(buckets, similarity, lambda pairs: _confirmed(pairs, sets, similarity))
+    roots = link_buckets(
+        buckets, sets.withColumnRenamed("shingles", "content"), similarity, lambda pairs: _compared(pairs, sets), _sorted_lists)
 
     labels = classes.join(roots.withColumnRenamed("id", "first_id"), "first_id", "left").select(
         *same_set, F.coalesce("root", "first_id").alias("component_id"))
