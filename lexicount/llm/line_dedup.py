@@ -146,11 +146,12 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text: str = "text",
         return _compared(pairs.join(of("b"), "b").join(of("a"), "a").select("a", "b", "text_a", "text_b"))
 
     roots = link_buckets(buckets, texts.withColumnRenamed("text", "content"), similarity, compare, _shingle_sets)
-    grouped = classes.select("line", "first", "copies").join(roots.withColumnRenamed("id", "line"), "line", "left")
-    linked = grouped.filter("root is not null").groupBy("root").agg(F.min("first").alias("keep"), F.count("*").alias("lines"))
-    groups = (
-        grouped.join(linked, "root", "left").filter("copies > 1 or lines > 1")
-        .select("line", F.coalesce("keep", "first").alias("keep")))
+    grouped = settled(classes.select("line", "first", "copies").join(
+        roots.withColumnRenamed("id", "line"), "line", "left"), "line-roots")
+    linked = grouped.filter("root is not null")
+    keep = linked.groupBy("root").agg(F.min("first").alias("keep"), F.count("*").alias("lines"))
+    groups = linked.join(keep, "root").filter("copies > 1 or lines > 1").select("line", "keep").union(
+        grouped.filter("root is null and copies > 1").select("line", "first"))
     return (
         map_texts(docs, "text", ["id"], _number, "lines array<struct<number: int, line: bigint>>")
         .select("row.id", F.explode("lines").alias("one")).select("id", "one.*")
