@@ -159,38 +159,18 @@ def top_words(df: DataFrame, k: int = 100, text_col: str = "text") -> DataFrame:
     return ranked.select("rank", "word", "cnt")
 
 
-# Buckets a key's words are hashed into before ranking, so that one hot key
-# (a file holding a third of all lines) is ranked by many tasks at once.
-RANK_SALT_BUCKETS = 64
-
-
-def top_words_per_key(
-    df: DataFrame,
-    key: str,
-    k: int = 10,
-    text_col: str = "text",
-    salt_buckets: int = RANK_SALT_BUCKETS,
-) -> DataFrame:
+def top_words_per_key(df: DataFrame, key: str, k: int = 10, text_col: str = "text") -> DataFrame:
     """The ``k`` most frequent words of each ``key`` value, ranked within it.
 
     Returns ``(key, rank, word, cnt)``, ordered inside each key by count
-    descending, then by word bytes.  Ranking runs in two rounds: first within
-    each (key, hash of word) bucket, keeping at most ``k`` words per bucket,
-    then within each key over those candidates.  A key's true top ``k`` words
-    are always among its buckets' top ``k``, and no task ever sorts more than
-    one bucket of one key, however many words a hot key holds.
+    descending, then by word bytes.  Each task keeps at most ``k`` words of a key
+    before the ranking's shuffle, so a hot key costs no more than any other.
     """
     if k < 1:
         raise ValueError(f"k must be at least 1, got {k}")
-    counts = word_count(df, text_col, by=[key])
-    order = [F.col("cnt").desc(), F.col("word").asc()]
-    bucket = F.pmod(F.xxhash64("word"), F.lit(salt_buckets))
-    salted = counts.withColumn("_bucket", bucket)
-    first = F.row_number().over(Window.partitionBy(key, "_bucket").orderBy(*order))
-    candidates = salted.withColumn("_r", first).where(F.col("_r") <= k).drop("_r", "_bucket")
-    rank = F.row_number().over(Window.partitionBy(key).orderBy(*order))
-    ranked = candidates.withColumn("rank", rank.cast("int")).where(F.col("rank") <= k)
-    return ranked.select(key, "rank", "word", "cnt")
+    rank = F.row_number().over(Window.partitionBy(key).orderBy(F.col("cnt").desc(), F.col("word").asc()))
+    ranked = word_count(df, text_col, by=[key]).withColumn("rank", rank.cast("int"))
+    return ranked.where(F.col("rank") <= k).select(key, "rank", "word", "cnt")
 
 
 def corpus_summary(df: DataFrame, text_col: str = "text") -> DataFrame:

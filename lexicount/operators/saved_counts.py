@@ -23,7 +23,7 @@ def _col(c: Column | str) -> Column:
 def strip_byte_order_mark(line: Column | str) -> Column:
     """``line`` without one leading U+FEFF."""
     c = _col(line)
-    return F.when(c.startswith(BYTE_ORDER_MARK), F.substring(c, 2, 1 << 30)).otherwise(c)
+    return F.when(c.startswith(BYTE_ORDER_MARK), F.substr(c, F.lit(2))).otherwise(c)
 
 
 def parse_count_lines(df: DataFrame, line_col: str = "line") -> DataFrame:

@@ -10,11 +10,14 @@ from pyspark.sql import functions as F
 from lexicount.operators.counts import word_count
 from lexicount.operators.tokenize import tokenize
 
-# Log2 of the number of buckets of each HyperLogLog sketch.  At 2^16 buckets the
-# relative standard error is about 0.4%, so an estimate lands well within 5% of
-# the truth; a sketch never grows beyond 32 KiB, and small groups stay in the
+# Log2 of the number of buckets of each HyperLogLog sketch.  At 2^14 buckets the
+# relative standard error is about 1%, so an estimate lands well within 5% of
+# the truth; a sketch never grows beyond 16 KiB, and small groups stay in the
 # sketch's compact exact-list form.
-DISTINCT_LG_K = 16
+DISTINCT_LG_K = 14
+
+# Groups of tasks whose sketches are merged first.
+MERGE_GROUPS = 64
 
 
 def approx_distinct_words(
@@ -23,17 +26,18 @@ def approx_distinct_words(
     """Estimated number of distinct raw words, overall or per ``by`` columns.
 
     A HyperLogLog sketch (Spark's ``hll_sketch_agg``) per group is built
-    map-side and merged after the shuffle, so memory stays bounded however
+    map-side and merged in two rounds, first per group of tasks, so memory stays bounded however
     large or skewed a group is, and repeated rows cannot change an estimate.
     Without ``by`` the result is exactly one row, 0 for an input with no
     words.  Returns ``(*by, n_words)`` with ``n_words`` a DOUBLE.
     """
     tokens = tokenize(df, text_col, keep=by)
-    sketch = F.hll_sketch_agg("word", lg_k)
-    estimate = F.hll_sketch_estimate(sketch).cast("double").alias("n_words")
-    if by:
-        return tokens.groupBy(*by).agg(estimate)
-    return tokens.agg(estimate)
+    merged = (
+        tokens.withColumn("_tasks", F.pmod(F.spark_partition_id(), F.lit(MERGE_GROUPS)))
+        .groupBy(*by, "_tasks").agg(F.hll_sketch_agg("word", lg_k).alias("_sketch"))
+    )
+    estimate = F.hll_sketch_estimate(F.hll_union_agg("_sketch")).cast("double")
+    return merged.groupBy(*by).agg(F.coalesce(estimate, F.lit(0.0)).alias("n_words"))
 
 
 def heavy_hitters(df: DataFrame, share: float = 0.005, text_col: str = "text") -> DataFrame:

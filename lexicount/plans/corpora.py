@@ -12,12 +12,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lexicount import operators as ops
-from lexicount.sources import read_table, spread_small_scan
+from lexicount.sources import read_table, spread
 
 
 def texts(spark: SparkSession, tables_dir: str, table: str, *columns: str) -> DataFrame:
     """The given columns of ``table``, spread over all cores if the scan is small."""
-    return spread_small_scan(read_table(spark, tables_dir, table, list(columns)))
+    return spread(read_table(spark, tables_dir, table, list(columns)))
 
 
 def words_sql(table: str, text: str, *keys: str) -> str:
@@ -114,7 +114,9 @@ WORD_COUNT_PER_DOCUMENT_SQL = words_sql("documents", "text", "doc_id") + (
 
 def word_count_per_document(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A bag of words per document: ``(doc_id, word, cnt)``."""
-    return ops.word_count(texts(spark, tables_dir, "documents", "doc_id", "text"), by=["doc_id"])
+    docs = read_table(spark, tables_dir, "documents", ["doc_id", "text"])
+    # Ids are unique, so dealing the texts out by id leaves nothing to shuffle after splitting them.
+    return ops.word_count(docs.repartition("doc_id"), by=["doc_id"])
 
 
 WORD_COUNT_CONVERSATIONS_BY_ROLE_SQL = words_sql("conversations", "text", "role") + (

@@ -43,11 +43,11 @@ from lexicount.sinks import (
     write_routed_shards,
     write_single_file,
 )
-from lexicount.sources import read_saved_count_files, read_text_lines, spread_small_scan
+from lexicount.sources import read_saved_count_files, read_text_lines, spread
 
 
 def _text_dir(spark: SparkSession, input_path: str) -> DataFrame:
-    return spread_small_scan(read_text_lines(spark, input_path, with_path=False))
+    return spread(read_text_lines(spark, input_path, with_path=False))
 
 
 def word_frequency_job(
@@ -86,10 +86,25 @@ def word_count_table_job(
     text_col: str = "text",
 ) -> None:
     """Count every raw word of a Parquet table's text column; write sorted, disjoint shards."""
-    lines = spread_small_scan(spark.read.parquet(table_path).select(text_col))
+    lines = spread(spark.read.parquet(table_path).select(text_col))
     write_hashed_shards(ops.word_count(lines, text_col), "word", output_path, num_shards)
 
 
+def refuse_existing(spark: SparkSession, *paths: str) -> None:
+    """Fail before anything is written when one of the output folders exists."""
+    for name in paths:
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(name)
+        if path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path):
+            raise FileExistsError(f"output folder {name} exists")
+
+
+def merge_saved_counts_job(spark: SparkSession, saved_path: str, quarantine_path: str) -> DataFrame:
+    """Total of every word over saved runs; malformed lines go to ``quarantine_path`` with run and file."""
+    saved = spark.read.parquet(saved_path)
+    ops.invalid_count_lines(saved).write.mode("errorifexists").parquet(quarantine_path)
+    return ops.merge_saved_counts(saved.select("line"))
+
+
 def incremental_word_count_job(
     spark: SparkSession,
     saved_path: str,
@@ -109,12 +124,13 @@ def incremental_word_count_job(
     written to ``quarantine_path`` as Parquet, with their run and file, before
     the totals are written to ``output_path``.
     """
+    refuse_existing(spark, output_path, quarantine_path)
     if saved_dirs:
         saved = read_saved_count_files(spark, saved_dirs)
     else:
         saved = spark.read.parquet(saved_path)
     ops.invalid_count_lines(saved).write.mode("errorifexists").parquet(quarantine_path)
-    new_lines = spread_small_scan(spark.read.parquet(new_lines_path).select(text_col))
+    new_lines = spread(spark.read.parquet(new_lines_path).select(text_col))
     totals = ops.incremental_word_count(saved.select("line"), new_lines, text_col)
     write_hashed_shards(totals, "word", output_path, num_shards)
 
@@ -176,8 +192,8 @@ def main(argv: list[str] | None = None) -> int:
     argv = sys.argv[1:] if argv is None else argv
     try:
         _parser().parse_args(argv)
-    except SystemExit:
-        return 1
+    except SystemExit as end:
+        return 1 if end.code else 0
     spark = build_session("lexicount-job")
     try:
         run(spark, argv)

@@ -14,14 +14,14 @@ from pyspark.sql import functions as F
 
 from lexicount import operators as ops
 from lexicount.functions import utc_day
-from lexicount.sources import read_table, spread_small_scan
+from lexicount.sources import read_table, spread
 
 TABLE = "text_lines"
 
 
 def lines(spark: SparkSession, tables_dir: str, *columns: str) -> DataFrame:
     """The given columns of ``text_lines``, spread over all cores if the scan is small."""
-    return spread_small_scan(read_table(spark, tables_dir, TABLE, list(columns)))
+    return spread(read_table(spark, tables_dir, TABLE, list(columns)))
 
 
 # Words of every line with the line's path, offset and write time, each word

@@ -1,6 +1,6 @@
 """Inputs: Parquet tables and directories of text files."""
 
-from lexicount.sources.tables import read_table, spread_small_scan, table_path
+from lexicount.sources.tables import read_table, spread, table_path
 from lexicount.sources.text import (
     qualified_uri,
     read_saved_count_files,
@@ -14,6 +14,6 @@ __all__ = [
     "read_table",
     "read_text_lines",
     "relative_path",
-    "spread_small_scan",
+    "spread",
     "table_path",
 ]

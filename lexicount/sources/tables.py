@@ -25,49 +25,16 @@ def read_table(
     return df.select(*columns) if columns else df
 
 
-# Largest input that spread_small_scan will deal out again: below this size a
-# round-robin shuffle costs less than leaving cores idle; above it the input is
-# left as the scan splits it.
-SMALL_INPUT_BYTES = 1 << 30
+INPUT_PARTITIONS = "spark.lexicount.inputPartitions"
 
 
-def _estimated_bytes(df: DataFrame) -> int | None:
-    """Catalyst's size estimate of ``df`` (the scanned bytes of the needed columns)."""
-    try:
-        return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    except Exception:
-        return None
+def spread(df: DataFrame) -> DataFrame:
+    """``df`` dealt round-robin over as many partitions as the session asks for.
 
-
-def spread_small_scan(df: DataFrame) -> DataFrame:
-    """Spread a small scan over all cores when it has fewer usable splits than cores.
-
-    A Parquet file with a single row group, or a gzip file, is read by a
-    single task, which then tokenises every line alone, however many byte
-    ranges the file was cut into.  The usable splits are estimated from the
-    scan's size and ``spark.sql.files.maxPartitionBytes`` as well as its
-    partition count.  When they are fewer than the default parallelism and the
-    input is small (:data:`SMALL_INPUT_BYTES`), the rows are dealt round-robin
-    over that many partitions; a large input is returned untouched, since it
-    has enough splits of its own and re-shuffling it would cost more than it
-    saves.  Call it on a plain scan, before any shuffle.
+    Scans are left as they are unless ``spark.lexicount.inputPartitions`` is set.
+    Set it when the input has fewer splits than the cluster has cores: one large
+    gzip file, or Parquet files with a single row group.  Call it on a plain scan,
+    before any shuffle.
     """
-    spark = df.sparkSession
-    try:
-        parallelism = spark.sparkContext.defaultParallelism
-        partitions = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without a local SparkContext (Spark Connect) cannot tell;
-        # the scan is left as it is.
-        return df
-    size = _estimated_bytes(df)
-    if size is None:
-        usable = partitions
-    else:
-        if size > SMALL_INPUT_BYTES:
-            return df
-        split_bytes = int(spark.conf.get("spark.sql.files.maxPartitionBytes").rstrip("b"))
-        usable = min(partitions, max(1, -(-size // split_bytes)))
-    if usable < parallelism:
-        return df.repartition(parallelism)
-    return df
+    partitions = df.sparkSession.conf.get(INPUT_PARTITIONS, None)
+    return df.repartition(int(partitions)) if partitions else df

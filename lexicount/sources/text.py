@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from urllib.parse import urlparse
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -39,11 +40,24 @@ def relative_path(file_uri: Column, root_uri: str) -> Column:
     prefix = urlparse(root_uri).path.rstrip("/") + "/"
     file_path = F.regexp_replace(file_uri, URI_SCHEME_AND_AUTHORITY, "")
     below = F.when(
-        file_path.startswith(prefix), F.substring(file_path, len(prefix) + 1, 1 << 30)
+        file_path.startswith(prefix), F.substr(file_path, F.lit(len(prefix) + 1))
     ).otherwise(F.substring_index(file_path, "/", -1))
     return F.url_decode(F.replace(below, F.lit("+"), F.lit("%2B")))
 
 
+def fixed_folder(path: str) -> tuple[str, int]:
+    """The folder above the first wildcard of ``path``, and how many levels below it a match lies."""
+    parts = path.rstrip("/").split("/")
+    fixed = next((i for i, part in enumerate(parts) if re.search(r"[*?\[{]", part)), len(parts))
+    return "/".join(parts[:fixed]) or ("/" if path.startswith("/") else "."), len(parts) - fixed
+
+
+def direct_lines(lines: DataFrame, root_uri: str, levels: int) -> DataFrame:
+    """Rows of ``lines`` whose file lies directly in a folder ``levels`` below ``root_uri``, or is a match itself."""
+    below = relative_path(F.col("_metadata.file_path"), root_uri)
+    return lines.where(F.size(F.split(below, "/")) <= levels + 1)
+
+
 def read_text_lines(
     spark: SparkSession, path: str, recursive: bool = False, with_path: bool = True
 ) -> DataFrame:
@@ -57,16 +71,20 @@ def read_text_lines(
     unless ``recursive`` is set.  Bytes outside a valid UTF-8 sequence become
     U+FFFD.  An empty file gives no row, a file of one line end one empty line.
 
-    ``path`` in the result is the file's path relative to ``path``; pass
+    ``path`` in the result is the file's path relative to ``path``, or to the folder
+    above its first wildcard; pass
     ``with_path=False`` to get ``text`` alone.  A missing ``path`` raises
     Spark's ``PATH_NOT_FOUND`` error.
     """
-    reader = spark.read.option("recursiveFileLookup", "true") if recursive else spark.read
-    raw = reader.text(path)
+    # Listing every level keeps files that lie beside folders named key=value.
+    raw = spark.read.option("recursiveFileLookup", "true").text(path)
+    folder, levels = fixed_folder(path)
+    root = qualified_uri(spark, folder)
+    if not recursive:
+        raw = direct_lines(raw, root, levels)
     text = F.make_valid_utf8("value").alias("text")
     if not with_path:
         return raw.select(text)
-    root = qualified_uri(spark, path)
     return raw.select(relative_path(F.col("_metadata.file_path"), root).alias("path"), text)
 
 

@@ -49,6 +49,8 @@ def _parser() -> argparse.ArgumentParser:
 
 def build_running(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """The running aggregation that ``args`` asks for, over its input stream."""
+    if args.kind.startswith("hourly") and args.format == "text":
+        raise ValueError("hourly counts need the column written_at; use --format parquet")
     if args.format == "parquet" or args.kind == "merge-counts":
         schema = spark.read.parquet(args.input).schema
         source = running.text_lines_stream(spark, args.input, schema, args.max_files)
@@ -67,8 +69,8 @@ def main(argv: list[str] | None = None) -> int:
 
     try:
         args = _parser().parse_args(sys.argv[1:] if argv is None else argv)
-    except SystemExit:
-        return 1
+    except SystemExit as end:
+        return 1 if end.code else 0
     spark = build_session(f"lexicount-{args.kind}")
     try:
         query = running.start_changelog(

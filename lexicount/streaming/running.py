@@ -21,6 +21,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lexicount import operators as ops
 from lexicount.functions import utc_hour
+from lexicount.sources.text import direct_lines, fixed_folder, qualified_uri
+
+# A file's age never keeps it from being read.
+ANY_AGE = "36500d"
 
 
 def word_counts(lines: DataFrame, text_col: str = "text") -> DataFrame:
@@ -151,6 +155,30 @@ def _latest(log: DataFrame, keys: Sequence[str]) -> DataFrame:
     return latest.select(*keys, *[F.col(f"_latest.{c}").alias(c) for c in values + ["batch_id"]])
 
 
+def _finished_batches(
+    spark: SparkSession, sink_dir: str, snapshot_dir: str | None
+) -> DataFrame:
+    """The snapshot's rows and those of the finished batches after it, up to the first unfinished one.
+
+    Folders that the snapshot covers are not even listed.
+    """
+    snapshot = spark.read.parquet(snapshot_dir) if snapshot_dir is not None else None
+    covered = snapshot.agg(F.max("batch_id")).first()[0] if snapshot is not None else None
+    first = batch = 0 if covered is None else covered + 1
+    sink = sink_dir.rstrip("/")
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    fs = path(sink).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    while fs.exists(path(f"{sink}/batch_id={batch}/_SUCCESS")):
+        batch += 1
+    if batch == first and snapshot is not None:
+        return snapshot
+    if batch == first:
+        raise FileNotFoundError(f"{sink} holds no finished batch")
+    folders = [f"{sink}/batch_id={number}" for number in range(first, batch)]
+    log = spark.read.option("basePath", sink).parquet(*folders)
+    return log if snapshot is None else snapshot.unionByName(log)
+
+
 def read_running_totals(
     spark: SparkSession,
     sink_dir: str,
@@ -161,17 +189,10 @@ def read_running_totals(
 
     For each key, the row of the highest batch that updated it.  One shuffle
     by key.  With ``snapshot_dir`` (written by :func:`write_snapshot`), only the
-    batches after the snapshot are read from the changelog, by partition
-    pruning on ``batch_id``, so the cost stays bounded however long the query
-    has run.
+    batches after the snapshot are listed and read, so the cost stays bounded
+    however long the query has run.  A batch still being written is left out.
     """
-    log = spark.read.parquet(sink_dir)
-    if snapshot_dir is not None:
-        snapshot = spark.read.parquet(snapshot_dir)
-        covered = snapshot.agg(F.max("batch_id")).first()[0]
-        if covered is not None:
-            log = snapshot.unionByName(log.where(F.col("batch_id") > F.lit(covered)))
-    return _latest(log, keys).drop("batch_id")
+    return _latest(_finished_batches(spark, sink_dir, snapshot_dir), keys).drop("batch_id")
 
 
 def write_snapshot(
@@ -187,12 +208,7 @@ def write_snapshot(
     batches are read.  The changelog itself is left untouched; batches up to
     the snapshot's highest ``batch_id`` need not be read again.
     """
-    log = spark.read.parquet(sink_dir)
-    if previous_snapshot is not None:
-        snapshot = spark.read.parquet(previous_snapshot)
-        covered = snapshot.agg(F.max("batch_id")).first()[0]
-        if covered is not None:
-            log = snapshot.unionByName(log.where(F.col("batch_id") > F.lit(covered)))
+    log = _finished_batches(spark, sink_dir, previous_snapshot)
     _latest(log, keys).write.mode("errorifexists").parquet(snapshot_dir)
 
 
@@ -200,7 +216,7 @@ def text_lines_stream(
     spark: SparkSession, path: str, schema, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """A stream of the Parquet files arriving in ``path``, oldest first."""
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream.schema(schema).option("maxFileAge", ANY_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(path)
@@ -214,9 +230,12 @@ def text_file_lines_stream(
     Each file is read once, in order of modification time, with the same rules
     as the batch reader (line ends, byte order mark, compression, hidden names,
     U+FFFD for bad bytes).  The checkpoint lists the files already read, so a
-    restart skips them.
+    restart skips them.  Files are read however old they are, so Spark remembers
+    the name of every file it has read.
     """
-    reader = spark.readStream
+    reader = spark.readStream.option("maxFileAge", ANY_AGE).option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.text(path).select(F.make_valid_utf8("value").alias("text"))
+    folder, levels = fixed_folder(path)
+    lines = direct_lines(reader.text(path), qualified_uri(spark, folder), levels)
+    return lines.select(F.make_valid_utf8("value").alias("text"))

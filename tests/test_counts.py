@@ -120,7 +120,7 @@ def test_top_words_per_key_matches_a_full_sort_for_a_hot_key(spark):
     rows = [("hot", " ".join(f"w{i % 50}" for i in range(i * 7, i * 7 + 40))) for i in range(30)]
     rows += [("small", "b a b"), ("empty", ""), ("none", None)]
     df = spark.createDataFrame(rows, "path string, text string")
-    got = [tuple(r) for r in ops.top_words_per_key(df, "path", k=5, salt_buckets=7).collect()]
+    got = [tuple(r) for r in ops.top_words_per_key(df, "path", k=5).collect()]
     counts = collections.Counter()
     for path, text in rows:
         for word in WORD.findall(text or ""):

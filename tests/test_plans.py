@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 
 import pytest
 
@@ -51,38 +50,27 @@ def test_distinct_paths_per_word_shuffle_only_pre_aggregated_rows(spark, sf0001)
     assert all("HashAggregate" in lines[i + 1] for i in hashed)
 
 
-def test_small_scans_are_spread_over_all_cores(spark, sf0001):
-    plan = plan_of(text_lines.word_count(spark, sf0001))
-    assert "RoundRobinPartitioning" in plan
-
-
 def test_heavy_hitters_reuse_the_word_count_shuffle(spark, sf0001):
     df = text_lines.approx_top_words(spark, sf0001)
     df.collect()
-    assert "Subquery" in plan_of(df) or "subquery" in plan_of(df).lower()
-
+    assert "ReusedExchange" in plan_of(df)
 
-def test_tables_folder_exists(sf0001):
-    assert os.path.exists(os.path.join(sf0001, "text_lines.parquet"))
 
+def test_scans_are_spread_only_when_the_session_asks(spark, sf0001):
+    assert "RoundRobinPartitioning" not in plan_of(text_lines.word_count(spark, sf0001))
+    spark.conf.set("spark.lexicount.inputPartitions", "5")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "64m")
+    try:
+        assert "RoundRobinPartitioning(5)" in plan_of(text_lines.word_count(spark, sf0001))
+    finally:
+        spark.conf.unset("spark.lexicount.inputPartitions")
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
 
-def test_inputs_with_enough_splits_are_not_spread(spark):
-    import tempfile
 
-    from lexicount.sources import spread_small_scan
+def test_words_per_document_shuffle_once(spark, sf0001):
+    from lexicount.plans import corpora
 
-    folder = tempfile.mkdtemp(prefix="lexicount-splits-")
-    rows = [(f"line {i} " + "word " * 50,) for i in range(4000)]
-    spark.createDataFrame(rows, "text string").repartition(16).write.parquet(f"{folder}/t")
-    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
-    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
-    try:
-        many = spread_small_scan(spark.read.parquet(f"{folder}/t"))
-        assert "RoundRobinPartitioning" not in plan_of(many)
-    finally:
-        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
-    one = spread_small_scan(spark.read.parquet(f"{folder}/t").coalesce(1))
-    assert one.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+    assert plan_of(corpora.word_count_per_document(spark, sf0001)).count("Exchange hashpartitioning") == 1
 
 
 def test_hashed_shards_reshuffle_only_aggregated_counts(spark, sf0001):
