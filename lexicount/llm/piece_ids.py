@@ -35,7 +35,7 @@ from lexicount.sources import read_table
 
 MODEL_FILE = "piece_bpe_32k.model"
 SPACE = "▁"
-KEPT_RESULTS = 500_000
+KEPT_RESULTS = 1_500_000
 NEVER = float("-inf")
 
 
