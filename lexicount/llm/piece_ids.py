@@ -36,6 +36,7 @@ from lexicount.sources import read_table
 MODEL_FILE = "piece_bpe_32k.model"
 SPACE = "▁"
 KEPT_RESULTS = 1_500_000
+HEAD = 6
 NEVER = float("-inf")
 
 
@@ -71,10 +72,10 @@ class PieceCodec:
         if len(self.bytes) < 256 or any(SPACE in piece.lstrip(SPACE) or "\n" in piece for piece in self.ids):
             raise ValueError("the model needs byte fallback and pieces that end before a space or line end")
         self.longest = max(map(len, self.ids))
-        # Every ending of a piece, and whether it is a piece itself.
-        self.endings = {piece[at:]: False for piece in self.ids for at in range(len(piece))}
-        self.endings.update(dict.fromkeys(self.ids, True))
+        self.whole = {piece: piece for piece in self.ids}
         self.follows = _Known(self._follows)
+        # Many words begin alike; their search goes on from the common beginning.
+        self.heads = _Known(lambda head: tuple(self._extend([""], head, 0, len(head))))
         self.words = _Known(lambda word: self._packed(SPACE + word))
         self.segments = _Known(self._packed)
 
@@ -92,31 +93,33 @@ class PieceCodec:
                 scores[at] = self.scores.get(parts[at] + parts[at + 1], NEVER)
         return parts == [*pair]
 
-    def pieces(self, text: str) -> Iterator[str]:
-        """The pieces of a text, each as soon as no later character can change it."""
-        endings, follows = self.endings, self.follows
-        before = [""]  # for each boundary from ``done`` on, the piece that ends there
-        done = 0
-        for end in range(1, len(text) + 1):
-            start = end
-            while start > done:
+    def _extend(self, before: list[str], text: str, done: int, until: int) -> list[str]:
+        """``before`` with the piece that ends at each further boundary, up to ``until``."""
+        whole, follows = self.whole.get, self.follows
+        for end in range(done + len(before), until + 1):
+            start, piece = end - 1, text[end - 1]
+            while not piece or (last := before[start - done]) and not follows[last, piece]:
                 start -= 1
-                piece = text[start:end]
-                whole = endings.get(piece)
-                if whole is None and end - start > 1:
+                if start < done:
                     raise AssertionError(f"no piece ends after {text[max(0, end - 20):end]!r}")
-                last = before[start - done]
-                if (whole or end - start == 1) and (not last or follows[last, piece]):
-                    before.append(piece)
-                    break
-            if end - done >= 8 * self.longest:
-                paths = [self._path(before, at) for at in range(end - done - self.longest + 1, end - done + 1)]
+                piece = whole(text[start:end])
+            before.append(piece)
+        return before
+
+    def pieces(self, text: str) -> Iterator[str]:
+        """The pieces of a text, each as soon as no later character can change it."""
+        # For each boundary from ``done`` on, the piece that ends there.
+        before, done = [*self.heads[text[:HEAD]]], 0
+        while (end := done + len(before) - 1) < len(text):
+            end = min(len(text), end + 8 * self.longest)
+            self._extend(before, text, done, end)
+            if end < len(text):
+                paths = [self._path(before, at) for at in range(len(before) - self.longest, len(before))]
                 meeting = max(set.intersection(*map(set, paths)))
-                if meeting:
-                    yield from (before[at] for at in self._path(before, meeting)[1:])
-                    before = before[meeting:]
-                    done += meeting
-        yield from (before[at] for at in self._path(before, end - done if text else 0)[1:])
+                yield from (before[at] for at in self._path(before, meeting)[1:])
+                before = before[meeting:]
+                done += meeting
+        yield from (before[at] for at in self._path(before, len(before) - 1)[1:])
 
     @staticmethod
     def _path(before: list[str], at: int) -> list[int]:
