@@ -2,6 +2,7 @@
 
 from lexicount.sinks.counts_text import (
     count_lines,
+    hashed_shard_sizes,
     read_count_files,
     read_counts_text,
     sort_within_shards,
@@ -13,6 +14,7 @@ from lexicount.sinks.counts_text import (
 
 __all__ = [
     "count_lines",
+    "hashed_shard_sizes",
     "read_count_files",
     "read_counts_text",
     "sort_within_shards",

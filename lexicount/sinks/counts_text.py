@@ -58,6 +58,21 @@ def write_hashed_shards(
     write_counts_text(df.repartition(num_shards, key), key, path, cnt_col)
 
 
+def hashed_shard_sizes(df: DataFrame, key: str, num_shards: int, cnt_col: str = "cnt") -> DataFrame:
+    """What :func:`write_hashed_shards` would put in each file: ``(shard, n_words, n_bytes)``.
+
+    Spark places a row by its key's ``hash`` modulo the number of partitions.
+    Shards without a key are listed with zeros.
+    """
+    line_bytes = F.octet_length(key) + F.octet_length(F.col(cnt_col).cast("string")) + 2
+    shard = F.pmod(F.hash(key), F.lit(num_shards)).alias("shard")
+    sizes = df.select(shard, line_bytes.cast("long").alias("size"))
+    every = df.sparkSession.range(num_shards).select(
+        F.col("id").cast("int").alias("shard"), F.lit(None).cast("long").alias("size"))
+    return sizes.unionByName(every).groupBy("shard").agg(
+        F.count("size").alias("n_words"), F.coalesce(F.sum("size"), F.lit(0)).alias("n_bytes"))
+
+
 def write_routed_shards(
     df: DataFrame,
     key: str,

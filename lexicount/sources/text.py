@@ -58,6 +58,24 @@ def direct_lines(lines: DataFrame, root_uri: str, levels: int) -> DataFrame:
     return lines.where(F.size(F.split(below, "/")) <= levels + 1)
 
 
+# One well-formed sequence of two to four bytes in hexadecimal, or else any single byte.
+UTF8_SEQUENCE = (
+    r"(?:C[2-9A-F]|D.)[89AB].|E0[AB].[89AB].|E[1-9A-CEF](?:[89AB].){2}|ED[89].[89AB]."
+    r"|F0[9AB].(?:[89AB].){2}|F[1-3](?:[89AB].){3}|F48.(?:[89AB].){2}|.."
+)
+
+
+def replace_invalid_bytes(text: str) -> Column:
+    """``text`` with U+FFFD for each byte outside a valid UTF-8 sequence.
+
+    ``make_valid_utf8`` gives one U+FFFD for all bytes of a cut-off character.
+    Lines that are valid, nearly all, are only checked.
+    """
+    sequences = F.regexp_extract_all(F.hex(text), F.lit(UTF8_SEQUENCE), F.lit(0))
+    whole = F.transform(sequences, lambda s: F.when((F.length(s) == 2) & (s >= "80"), "EFBFBD").otherwise(s))
+    return F.when(F.is_valid_utf8(text), F.col(text)).otherwise(F.unhex(F.array_join(whole, "")).cast("string"))
+
+
 def read_text_lines(
     spark: SparkSession, path: str, recursive: bool = False, with_path: bool = True
 ) -> DataFrame:
@@ -68,7 +86,7 @@ def read_text_lines(
     may lack one; a leading UTF-8 byte order mark is dropped; ``.gz`` and
     ``.bz2`` files are decompressed (a gzip file is one split); names starting
     with ``_`` or ``.`` are hidden and skipped.  Subdirectories are skipped
-    unless ``recursive`` is set.  Bytes outside a valid UTF-8 sequence become
+    unless ``recursive`` is set.  Each byte outside a valid UTF-8 sequence becomes
     U+FFFD.  An empty file gives no row, a file of one line end one empty line.
 
     ``path`` in the result is the file's path relative to ``path``, or to the folder
@@ -82,7 +100,7 @@ def read_text_lines(
     root = qualified_uri(spark, folder)
     if not recursive:
         raw = direct_lines(raw, root, levels)
-    text = F.make_valid_utf8("value").alias("text")
+    text = replace_invalid_bytes("value").alias("text")
     if not with_path:
         return raw.select(text)
     return raw.select(relative_path(F.col("_metadata.file_path"), root).alias("path"), text)
@@ -106,7 +124,7 @@ def read_saved_count_files(spark: SparkSession, run_dirs: list[str]) -> DataFram
             lines.select(
                 F.lit(run_id).cast("bigint").alias("run_id"),
                 F.concat(F.lit(folder + "/"), F.col("_metadata.file_name")).alias("file"),
-                F.make_valid_utf8("value").alias("line"),
+                replace_invalid_bytes("value").alias("line"),
             )
         )
     if not runs:

@@ -2,27 +2,35 @@
 
 from __future__ import annotations
 
+import math
+
 import pytest
 from helpers import duckdb_rows, rows_of
 
-from lexicount.plans import corpora, counts_tables, outputs, text_lines
+from lexicount.plans import corpora, counts_tables, outputs, text_lines, vocabulary
 
 TABLES = ["text_lines", "partial_counts", "saved_counts", "documents", "conversations",
-          "pages", "benchmark"]
+          "pages", "benchmark", "source_lines"]
 
 CASES = [
     (module, name[: -len("_SQL")].lower())
-    for module in (text_lines, corpora, counts_tables, outputs)
+    for module in (text_lines, corpora, counts_tables, outputs, vocabulary)
     for name in dir(module)
     if name.endswith("_SQL") and hasattr(module, name[: -len("_SQL")].lower())
 ]
 
 
+def same_row(a: tuple, b: tuple) -> bool:
+    """Equal values; logarithms of two engines may differ in their last digit."""
+    return all(x == y or isinstance(x, float) and math.isclose(x, y, rel_tol=1e-14) for x, y in zip(a, b, strict=True))
+
+
 @pytest.mark.parametrize("module, query", CASES, ids=[q for _, q in CASES])
 def test_query_agrees_with_its_sql(spark, sf001, module, query):
     got = rows_of(getattr(module, query)(spark, sf001))
     expected = duckdb_rows(getattr(module, f"{query.upper()}_SQL"), sf001, TABLES)
-    assert got == expected
+    assert len(got) == len(expected)
+    assert [pair for pair in zip(got, expected) if not same_row(*pair)] == []
 
 
 @pytest.mark.parametrize("query", ["word_count", "count_by_length", "count_by_first_char",

@@ -175,3 +175,13 @@ def test_paths_with_spaces_plus_and_percent_signs(spark):
     assert flat == ["a b.txt", "c+d.txt", "e%20f.txt"]
     deep = sorted(r["path"] for r in read_text_lines(spark, root, recursive=True).collect())
     assert deep == ["a b.txt", "c+d.txt", "e%20f.txt", "sub dir/g.txt"]
+
+
+def test_each_invalid_byte_is_replaced(spark, tmp_path):
+    """Cut-off, overlong, surrogate and stray bytes, made up for the test, beside valid characters."""
+    lines = [b"\xe2\x82x", b"\xc0\xaf", b"a\xed\xa0\x80b", b"\xf0\x9f\x98", b"\xff\xe2\x82\xac", b"\xf4\x90\x80\x80",
+             "é€😀\ufffd".encode(), b"\xe9t\xe9"]
+    (tmp_path / "in.txt").write_bytes(b"\n".join(lines))
+    expected = ["\ufffd\ufffdx", "\ufffd\ufffd", "a\ufffd\ufffd\ufffdb", "\ufffd" * 3, "\ufffd€", "\ufffd" * 4,
+                "é€😀\ufffd", "\ufffdt\ufffd"]
+    assert sorted(r.text for r in read_text_lines(spark, str(tmp_path)).collect()) == sorted(expected)
