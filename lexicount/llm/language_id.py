@@ -96,10 +96,13 @@ def train_language_model(
     labelled = labelled.filter("text is not null and lang is not null")
     frequencies, total = _document_frequencies(labelled)
     idf = np.log((1 + total) / (1 + frequencies)).astype(np.float32) + 1
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("id"), "id")
-    sampled = labelled.select("id", "lang").withColumn("place", F.row_number().over(order)).filter(
-        F.col("place") <= sample_size).select("id").distinct()
-    texts = labelled.join(sampled, "id", "left_semi")
+    # About four times the sample passes the scan; ranking then sees few rows, however many there are.
+    wanted = {row.lang: 4 * sample_size / row["count"] for row in labelled.groupBy("lang").count().collect()}
+    limit = F.create_map(*[F.lit(part) for pair in wanted.items() for part in pair])[F.col("lang")] if wanted else F.lit(0)
+    random = F.pmod(F.xxhash64("id"), F.lit(1 << 52)) / F.lit(float(1 << 52))
+    order = Window.partitionBy("lang").orderBy("random", "id", "text")
+    texts = labelled.withColumn("random", random).where(F.col("random") < limit).withColumn(
+        "place", F.row_number().over(order)).where(F.col("place") <= sample_size).select("id", "text", "lang")
 
     def centroids(frame: pd.DataFrame) -> pd.DataFrame:
         frame = frame.sort_values(["id", "text"])
