@@ -48,7 +48,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents as often as the mix takes them, dealt out by shard and shuffled within."""
-    taken = mix_sources(docs).select(F.col("doc_id").alias("__id"), F.col("shards").alias("__shards")).distinct()
+    # Rows that share an id but not a source may be dealt out differently; the id's rows follow one of them.
+    taken = mix_sources(docs).groupBy(F.col("doc_id").alias("__id")).agg(F.min("shards").alias("__shards"))
     copies = docs.join(taken, F.col("doc_id") == F.col("__id"), "left").withColumn(
         "__shard", F.explode(F.coalesce("__shards", F.array(F.lit(0)))))
     random = F.xxhash64("doc_id", "__shard")
