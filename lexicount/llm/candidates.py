@@ -87,7 +87,9 @@ def link_buckets(
        pivot rule a link out (Jaccard distance is a metric).  Only links leave a task.
     """
     company = buckets.groupBy("id").agg(F.sum("members").alias("company"))
-    pivots = buckets.join(company, "id").groupBy("bucket").agg(F.max(F.struct("company", "id"))["id"].alias("pivot"))
+    # Written first: Spark splits a large bucket's share of a join only when both sides come straight from a shuffle.
+    pivots = settled(
+        buckets.join(company, "id").groupBy("bucket").agg(F.max(F.struct("company", "id"))["id"].alias("pivot")), "pivots")
     measured = settled(compare(
         buckets.join(pivots, "bucket").filter("id != pivot")
         .select(F.col("pivot").alias("a"), F.col("id").alias("b")).distinct()), "measured")
