@@ -1,14 +1,17 @@
 """Near-duplicate lines across documents: one line of each group stays.
 
 Every line with a word takes part; blank lines stay where they are.  A line's set
-holds its 12-byte shingles (UTF-8, A-Z lower-cased), or the whole line when it is
-shorter.
+holds its 5-byte shingles (UTF-8, A-Z lower-cased), or the whole line when it is
+shorter.  At the default similarity of 0.6 a line of 60 bytes still meets its copy
+when a word of up to 10 bytes was replaced by another.
 
-* One-permutation MinHash: each shingle falls into one of 24 slots, and the
+* One-permutation MinHash: each 10-byte shingle falls into one of 40 slots, and the
   smallest fingerprint of a slot stays; empty slots borrow from filled ones.
-* Lines that share a band of slots are candidates.  With 8 bands of 3, a pair at
-  the default similarity of 0.85 is missed with a probability of about 1 in 2,000.
-  Corpora with very common phrases need more slots to a band, and more bands.
+  Unrelated lines of one language share many short shingles but few of these.
+* Lines that share a band of slots are candidates.  With 20 bands of 2, copies of 60
+  bytes with one word of 5 bytes replaced are missed with a probability of about 1 in
+  2,000, and with one of 10 bytes in about 1 in 100.  Many small changes scattered
+  over a line, or a change in one under 30 bytes, are missed more often.
 * Similarities are confirmed exactly on the lines' full sets, and links are
   joined into components.  Of each component the first line stays: that of the
   smallest document id, then the first in its text.
@@ -32,18 +35,18 @@ from lexicount.llm.texts import (
     IS_SPACE, LOWER_ASCII, Slice, find_lines, map_texts, mix, slices, span_hashes)
 from lexicount.sources import read_table
 
-SHINGLE = 12
-BANDS, ROWS = 8, 3
+SHINGLE, SKETCHED = 5, 10
+BANDS, ROWS = 20, 2
 SLOTS = BANDS * ROWS
 _EMPTY = np.uint64(2**64 - 1)
 
 
-def _shingles(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Fingerprints of all shingles of the spans, and the number of each one's span."""
-    counts = np.maximum(ends - starts - SHINGLE + 1, 1)
+def _shingles(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Fingerprints of all shingles of ``length`` bytes in the spans, and the number of each one's span."""
+    counts = np.maximum(ends - starts - length + 1, 1)
     owner = np.repeat(np.arange(len(starts)), counts)
     begins = np.arange(len(owner)) - np.repeat(np.cumsum(counts) - counts, counts) + starts[owner]
-    return span_hashes(data, begins, np.minimum(begins + SHINGLE, ends[owner])), owner
+    return span_hashes(data, begins, np.minimum(begins + length, ends[owner])), owner
 
 
 def signatures(values: np.ndarray, owner: np.ndarray, count: int, slots: int = SLOTS) -> np.ndarray:
@@ -78,7 +81,7 @@ def _listed(kept: list[np.ndarray], names: list[str], text: np.ndarray, count: i
 def _sketch(part: Slice) -> dict:
     starts, ends, text, number = _lines_with_words(part)
     data = LOWER_ASCII[part.data]
-    values, owner = _shingles(data, starts, ends)
+    values, owner = _shingles(data, starts, ends, SKETCHED)
     slots = signatures(values, owner, len(starts)).reshape(len(starts), BANDS, ROWS)
     bands = np.zeros((len(starts), BANDS), np.uint64)
     for row in range(ROWS):
@@ -101,7 +104,7 @@ def _shingle_sets(column: pa.Array) -> list[np.ndarray]:
     """The sorted shingle set of every line."""
     found = []
     for part in slices(column):
-        values, owner = _shingles(LOWER_ASCII[part.data], part.bounds[:-1], part.bounds[1:])
+        values, owner = _shingles(LOWER_ASCII[part.data], part.bounds[:-1], part.bounds[1:], SHINGLE)
         at = np.searchsorted(owner, np.arange(len(part.bounds)))
         found += [np.unique(values[a:b]) for a, b in zip(at[:-1], at[1:])]
     return found
@@ -121,7 +124,7 @@ def _compared(pairs: DataFrame) -> DataFrame:
     return pairs.mapInArrow(compare, "a long, b long, similarity double")
 
 
-def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text: str = "text", similarity: float = 0.85) -> DataFrame:
+def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text: str = "text", similarity: float = 0.6) -> DataFrame:
     """``(id, removed)``: the numbers (from 0) of the lines that go, for documents that lose any."""
     docs = docs.filter(F.col(id_col).isNotNull()).select(F.col(id_col).alias("id"), F.col(text).alias("text"))
     lines = map_texts(docs, "text", ["id"], _sketch,

@@ -95,6 +95,24 @@ def test_repeated_lines(spark, nothing):
     assert line_dedup.repeated_lines(nothing).count() == 0
 
 
+def test_lines_with_one_changed_word_repeat(spark):
+    draw = random.Random(11)
+    words = ["".join(draw.choices("abcdefghijklmnopqrstuvwxyz", k=draw.randint(2, 10))) for _ in range(2000)]
+    lines = []
+    for length in range(60, 150):
+        line = []
+        while len(" ".join(line)) < length:
+            line.append(draw.choice(words))
+        changed = line.copy()
+        changed[draw.randrange(len(line))] = draw.choice(words)
+        lines += [" ".join(line), " ".join(changed)]
+    sets = [{line[k:k + 5] for k in range(len(line) - 4)} for line in lines]
+    expected = {b for b in range(len(sets)) if any(len(sets[a] & sets[b]) >= 0.6 * len(sets[a] | sets[b]) for a in range(b))}
+    assert expected == set(range(1, len(lines), 2))
+    got = line_dedup.repeated_lines(spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string"))
+    assert {r.doc_id for r in got.collect()} == expected
+
+
 def test_repeated_passages(docs, rows, nothing):
     got = by_id(substring_dedup.without_passages(docs, ["doc_id"], substring_dedup.repeated_passages(docs)).select("row.*", "*"))
     first = {}
