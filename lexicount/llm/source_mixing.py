@@ -7,8 +7,9 @@ and so on, and share ``share`` times the corpus's words.  No source gets more th
 *Documents.*  Each source falls into random leaves of about :data:`LEAF` documents,
 and leaves into blocks.  Whole passes over the source come first; the rest of its
 target is filled by whole blocks, then whole leaves of the next block, then the
-largest fitting documents of one leaf, so words taken differ from the target by
-less than one small document.
+largest fitting documents of one leaf.  Documents longer than what is left are passed
+over, and filling goes on until no document fits: the words missing from the target
+are fewer than the smallest document left out has.
 
 *Shards.*  A source's taken blocks are its quota.  From the root of a binary tree,
 every node splits its quotas between two halves as if all its blocks were drawn
@@ -17,8 +18,8 @@ exact number of blocks from every source.  Shards then take disjoint blocks in a
 random order.  All draws come from hashes: reruns agree.
 
 Everything is built from SQL functions.  A null text has no words and is taken
-like an empty one; a null id is a document of its own; rows with the same id are
-taken alike.  An empty table gives an empty result.
+like an empty one; a source's rows with the same id, or with none, are taken alike.
+An empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -66,6 +67,39 @@ def _last_part(docs: DataFrame, part: str) -> DataFrame:
         .filter("rest >= 0 and rest < size").select("origin", F.col(part).alias(f"last_{part}"), "rest"))
 
 
+def _fill(docs: DataFrame) -> DataFrame:
+    """One round of filling from ``docs``, none of which is longer than its source's ``rest``.
+
+    Per source the ``limit`` on a document's words, the block and leaf where filling
+    stops (null if all documents fit), and the ids that still fit in that leaf.
+    """
+    last_block = settled(_last_part(docs, "block"), "last-block")
+    inside = docs.drop("rest").join(last_block, "origin").filter("block = last_block")
+    last_leaf = settled(_last_part(inside, "leaf"), "last-leaf")
+    # A leaf holds about LEAF documents; take the largest that still fit.
+    extra = """
+        aggregate(docs, named_struct('rest', rest, 'ids', slice(docs.id, 1, 0)), (have, doc) ->
+            if(doc.unit <= have.rest,
+               named_struct('rest', have.rest - doc.unit, 'ids', array_append(have.ids, doc.id)), have)).ids"""
+    fitting = (
+        inside.drop("rest").join(last_leaf, "origin").filter("leaf = last_leaf")
+        .groupBy("origin").agg(
+            F.sort_array(F.collect_set(F.struct("unit", "id")), asc=False).alias("docs"), F.first("rest").alias("rest"))
+        .select("origin", F.expr(extra).alias("extra")))
+    return (
+        docs.groupBy("origin").agg(F.first("rest").alias("limit"))
+        .join(last_block.drop("rest"), "origin", "left").join(last_leaf.drop("rest"), "origin", "left")
+        .join(fitting, "origin", "left")
+        .select("origin", F.struct("limit", "last_block", "last_leaf", "extra").alias("fill")))
+
+
+# Whether one of the rounds takes the document.
+_FILLED = """
+    unit > 0 and exists(fills, f -> unit <= f.limit and (
+        f.last_block is null or block < f.last_block or block = f.last_block and (
+            leaf < f.last_leaf or leaf = f.last_leaf and exists(f.extra, one -> one <=> id))))"""
+
+
 def choose_copies(sized: DataFrame) -> DataFrame:
     """``sized`` (``id``, ``source``, ``size``) with its source's target, and ``block`` and ``copies``."""
     sources = source_targets(sized.groupBy("source").agg(
@@ -73,36 +107,33 @@ def choose_copies(sized: DataFrame) -> DataFrame:
     passes = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
     plan = settled(
         sources.withColumn("passes", passes.cast("int"))
-        .withColumn("rest", F.col("target") - F.col("passes") * F.col("source_size")), "source-plan")
+        .withColumn("missing", F.col("target") - F.col("passes") * F.col("source_size")), "source-plan")
     random = F.pmod(F.xxhash64("id", F.lit("leaf")), F.lit(1 << 52)) / F.lit(float(1 << 52))
     placed = settled(
         sized.join(plan.withColumnRenamed("source", "same"), F.col("source").eqNullSafe(F.col("same"))).drop("same")
+        .withColumn("unit", F.sum("size").over(Window.partitionBy("origin", "id")))
         .withColumn("leaf", F.floor(random * F.col("leaves")))
         .withColumn("block", F.floor(F.col("leaf") / F.ceil(F.sqrt("leaves")))), "placed")
 
-    last_block = settled(_last_part(placed, "block"), "last-block")
-    inside = placed.drop("rest").join(last_block, "origin").filter("block = last_block")
-    last_leaf = settled(_last_part(inside, "leaf"), "last-leaf")
-    # A leaf holds about LEAF documents; take the largest that still fit.
-    extra = """
-        aggregate(docs, named_struct('rest', rest, 'ids', slice(docs.id, 1, 0)), (have, doc) ->
-            if(doc.size <= have.rest,
-               named_struct('rest', have.rest - doc.size, 'ids', array_append(have.ids, doc.id)), have)).ids"""
-    fitting = (
-        inside.drop("rest").join(last_leaf, "origin").filter("leaf = last_leaf and id is not null")
-        .groupBy("origin").agg(
-            F.sort_array(F.collect_set(F.struct("size", "id")), asc=False).alias("docs"), F.first("rest").alias("rest"))
-        .select("origin", F.expr(extra).alias("extra")))
-    edges = settled(last_block.drop("rest").join(last_leaf.drop("rest"), "origin", "left").join(
-        fitting, "origin", "left"), "edges")
-    more = (
-        (F.col("block") < F.col("last_block"))
-        | (F.col("block") == F.col("last_block")) & (
-            (F.col("leaf") < F.col("last_leaf"))
-            | (F.col("leaf") == F.col("last_leaf")) & F.array_contains("extra", F.col("id"))))
-    more = F.coalesce((F.col("size") > 0) & more, F.lit(False)).cast("int")
-    return placed.join(edges, "origin", "left").select(
-        "id", "size", "origin", "source_size", "target", "block", (F.col("passes") + more).alias("copies"))
+    # Leaves are random, so each round leaves far fewer documents that still fit.
+    fills = None
+    while True:
+        filled = placed.withColumn("more", F.lit(False)) if fills is None else placed.join(
+            fills, "origin", "left").withColumn("more", F.coalesce(F.expr(_FILLED), F.lit(False)))
+        taken = filled.filter("more").groupBy("origin").agg(F.sum("size").alias("taken"))
+        rest = settled(plan.join(taken, "origin", "left").select(
+            "origin", (F.col("missing") - F.coalesce("taken", F.lit(0))).alias("rest")), "rest")
+        fitting = filled.filter("not more and unit > 0").join(rest, "origin").filter("unit <= rest").select(
+            "origin", "id", "size", "unit", "block", "leaf", "rest")
+        if fitting.isEmpty():
+            break
+        fill = _fill(fitting)
+        fills = settled((fill if fills is None else fill.union(
+            fills.select("origin", F.explode("fills").alias("fill")))
+        ).groupBy("origin").agg(F.collect_list("fill").alias("fills")), "fills")
+    return filled.select(
+        "id", "size", "origin", "source_size", "target", "block",
+        (F.col("passes") + F.col("more").cast("int")).alias("copies"))
 
 
 # One node's quotas with the blocks that go to its left half.  Blocks are drawn one

@@ -144,6 +144,15 @@ def test_source_mix(docs, rows, nothing):
     assert source_mixing.mix_sources(nothing).count() == 0
 
 
+def test_source_mix_passes_over_documents_that_are_too_long(spark):
+    sizes = [30_000] + [100 + i % 7 for i in range(200)]
+    for long in (0, 1):
+        rows = [(i + 1000 * long, "w " * size, "a") for i, size in enumerate(sizes)]
+        got = source_mixing.mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+        missing = got[0].target - sum(r.taken for r in got)
+        assert 0 <= missing < min(r.size for r in got if r.taken == r.size)
+
+
 def test_quality_rules(docs, rows, nothing):
     got = {r.row.doc_id: r for r in quality_rules.quality_rules(docs, ["doc_id", "kept"]).collect()}
     assert {i: r.n_words for i, r in got.items()} == {i: len(WORD.findall(t or "")) for i, t, *_ in rows}
