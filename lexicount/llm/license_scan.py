@@ -1,7 +1,9 @@
 """Licences in texts by conditional compression.
 
 Lines that mention licensing open a candidate block, which grows over the
-neighbouring lines that use mostly licence vocabulary.  Each known wording
+neighbouring lines that use mostly licence vocabulary.  Where neither the block nor
+its first line is a licence, spans as long as a wording are cut from the text around
+each mention, so a statement may stand anywhere in a paragraph.  Each known wording
 serves as a raw Zstandard dictionary: the more a block shrinks with it, the more
 it repeats that wording.  Wordings are tried from the largest reduction on, and
 the first whose exact differences allow it is confirmed: at least ``agreement``
@@ -15,6 +17,7 @@ results; an empty table gives an empty result.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from difflib import SequenceMatcher
 from functools import lru_cache
 
@@ -31,6 +34,7 @@ LICENSES = ("licenses array<struct<license: string, first_line: int, last_line:
             "missing: array<string>, added: array<string>>>")
 
 _WORD = re.compile(r"[^\W_]+")
+_MENTION = re.compile("|".join(stem.decode() for stem in STEMS))
 
 
 def _words(text: str) -> list[str]:
@@ -76,6 +80,22 @@ def match_license(block: str, agreement: float = 0.8) -> dict | None:
     return None
 
 
+def _match_around(words: list[str], at: int) -> tuple[int, int, dict] | None:
+    """The licence stated around the word ``at``, with its first word and the one after its last."""
+    spans = {}
+    for _, marks, known, _ in _wordings()[1]:
+        for place in (i for i, word in enumerate(known) if word == words[at]):
+            start, end = max(at - place, 0), min(at - place + len(known), len(words))
+            if marks <= set(words[start:end]):
+                common = (Counter(known) & Counter(words[start:end])).total()
+                spans[start, end] = max(common, spans.get((start, end), 0))
+    for start, end in sorted(spans, key=lambda span: (-spans[span], span[1] - span[0], span)):
+        found = match_license(" ".join(words[start:end]))
+        if found:
+            return start, end, found
+    return None
+
+
 def _scan(part: Slice) -> dict:
     lowered = LOWER_ASCII[part.data].tobytes()
     hits = [found.start() for stem in STEMS for found in re.finditer(re.escape(stem), lowered)]
@@ -93,8 +113,38 @@ def _scan(part: Slice) -> dict:
         words = _words(line(i))
         return bool(words) and sum(w in vocabulary for w in words) >= 0.7 * len(words)
 
+    longest = max(len(known) for _, _, known, _ in _wordings()[1])
+
+    def within(first: int, last: int, stated: tuple[int, int]) -> tuple[int, int]:
+        """Add what is stated around mentions in these lines after ``stated``, a line and a word in it."""
+        owner, low, high = text[first], first, last
+        lines = {i: _words(line(i)) for i in range(first, last + 1)}
+        for step in (-1, 1):
+            i, count = (first if step < 0 else last) + step, 0
+            while 0 <= i < len(starts) and text[i] == owner and i >= stated[0] and count < longest:
+                lines[i] = _words(line(i))
+                count += len(lines[i])
+                low, high, i = min(low, i), max(high, i), i + step
+        placed = [(i, k) for i in range(low, high + 1) for k in range(len(lines[i])) if (i, k) >= stated]
+        words = [lines[i][k] for i, k in placed]
+        begins = np.cumsum([0, *(len(word) + 1 for word in words)])
+        done = 0
+        for mention in _MENTION.finditer(" ".join(words)):
+            at = int(np.searchsorted(begins, mention.start(), "right")) - 1
+            if at < done or not first <= placed[at][0] <= last:
+                continue
+            near = max(done, at - longest)
+            found = _match_around(words[near:at + longest], at - near)
+            if found:
+                start, done = near + found[0], near + found[1]
+                top = int(np.searchsorted(text, owner))
+                licenses[owner].append(found[2] | {
+                    "first_line": placed[start][0] - top, "last_line": placed[done - 1][0] - top})
+                stated = placed[done - 1][0], placed[done - 1][1] + 1
+        return stated
+
     # An empty text's line starts where the next text does; the last such line holds the hit.
-    done = -1
+    done, stated = -1, (0, 0)
     for i in np.unique(np.searchsorted(starts, sorted(hits), "right") - 1).tolist():
         if i <= done:
             continue
@@ -104,12 +154,15 @@ def _scan(part: Slice) -> dict:
         while continues(last + 1, text[i]):
             last += 1
         tries = [(first, last)] if first == last else [(first, last), (i, i)]
-        for first, last in tries:
-            found = match_license("\n".join(map(line, range(first, last + 1))))
+        for top, end in tries if stated <= (first, 0) else []:
+            found = match_license("\n".join(map(line, range(top, end + 1))))
             if found:
                 at = int(np.searchsorted(text, text[i]))
-                licenses[text[i]].append(found | {"first_line": first - at, "last_line": last - at})
+                licenses[text[i]].append(found | {"first_line": top - at, "last_line": end - at})
+                stated = end + 1, 0
                 break
+        if stated[0] <= last:
+            stated = within(first, last, stated)
         done = last
     return {"licenses": licenses}
 

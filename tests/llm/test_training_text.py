@@ -192,6 +192,17 @@ def test_licenses(spark, nothing):
     assert license_scan.scan_licenses(nothing, ["doc_id"]).count() == 0
 
 
+def test_licenses_within_paragraphs(spark):
+    rows = [
+        (1, "(c) 2021 Foo. Licensed under CC BY 4.0. Privacy, contact"),
+        (2, "We met at noon and spoke for long. This work is licensed under the GNU General Public\nLicense, version 3. Then everyone went home by train, tired but happy."),
+        (3, "Our texts are nice. Licensed under CC BY-SA 4.0. The program beside them is not. Released under the MIT License. Enjoy both."),
+        (4, "They lost their licence to sell fish in the old harbour, and nobody there was sad about it.")]
+    got = license_scan.scan_licenses(spark.createDataFrame(rows, "doc_id long, text string"), ["doc_id"]).collect()
+    assert {r.row.doc_id: [(x.license, x.first_line, x.last_line) for x in r.licenses] for r in got} == {
+        1: [("CC-BY-4.0", 0, 0)], 2: [("GPL-3.0", 0, 1)], 3: [("CC-BY-SA-4.0", 0, 0), ("MIT", 0, 0)], 4: []}
+
+
 def test_held_out_languages(spark, data_root):
     got = language_id.languages_of_documents(spark, os.path.join(data_root, "sf0.01"))
     truth = spark.read.parquet(os.path.join(data_root, "sf0.01", "documents.parquet")).select("doc_id", "lang").dropna()
