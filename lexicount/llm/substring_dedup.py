@@ -12,6 +12,9 @@ are judged on the input.  No two documents are compared that share nothing:
    dealt out to shards by anchor, and each shard builds a compressed FM-index over
    the first copy of each passage.  Backward search over its wavelet tree finds
    each window's first occurrence in the shard, which is its first in the corpus.
+4. An anchor with very many passages, such as a footer beside ever other text, would
+   outgrow a shard.  Its passages are taken apart into windows, which are dealt out
+   and compared by a fingerprint of their 20 words.
 
 Null and short texts lose nothing.  Rows with the same id are one document and do
 not repeat each other; rows without an id lose nothing and repeat nothing.  An
@@ -28,11 +31,14 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from lexicount.llm.fm_index import FMIndex
 from lexicount.llm.tables import settled
-from lexicount.llm.texts import Slice, Words, _BASE, find_words, map_texts, mix, runs, slices, span_hashes
+from lexicount.llm.texts import (
+    WORD_PATTERN, Slice, Words, _BASE, find_words, map_texts, mix, runs, slices, span_hashes)
 from lexicount.sources import read_table
 
 WINDOW, ANCHOR = 20, 8
 SHARD_WORDS = 400_000
+#: An anchor with more passages than this is crowded; a passage has 20 to 32 words.
+CROWD = SHARD_WORDS // 40
 PASSAGE = "anchor: bigint, print: bigint, start: int, windows: int"
 _PLACE_BITS = np.uint64(24)
 
@@ -86,6 +92,8 @@ def _shared_passages(part: Slice, shared: pa.Array) -> dict:
     mixed = np.zeros(len(own), bool)
     mixed[hit] = lists.field("mixed").to_numpy(zero_copy_only=False)[order][at[hit]]
     raw = part.data.tobytes()
+    crowded = np.zeros(len(own), bool)
+    crowded[hit] = lists.field("crowded").to_numpy(zero_copy_only=False)[order][at[hit]]
     rows: list[list] = [[] for _ in shared]
     seen: set = set()
     for i in np.flatnonzero(hit).tolist():
@@ -96,7 +104,7 @@ def _shared_passages(part: Slice, shared: pa.Array) -> dict:
             content = raw[words.starts[start]:words.ends[start + windows + WINDOW - 2]].decode()
         rows[text].append({
             "anchor": int(found["anchor"][i]), "print": same[1], "start": start - int(words.bounds[text]),
-            "windows": windows, "again": same in seen, "content": content})
+            "windows": windows, "again": same in seen, "crowded": bool(crowded[i]), "content": content})
         seen.add(same)
     return {"passages": rows}
 
@@ -148,18 +156,33 @@ def _search_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         yield from search(pa.concat_tables(held))
 
 
+def _repeated_windows(passages: DataFrame) -> DataFrame:
+    """``(id, start, words)`` of the windows in these passages that also start earlier."""
+    prints = f"transform(sequence(0, windows - 1), at -> xxhash64(slice(words, at + 1, {WINDOW})))"
+    windows = settled(
+        passages.withColumn("words", F.regexp_extract_all("content", F.lit(WORD_PATTERN), F.lit(0)))
+        .select("id", "start", F.posexplode(F.expr(prints)).alias("at", "window"))
+        .select("id", (F.col("start") + F.col("at")).alias("start"), "window"), "crowded-windows")
+    # Written first, so that Spark can split a very common window in the join.
+    first = settled(windows.groupBy("window").agg(
+        F.min(F.struct("id", "start")).alias("first"), F.count("*").alias("copies")).filter("copies > 1"), "first-windows")
+    return windows.join(first, "window").filter(F.struct("id", "start") != F.col("first")).select(
+        "id", "start", F.lit(WINDOW).alias("words"))
+
+
 def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text: str = "text") -> DataFrame:
     """``(id, spans)``: first word and length of the runs of words that go, for documents that lose any."""
     docs = docs.filter(F.col(id_col).isNotNull()).select(F.col(id_col).alias("id"), F.col(text).alias("text"))
     anchors = map_texts(docs, "text", ["id"], _anchors, "passages array<struct<anchor: bigint, print: bigint>>").select(
         "row.id", F.explode("passages").alias("one")).select("id", "one.anchor", "one.print")
     common = anchors.groupBy("anchor").agg(
-        F.count("*").alias("passages"), (F.min("print") != F.max("print")).alias("mixed")).filter("passages > 1")
-    shared = anchors.select("id", "anchor").join(common.select("anchor", "mixed"), "anchor").groupBy("id").agg(
-        F.collect_set(F.struct("anchor", "mixed")).alias("shared"))
+        F.count("*").alias("passages"), (F.min("print") != F.max("print")).alias("mixed")
+    ).filter("passages > 1").withColumn("crowded", F.col("passages") > CROWD)
+    shared = anchors.select("id", "anchor").join(common.select("anchor", "mixed", "crowded"), "anchor").groupBy("id").agg(
+        F.collect_set(F.struct("anchor", "mixed", "crowded")).alias("shared"))
     passages = settled(
         map_texts(docs.join(shared, "id"), "text", ["id"], _shared_passages,
-                  f"passages array<struct<{PASSAGE}, again: boolean, content: string>>", beside="shared")
+                  f"passages array<struct<{PASSAGE}, again: boolean, crowded: boolean, content: string>>", beside="shared")
         .select("row.id", F.explode("passages").alias("one")).select("id", "one.*"), "passages")
 
     copies = ["anchor", "print"]
@@ -169,10 +192,10 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text: str = "text
     indexed = passages.filter("content is not null").join(first.withColumnRenamed("first_id", "id"), [*copies, "id"])
     kind = docs.schema["id"].dataType.simpleString()
     partly = (
-        indexed.select("anchor", "id", "start", "windows", "content").distinct()
+        indexed.filter("not crowded").select("anchor", "id", "start", "windows", "content").distinct()
         .repartition("anchor").sortWithinPartitions("anchor")
         .mapInArrow(_search_shards, f"id {kind}, start int, words int"))
-    return later.union(partly).groupBy("id").agg(F.collect_set(F.struct("start", "words")).alias("spans")).withColumnRenamed("id", id_col)
+    return later.union(partly).union(_repeated_windows(indexed.filter("crowded"))).groupBy("id").agg(F.collect_set(F.struct("start", "words")).alias("spans")).withColumnRenamed("id", id_col)
 
 
 def without_passages(docs: DataFrame, carry: list[str], spans: DataFrame, id_col: str = "doc_id", text: str = "text") -> DataFrame:

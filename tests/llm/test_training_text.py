@@ -126,6 +126,19 @@ def test_repeated_passages(docs, rows, nothing):
     assert substring_dedup.repeated_passages(nothing).count() == 0
 
 
+def test_windows_of_crowded_anchors(docs, rows, nothing, monkeypatch):
+    indexed = substring_dedup._search_shards
+
+    def few_per_anchor(batches):
+        for batch in batches:
+            assert max(batch.column("anchor").value_counts().field("counts").to_pylist(), default=0) <= 2
+            yield from indexed(iter([batch]))
+
+    monkeypatch.setattr(substring_dedup, "CROWD", 2, raising=False)
+    monkeypatch.setattr(substring_dedup, "_search_shards", few_per_anchor)
+    test_repeated_passages(docs, rows, nothing)
+
+
 def test_fm_index_finds_first_occurrences():
     text = np.append(np.random.default_rng(1).integers(1, 4, 3000), np.zeros(6, int))
     places, first = np.arange(2990), {}
