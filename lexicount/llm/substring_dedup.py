@@ -40,7 +40,8 @@ SHARD_WORDS = 400_000
 #: An anchor with more passages than this is crowded; a passage has 20 to 32 words.
 CROWD = SHARD_WORDS // 40
 PASSAGE = "anchor: bigint, print: bigint, start: int, windows: int"
-_PLACE_BITS = np.uint64(24)
+#: A string has less than 2**31 bytes, so fewer than 2**30 words.
+_PLACE_BITS = np.uint64(32)
 
 
 def _passages(part: Slice) -> tuple[Words, np.ndarray, dict[str, np.ndarray]]:

@@ -139,6 +139,10 @@ def test_windows_of_crowded_anchors(docs, rows, nothing, monkeypatch):
     test_repeated_passages(docs, rows, nothing)
 
 
+def test_places_hold_the_words_of_the_longest_string():
+    assert 2 ** int(substring_dedup._PLACE_BITS) >= 2**30
+
+
 def test_fm_index_finds_first_occurrences():
     text = np.append(np.random.default_rng(1).integers(1, 4, 3000), np.zeros(6, int))
     places, first = np.arange(2990), {}
