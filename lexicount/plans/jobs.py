@@ -28,6 +28,12 @@ Jobs:
     malformed saved lines go to ``--quarantine`` as Parquet.  The saved totals
     are a Parquet table of ``run_id, file, line``, or with ``--saved-dirs`` a
     comma-separated list of earlier output folders.
+``audit-output-folders``
+    A table of what is wrong with each earlier run's output folder below a
+    folder, printed as tab-separated lines.
+``merge-output-folders``
+    The finished runs below a folder merged into one new output folder;
+    malformed lines go to ``--quarantine``, and unfinished runs are named.
 """
 
 from __future__ import annotations
@@ -38,7 +44,9 @@ import sys
 from pyspark.sql import DataFrame, SparkSession
 
 from lexicount import operators as ops
+from lexicount.plans.output_folders import audit_output_folders, merge_output_folders_job
 from lexicount.sinks import (
+    refuse_existing,
     write_hashed_shards,
     write_routed_shards,
     write_single_file,
@@ -90,14 +98,6 @@ def word_count_table_job(
     write_hashed_shards(ops.word_count(lines, text_col), "word", output_path, num_shards)
 
 
-def refuse_existing(spark: SparkSession, *paths: str) -> None:
-    """Fail before anything is written when one of the output folders exists."""
-    for name in paths:
-        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(name)
-        if path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path):
-            raise FileExistsError(f"output folder {name} exists")
-
-
 def merge_saved_counts_job(spark: SparkSession, saved_path: str, quarantine_path: str) -> DataFrame:
     """Total of every word over saved runs; malformed lines go to ``quarantine_path`` with run and file."""
     saved = spark.read.parquet(saved_path)
@@ -161,6 +161,13 @@ def _parser() -> argparse.ArgumentParser:
     p.add_argument("--num-shards", type=int, default=1)
     p.add_argument("--text-col", default="text")
     p.add_argument("--saved-dirs", default=None, help="comma-separated earlier output folders")
+    p = sub.add_parser("audit-output-folders")
+    p.add_argument("root")
+    p = sub.add_parser("merge-output-folders")
+    p.add_argument("root")
+    p.add_argument("output")
+    p.add_argument("--quarantine", required=True)
+    p.add_argument("--num-shards", type=int, default=1)
     return parser
 
 
@@ -175,6 +182,14 @@ def run(spark: SparkSession, argv: list[str]) -> None:
         length_class_job(spark, args.input, args.output)
     elif args.job == "first-char-class":
         first_char_class_job(spark, args.input, args.output)
+    elif args.job == "audit-output-folders":
+        audit = audit_output_folders(spark, args.root).orderBy("run")
+        print(*audit.columns, sep="\t")
+        for row in audit.toLocalIterator():
+            print(*row, sep="\t")
+    elif args.job == "merge-output-folders":
+        for name in merge_output_folders_job(spark, args.root, args.output, args.quarantine, args.num_shards):
+            print(f"left out, not finished: {name}")
     elif args.job == "routed-length-class":
         routed_length_class_job(spark, args.input, args.output, args.num_shards)
     else:

@@ -5,6 +5,7 @@ from lexicount.sinks.counts_text import (
     hashed_shard_sizes,
     read_count_files,
     read_counts_text,
+    refuse_existing,
     sort_within_shards,
     write_counts_text,
     write_hashed_shards,
@@ -17,6 +18,7 @@ __all__ = [
     "hashed_shard_sizes",
     "read_count_files",
     "read_counts_text",
+    "refuse_existing",
     "sort_within_shards",
     "write_counts_text",
     "write_hashed_shards",

@@ -119,7 +119,9 @@ def read_saved_count_files(spark: SparkSession, run_dirs: list[str]) -> DataFram
     runs = []
     for run_id, run_dir in enumerate(run_dirs):
         folder = run_dir.rstrip("/").rsplit("/", 1)[-1]
-        lines = spark.read.option("lineSep", "\n").text(run_dir)
+        lines = direct_lines(
+            spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true").text(run_dir),
+            qualified_uri(spark, run_dir), 0)
         runs.append(
             lines.select(
                 F.lit(run_id).cast("bigint").alias("run_id"),

@@ -21,7 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lexicount import operators as ops
 from lexicount.functions import utc_hour
-from lexicount.sources.text import direct_lines, fixed_folder, qualified_uri
+from lexicount.sources.text import direct_lines, fixed_folder, qualified_uri, replace_invalid_bytes
 
 # A file's age never keeps it from being read.
 ANY_AGE = "36500d"
@@ -238,4 +238,4 @@ def text_file_lines_stream(
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     folder, levels = fixed_folder(path)
     lines = direct_lines(reader.text(path), qualified_uri(spark, folder), levels)
-    return lines.select(F.make_valid_utf8("value").alias("text"))
+    return lines.select(replace_invalid_bytes("value").alias("text"))
