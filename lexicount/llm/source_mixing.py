@@ -24,6 +24,8 @@ An empty table gives an empty result.
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from lexicount.llm.tables import settled
@@ -93,11 +95,11 @@ def _fill(docs: DataFrame) -> DataFrame:
         .select("origin", F.struct("limit", "last_block", "last_leaf", "extra").alias("fill")))
 
 
-# Whether one of the rounds takes the document.
-_FILLED = """
-    unit > 0 and exists(fills, f -> unit <= f.limit and (
+# Whether the round ``f`` takes a document.
+_TAKEN = """
+    unit > 0 and unit <= f.limit and (
         f.last_block is null or block < f.last_block or block = f.last_block and (
-            leaf < f.last_leaf or leaf = f.last_leaf and exists(f.extra, one -> one <=> id))))"""
+            leaf < f.last_leaf or leaf = f.last_leaf and exists(f.extra, one -> one <=> id)))"""
 
 
 def choose_copies(sized: DataFrame) -> DataFrame:
@@ -115,25 +117,25 @@ def choose_copies(sized: DataFrame) -> DataFrame:
         .withColumn("leaf", F.floor(random * F.col("leaves")))
         .withColumn("block", F.floor(F.col("leaf") / F.ceil(F.sqrt("leaves")))), "placed")
 
-    # Leaves are random, so each round leaves far fewer documents that still fit.
-    fills = None
-    while True:
-        filled = placed.withColumn("more", F.lit(False)) if fills is None else placed.join(
-            fills, "origin", "left").withColumn("more", F.coalesce(F.expr(_FILLED), F.lit(False)))
-        taken = filled.filter("more").groupBy("origin").agg(F.sum("size").alias("taken"))
-        rest = settled(plan.join(taken, "origin", "left").select(
-            "origin", (F.col("missing") - F.coalesce("taken", F.lit(0))).alias("rest")), "rest")
-        fitting = filled.filter("not more and unit > 0").join(rest, "origin").filter("unit <= rest").select(
-            "origin", "id", "size", "unit", "block", "leaf", "rest")
-        if fitting.isEmpty():
-            break
-        fill = _fill(fitting)
-        fills = settled((fill if fills is None else fill.union(
-            fills.select("origin", F.explode("fills").alias("fill")))
-        ).groupBy("origin").agg(F.collect_list("fill").alias("fills")), "fills")
-    return filled.select(
-        "id", "size", "origin", "source_size", "target", "block",
-        (F.col("passes") + F.col("more").cast("int")).alias("copies"))
+    # Leaves are random, so each round leaves far fewer documents that still fit; only these go on.
+    columns = ["origin", "id", "size", "unit", "block", "leaf"]
+    fitting = placed.filter("unit > 0 and unit <= missing").select(*columns, F.col("missing").alias("rest"))
+    rounds = []
+    while not fitting.isEmpty():
+        rounds.append(settled(_fill(fitting), "fill"))
+        judged = fitting.join(rounds[-1].withColumnRenamed("fill", "f"), "origin").withColumn("more", F.expr(_TAKEN))
+        taken = judged.filter("more").groupBy("origin").agg(F.sum("size").alias("taken"))
+        fitting = settled(
+            judged.filter("not coalesce(more, false)").join(taken, "origin")
+            .withColumn("rest", F.col("rest") - F.col("taken")).filter("unit <= rest").select(*columns, "rest"), "fitting")
+    more = F.lit(0)
+    if rounds:
+        fills = settled(functools.reduce(DataFrame.union, rounds).groupBy("origin").agg(
+            F.collect_list("fill").alias("fills")), "fills")
+        placed = placed.join(fills, "origin", "left")
+        more = F.coalesce(F.expr(f"exists(fills, f -> {_TAKEN})"), F.lit(False)).cast("int")
+    return placed.select(
+        "id", "size", "origin", "source_size", "target", "block", (F.col("passes") + more).alias("copies"))
 
 
 # One node's quotas with the blocks that go to its left half.  Blocks are drawn one

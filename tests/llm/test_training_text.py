@@ -161,6 +161,29 @@ def test_source_mix(docs, rows, nothing):
     assert source_mixing.mix_sources(nothing).count() == 0
 
 
+def test_targets_and_taken_words_of_every_source(spark):
+    draw = random.Random(2)
+    sources = {name: [draw.randint(0, 60) for _ in range(draw.choice([3, 40, 400]))] for name in ["a", "B", "ç", "d", "e", "", None]}
+    rows = [(i, "w " * size, name) for i, (name, size) in enumerate((n, s) for n, sizes in sources.items() for s in sizes)]
+    order = sorted(sources, key=lambda name: (name is None, name or ""))
+    weight = {name: (3, 1, 2)[i % 3] for i, name in enumerate(order)}
+    target, left, open_ones = {}, 1.5 * sum(map(sum, sources.values())), set(order)
+    while open_ones:
+        level = left / sum(weight[name] for name in open_ones)
+        full = {name for name in open_ones if level * weight[name] >= 2 * sum(sources[name])}
+        for name in full or open_ones:
+            target[name] = 2 * sum(sources[name]) if full else level * weight[name]
+            left -= target[name]
+        open_ones = open_ones - full if full else set()
+    got = source_mixing.mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    of = {r.doc_id: r for r in got}
+    taken = dict.fromkeys(sources, 0)
+    for i, _, name in rows:
+        assert of[i].target == pytest.approx(target[name]) and of[i].taken <= 2 * of[i].size
+        taken[name] += of[i].taken
+    assert all(target[name] - 60 < taken[name] <= target[name] + 1e-6 for name in sources)
+
+
 def test_source_mix_passes_over_documents_that_are_too_long(spark):
     sizes = [30_000] + [100 + i % 7 for i in range(200)]
     for long in (0, 1):
