@@ -12,6 +12,9 @@ when a word of up to 10 bytes was replaced by another.
   bytes with one word of 5 bytes replaced are missed with a probability of about 1 in
   2,000, and with one of 10 bytes in about 1 in 100.  Many small changes scattered
   over a line, or a change in one under 30 bytes, are missed more often.
+* A sketch keeps one byte of each slot.  A line goes on only if its sketch agrees with that
+  of another line in one of its buckets in 6 of 40 bytes.  Copies agree in 18 or so, and one
+  in several thousand falls short; lines that merely share a phrase agree in 2 to 4.
 * Similarities are confirmed exactly on the lines' full sets, and links are
   joined into components.  Of each component the first line stays: that of the
   smallest document id, then the first in its text.
@@ -23,6 +26,7 @@ all lines.  An empty table gives an empty result.
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator
 
 import numpy as np
@@ -38,6 +42,8 @@ from lexicount.sources import read_table
 SHINGLE, SKETCHED = 5, 10
 BANDS, ROWS = 20, 2
 SLOTS = BANDS * ROWS
+ALIKE = 6
+BLOCK = 1024
 _EMPTY = np.uint64(2**64 - 1)
 
 
@@ -82,7 +88,10 @@ def _sketch(part: Slice) -> dict:
     starts, ends, text, number = _lines_with_words(part)
     data = LOWER_ASCII[part.data]
     values, owner = _shingles(data, starts, ends, SKETCHED)
-    slots = signatures(values, owner, len(starts)).reshape(len(starts), BANDS, ROWS)
+    slots = signatures(values, owner, len(starts))
+    sketches = pa.FixedSizeBinaryArray.from_buffers(
+        pa.binary(SLOTS), len(starts), [None, pa.py_buffer((slots & np.uint64(0xFF)).astype(np.uint8).tobytes())])
+    slots = slots.reshape(len(starts), BANDS, ROWS)
     bands = np.zeros((len(starts), BANDS), np.uint64)
     for row in range(ROWS):
         bands = mix(bands + slots[:, :, row])
@@ -90,8 +99,53 @@ def _sketch(part: Slice) -> dict:
     bands = pa.ListArray.from_arrays(np.arange(len(starts) + 1, dtype=np.int32) * BANDS, bands)
     lines = span_hashes(part.data, starts, ends).view(np.int64)
     return {"lines": _listed(
-        [pa.array(number.astype(np.int32)), pa.array(lines), bands],
-        ["number", "line", "bands"], text, len(part.bounds) - 1)}
+        [pa.array(number.astype(np.int32)), pa.array(lines), bands, sketches.cast(pa.binary())],
+        ["number", "line", "bands", "sketch"], text, len(part.bounds) - 1)}
+
+
+def _with_partner(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The ``(id, bucket, members)`` whose sketch agrees with another's, from rows sorted by ``bucket, low, high``."""
+    held = None
+    for batch in itertools.chain(batches, [None]):
+        if batch is not None:
+            held = pa.Table.from_batches([batch]) if held is None else pa.concat_tables([held, pa.Table.from_batches([batch])])
+        if held is None or not len(held):
+            continue
+        keys = np.stack([held.column(c).to_numpy() for c in ("bucket", "low", "high")])
+        cuts = np.concatenate([[0], np.flatnonzero((keys[:, 1:] != keys[:, :-1]).any(axis=0)) + 1, [len(held)]])
+        # The last group may go on in the next batch.
+        cuts = cuts if batch is None else cuts[:-1]
+        done = int(cuts[-1])
+        sketches = np.frombuffer(b"".join(held.column("sketch").slice(0, done).to_pylist()), np.uint8).reshape(done, SLOTS)
+        block, found = held.column("block").to_numpy(), np.zeros(done, bool)
+        sizes = np.diff(cuts)
+        pairs = cuts[:-1][sizes == 2]
+        found[pairs] = found[pairs + 1] = (sketches[pairs] == sketches[pairs + 1]).sum(axis=1) >= ALIKE
+        for start, end in zip(cuts[:-1][sizes > 2], cuts[1:][sizes > 2]):
+            group, blocks = sketches[start:end], block[start:end]
+            within = blocks[0] == blocks.min() == blocks.max()
+            for i in range(len(group) - 1):
+                near = ((group[i + 1:] == group[i]).sum(axis=1) >= ALIKE) & (within | (blocks[i + 1:] != blocks[i]))
+                found[start + i] |= near.any()
+                found[start + i + 1:end] |= near
+        yield from held.slice(0, done).filter(pa.array(found)).select(["id", "bucket", "members"]).to_batches()
+        held = held.slice(done)
+
+
+def with_partners(buckets: DataFrame, sketches: DataFrame) -> DataFrame:
+    """The rows of ``buckets`` whose sketch agrees with that of another member.
+
+    A bucket's members are compared in blocks of about :data:`BLOCK`, a pair of blocks to a task.
+    """
+    blocks = F.ceil(F.col("members") / BLOCK)
+    dealt = (
+        buckets.join(sketches, "id").withColumn("block", F.pmod(F.xxhash64("id"), blocks))
+        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
+        .select("id", "bucket", "members", "sketch", "block",
+                F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")))
+    found = dealt.repartition("bucket", "low", "high").sortWithinPartitions("bucket", "low", "high").mapInArrow(
+        _with_partner, "id long, bucket long, members long")
+    return found.distinct()
 
 
 def _number(part: Slice) -> dict:
@@ -128,14 +182,15 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text: str = "text",
     """``(id, removed)``: the numbers (from 0) of the lines that go, for documents that lose any."""
     docs = docs.filter(F.col(id_col).isNotNull()).select(F.col(id_col).alias("id"), F.col(text).alias("text"))
     lines = map_texts(docs, "text", ["id"], _sketch,
-                      "lines array<struct<number: int, line: bigint, bands: array<bigint>>>")
+                      "lines array<struct<number: int, line: bigint, bands: array<bigint>, sketch: binary>>")
     classes = settled(
         lines.select("row.id", F.explode("lines").alias("one")).select("id", "one.*")
         .groupBy("line").agg(
             F.min(F.struct("id", "number")).alias("first"), F.count("*").alias("copies"),
-            F.first("bands").alias("bands")), "line-classes")
-    buckets = settled(with_company(classes.select(
-        F.col("line").alias("id"), F.explode("bands").alias("bucket"))), "line-buckets")
+            F.first("bands").alias("bands"), F.first("sketch").alias("sketch")), "line-classes")
+    company = settled(with_company(classes.select(
+        F.col("line").alias("id"), F.explode("bands").alias("bucket"))), "line-company")
+    buckets = settled(with_partners(company, classes.select(F.col("line").alias("id"), "sketch")), "line-buckets")
     wanted = (
         classes.join(buckets.select(F.col("id").alias("line")).distinct(), "line", "left_semi")
         .groupBy("first.id").agg(F.collect_list(F.struct("first.number", "line")).alias("wanted")))
