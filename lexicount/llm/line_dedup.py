@@ -124,10 +124,18 @@ def _with_partner(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         for start, end in zip(cuts[:-1][sizes > 2], cuts[1:][sizes > 2]):
             group, blocks = sketches[start:end], block[start:end]
             within = blocks[0] == blocks.min() == blocks.max()
+            have = found[start:end]
             for i in range(len(group) - 1):
-                near = ((group[i + 1:] == group[i]).sum(axis=1) >= ALIKE) & (within | (blocks[i + 1:] != blocks[i]))
-                found[start + i] |= near.any()
-                found[start + i + 1:end] |= near
+                # Only lines without a partner so far need one; in a group of copies few are left after the first.
+                later = np.arange(i + 1, len(group))
+                later = later[~have[i + 1:]] if have[i] else later
+                if not len(later):
+                    if have[i:].all():
+                        break
+                    continue
+                near = ((group[later] == group[i]).sum(axis=1) >= ALIKE) & (within | (blocks[later] != blocks[i]))
+                have[i] |= near.any()
+                have[later[near]] = True
         yield from held.slice(0, done).filter(pa.array(found)).select(["id", "bucket", "members"]).to_batches()
         held = held.slice(done)
 

@@ -254,3 +254,24 @@ def test_languages_without_labels_are_undetermined(spark, nothing):
     model = language_id.train_language_model(nothing.withColumnRenamed("doc_id", "id"))
     got = language_id.identify_language(spark.createDataFrame([(1, "text"), (2, None)], "doc_id long, text string"), ["doc_id"], model)
     assert [r.lang_pred for r in got.collect()] == ["und", "und"]
+
+
+def test_lines_with_alike_sketches_go_on(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "BLOCK", 16)
+    draw = np.random.default_rng(8)
+    base = draw.integers(0, 256, (6, line_dedup.SLOTS), dtype=np.uint8)
+    sketches, buckets = {}, []
+    for bucket, size in enumerate([2, 2, 3, 40, 90]):
+        for _ in range(size):
+            own = base[draw.integers(6)].copy()
+            changed = draw.choice(line_dedup.SLOTS, draw.integers(20, 38), replace=False)
+            own[changed] = draw.integers(0, 256, len(changed))
+            sketches[len(sketches)] = own
+            buckets.append((len(sketches) - 1, bucket, size))
+    expected = {a for a, bucket, _ in buckets if any(
+        a != b and bucket == other and (sketches[a] == sketches[b]).sum() >= line_dedup.ALIKE for b, other, _ in buckets)}
+    got = line_dedup.with_partners(
+        spark.createDataFrame(buckets, "id long, bucket long, members long"),
+        spark.createDataFrame([(i, bytearray(s.tobytes())) for i, s in sketches.items()], "id long, sketch binary"))
+    found = [r.id for r in got.collect()]
+    assert sorted(found) == sorted(expected) and 0 < len(expected) < len(buckets)
