@@ -25,6 +25,7 @@ from lexicount.functions.tokens import (
     WORD_PATTERN,
     ascii_initial_folding,
     first_char_lower,
+    fold_word,
     letter_initial,
     token_array,
     token_count,
@@ -50,6 +51,7 @@ __all__ = [
     "classify_length",
     "ascii_initial_folding",
     "first_char_lower",
+    "fold_word",
     "initial_class_id",
     "letter_initial",
     "is_ascii_letter",

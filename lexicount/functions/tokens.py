@@ -135,3 +135,18 @@ def letter_initial(trimmed: Column | str) -> Column:
     """
     sources, targets = ascii_initial_folding()
     return F.translate(F.substring(_col(trimmed), 1, 1), sources, targets)
+
+
+# Anything but letters, marks and numbers at either end of a word.  Looking behind and
+# never giving back keep long runs inside a word from being tried at every character.
+OUTER_PUNCTUATION = r"^[^\p{L}\p{M}\p{N}]++|(?<![^\p{L}\p{M}\p{N}])[^\p{L}\p{M}\p{N}]++\z"
+
+
+def fold_word(word: Column | str) -> Column:
+    """``word`` without outer punctuation, in lower case, with a final sigma like any other.
+
+    Lower-casing uses Unicode's full mapping through a collation, which does not
+    follow the JVM's locale.  Empty for a word without letters, marks and numbers.
+    """
+    lowered = F.lower(F.collate(F.regexp_replace(_col(word), OUTER_PUNCTUATION, ""), "UNICODE"))
+    return F.replace(F.collate(lowered, "UTF8_BINARY"), F.lit("ς"), F.lit("σ"))

@@ -34,6 +34,11 @@ Jobs:
 ``merge-output-folders``
     The finished runs below a folder merged into one new output folder;
     malformed lines go to ``--quarantine``, and unfinished runs are named.
+``latest-lines``
+    Every line of a Parquet table of deliveries once, in its latest version, as
+    Parquet; deliveries without a text go to ``--quarantine``.
+``search-index``
+    For every word of a Parquet table's documents, which ones hold it and where.
 """
 
 from __future__ import annotations
@@ -44,7 +49,9 @@ import sys
 from pyspark.sql import DataFrame, SparkSession
 
 from lexicount import operators as ops
+from lexicount.plans.latest_lines import latest_lines_job
 from lexicount.plans.output_folders import audit_output_folders, merge_output_folders_job
+from lexicount.plans.search_index import search_index_job
 from lexicount.sinks import (
     refuse_existing,
     write_hashed_shards,
@@ -168,6 +175,12 @@ def _parser() -> argparse.ArgumentParser:
     p.add_argument("output")
     p.add_argument("--quarantine", required=True)
     p.add_argument("--num-shards", type=int, default=1)
+    for name in ("latest-lines", "search-index"):
+        p = sub.add_parser(name)
+        p.add_argument("input")
+        p.add_argument("output")
+        if name == "latest-lines":
+            p.add_argument("--quarantine", required=True)
     return parser
 
 
@@ -190,6 +203,10 @@ def run(spark: SparkSession, argv: list[str]) -> None:
     elif args.job == "merge-output-folders":
         for name in merge_output_folders_job(spark, args.root, args.output, args.quarantine, args.num_shards):
             print(f"left out, not finished: {name}")
+    elif args.job == "latest-lines":
+        latest_lines_job(spark, args.input, args.output, args.quarantine)
+    elif args.job == "search-index":
+        search_index_job(spark, args.input, args.output)
     elif args.job == "routed-length-class":
         routed_length_class_job(spark, args.input, args.output, args.num_shards)
     else:

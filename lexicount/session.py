@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings that suit aggregation-heavy text jobs at any scale: adaptive query
 # execution re-plans shuffles from their measured sizes (coalescing small
@@ -58,3 +60,20 @@ def shared_dir(spark: SparkSession) -> str:
 def fresh_dir(spark: SparkSession, prefix: str) -> str:
     """A new, not yet existing path under :func:`shared_dir`, unique to this call."""
     return f"{shared_dir(spark).rstrip('/')}/{prefix}-{uuid.uuid4().hex}"
+
+
+def written(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written as Parquet under :func:`shared_dir` and read again.
+
+    This cuts lineage, survives lost executors, and lets Spark see the table's size before
+    it plans a join.  A local session that names no shared folder gets a temporary
+    one; on a cluster a missing setting is an error, since executors share no local disk.
+    """
+    spark = df.sparkSession
+    context = spark.sparkContext
+    named = context.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if not named and re.match(r"local(\[|$)", context.master):
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="lexicount-shared-"))
+    path = fresh_dir(spark, name)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
