@@ -148,5 +148,8 @@ def fold_word(word: Column | str) -> Column:
     Lower-casing uses Unicode's full mapping through a collation, which does not
     follow the JVM's locale.  Empty for a word without letters, marks and numbers.
     """
-    lowered = F.lower(F.collate(F.regexp_replace(_col(word), OUTER_PUNCTUATION, ""), "UNICODE"))
-    return F.replace(F.collate(lowered, "UTF8_BINARY"), F.lit("ς"), F.lit("σ"))
+    inner = F.regexp_replace(_col(word), OUTER_PUNCTUATION, "")
+    unicode_lower = F.collate(F.lower(F.collate(inner, "UNICODE")), "UTF8_BINARY")
+    # ASCII has one mapping everywhere.
+    return F.when(F.octet_length(inner) == F.char_length(inner), F.lower(inner)).otherwise(
+        F.replace(unicode_lower, F.lit("ς"), F.lit("σ")))

@@ -1,8 +1,8 @@
 """A search index of documents: which ones hold a word, and at which places.
 
-The index is a Parquet folder with one subfolder ``part=xy`` for each of 256 groups of words.
-Within a part words are sorted, so a lookup reads one subfolder and of that only the row
-groups that can hold the word.  Words are folded: case and outer punctuation do not count.
+The index is a Parquet folder with a subfolder ``part=N`` for each of :data:`PARTS` groups of
+words.  Within a file words are sorted, so a lookup reads one subfolder and of that only the
+row groups that can hold the word.  Words are folded: case and outer punctuation do not count.
 """
 
 from __future__ import annotations
@@ -15,32 +15,43 @@ from lexicount.sinks import refuse_existing
 from lexicount.sources import spread
 
 
+PARTS = 64
+
+
 def _part(word: Column) -> Column:
-    return F.concat(F.lit("p"), F.substring(F.md5(word), 1, 2))
+    return F.pmod(F.xxhash64(word), F.lit(PARTS)).cast("int")
 
 
 def word_positions(docs: DataFrame, id_col: str = "doc_id", text: str = "text") -> DataFrame:
     """``(word, doc_id, positions)``: the places of every folded word among all tokens of a document, from 0.
 
-    A document's places are brought together by the task that reads it, so the shuffle
-    carries one row per document and word.  No word has more rows than there are documents.
+    A document's words are sorted within its row and cut where the word changes, so no
+    shuffle is needed to bring a word's places together.
     """
-    tokens = docs.select(F.col(id_col).alias("doc_id"), F.posexplode(token_array(text)).alias("position", "token"))
-    return tokens.select(fold_word("token").alias("word"), "doc_id", "position").where("word != ''").groupBy(
-        "word", "doc_id").agg(F.sort_array(F.collect_list("position")).alias("positions"))
-
-
-def search_index_job(spark: SparkSession, table_path: str, output_path: str) -> None:
+    tokens = F.transform(token_array(text), lambda token, place: F.struct(fold_word(token).alias("word"), place.alias("place")))
+    docs = docs.select(F.col(id_col).alias("doc_id"), F.array_sort(F.filter(tokens, lambda t: t.word != "")).alias("tokens"))
+    starts = F.filter(F.sequence(F.lit(0), F.size("tokens") - 1), lambda at: (at == 0) | (
+        F.get("tokens", at)["word"] != F.get("tokens", at - 1)["word"]))
+    docs = docs.where("size(tokens) > 0").select("doc_id", "tokens", starts.alias("starts"))
+    found = F.transform("starts", lambda start, number: F.struct(
+        F.get("tokens", start)["word"].alias("word"),
+        F.slice("tokens", start + 1, F.coalesce(F.get("starts", number + 1), F.size("tokens")) - start)["place"].alias("positions")))
+    return docs.select("doc_id", F.inline(found)).select("word", "doc_id", "positions")
+
+
+def search_index_job(spark: SparkSession, table_path: str, output_path: str, files_per_part: int = 1) -> None:
     """Write the index of a Parquet table's documents to a new folder, with a success marker.
 
-    Files follow the order of parts, words and documents, so a large part or a word
-    that nearly all documents hold is written by several tasks.
+    One shuffle deals the words out to ``files_per_part`` files in each part; raise it for a large
+    corpus, since one task writes one file.  A word has at most one row per document, so even
+    one that all documents hold is a small share of the index.
     """
     refuse_existing(spark, output_path)
     docs = spread(spark.read.parquet(table_path).select("doc_id", "text"))
-    order = ["part", "word", "doc_id"]
-    word_positions(docs).withColumn("part", _part(F.col("word"))).repartitionByRange(*order).sortWithinPartitions(
-        *order).write.mode("errorifexists").partitionBy("part").parquet(output_path)
+    file = F.pmod(F.xxhash64(F.lit("file"), "word"), F.lit(files_per_part)).cast("int")
+    word_positions(docs).withColumn("part", _part(F.col("word"))).repartitionById(
+        PARTS * files_per_part, F.col("part") * files_per_part + file,
+    ).sortWithinPartitions("part", "word", "doc_id").write.mode("errorifexists").partitionBy("part").parquet(output_path)
 
 
 def look_up_word(spark: SparkSession, index_path: str, word: str) -> DataFrame:
