@@ -30,9 +30,11 @@ def word_positions(docs: DataFrame, id_col: str = "doc_id", text: str = "text")
     """
     tokens = F.transform(token_array(text), lambda token, place: F.struct(fold_word(token).alias("word"), place.alias("place")))
     docs = docs.select(F.col(id_col).alias("doc_id"), F.array_sort(F.filter(tokens, lambda t: t.word != "")).alias("tokens"))
-    starts = F.filter(F.sequence(F.lit(0), F.size("tokens") - 1), lambda at: (at == 0) | (
+    # A filter on empty documents would move below and fold every word a second time.
+    places = F.when(F.size("tokens") > 0, F.sequence(F.lit(0), F.size("tokens") - 1))
+    starts = F.filter(places, lambda at: (at == 0) | (
         F.get("tokens", at)["word"] != F.get("tokens", at - 1)["word"]))
-    docs = docs.where("size(tokens) > 0").select("doc_id", "tokens", starts.alias("starts"))
+    docs = docs.select("doc_id", "tokens", starts.alias("starts"))
     found = F.transform("starts", lambda start, number: F.struct(
         F.get("tokens", start)["word"].alias("word"),
         F.slice("tokens", start + 1, F.coalesce(F.get("starts", number + 1), F.size("tokens")) - start)["place"].alias("positions")))
