@@ -1,22 +1,5 @@
 """Intermediate tables in the shared folder: they cut lineage and outlive lost executors."""
 
-from __future__ import annotations
+from lexicount.session import written as settled
 
-import tempfile
-
-from pyspark.sql import DataFrame, SparkSession
-
-from lexicount.session import fresh_dir
-
-
-def settled(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written as Parquet under ``spark.checkpoint.dir`` and read again.
-
-    A session that names no such folder (a local one) gets a temporary one.
-    """
-    spark: SparkSession = df.sparkSession
-    if not (spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)):
-        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="lexicount-shared-"))
-    path = fresh_dir(spark, name)
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+__all__ = ["settled"]
