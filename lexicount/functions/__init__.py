@@ -26,6 +26,7 @@ from lexicount.functions.tokens import (
     ascii_initial_folding,
     first_char_lower,
     fold_word,
+    folded_words,
     letter_initial,
     token_array,
     token_count,
@@ -52,6 +53,7 @@ __all__ = [
     "ascii_initial_folding",
     "first_char_lower",
     "fold_word",
+    "folded_words",
     "initial_class_id",
     "letter_initial",
     "is_ascii_letter",

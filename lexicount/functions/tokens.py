@@ -153,3 +153,19 @@ def fold_word(word: Column | str) -> Column:
     # ASCII has one mapping everywhere.
     return F.when(F.octet_length(inner) == F.char_length(inner), F.lower(inner)).otherwise(
         F.replace(unicode_lower, F.lit("ς"), F.lit("σ")))
+
+
+# From a word's first letter, mark or number to its last one.
+INNER_WORD_PATTERN = r"[\p{L}\p{M}\p{N}](?:[^" + DELIMITERS + r"]*[\p{L}\p{M}\p{N}])?"
+
+
+def folded_words(text: Column | str) -> Column:
+    """Every word of ``text`` as :func:`fold_word` gives it, in order, without the empty ones.
+
+    The text is lower-cased as a whole, which costs far less than folding word by word.  An
+    empty array for a null text.
+    """
+    t = _col(text)
+    unicode_lower = F.replace(F.collate(F.lower(F.collate(t, "UNICODE")), "UTF8_BINARY"), F.lit("ς"), F.lit("σ"))
+    lowered = F.when(F.octet_length(t) == F.char_length(t), F.lower(t)).otherwise(unicode_lower)
+    return F.coalesce(F.regexp_extract_all(lowered, F.lit(INNER_WORD_PATTERN), 0), F.array().cast("array<string>"))
