@@ -26,6 +26,8 @@ from lexicount.llm.texts import LOWER_ASCII, Slice, map_texts, slices
 from lexicount.sources import read_table
 
 DIMENSIONS = 4096
+# Texts counted at a time: each takes a row of counts, however short it is.
+TOGETHER = 512
 UNDETERMINED = "und"
 
 # ASCII letters in lower case and all bytes of other scripts; everything else is a gap.
@@ -58,7 +60,7 @@ def _document_frequencies(labelled: DataFrame) -> tuple[np.ndarray, int]:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found, total = np.zeros(DIMENSIONS + 1, np.int64), 0
         for batch in batches:
-            for part in slices(batch.column("text")):
+            for part in slices(batch.column("text"), most=TOGETHER):
                 found[:-1] += (trigram_counts(part) > 0).sum(axis=0)
                 total += len(part.bounds) - 1
         found[-1] = total
@@ -142,7 +144,7 @@ def identify_language(docs: DataFrame, carry: list[str], model: dict, text: str
             "lang_pred": np.where(lettered, model["langs"][best], UNDETERMINED).tolist(),
             "score": score, "rejected": ~lettered | (score < model["floors"][best])}
 
-    return map_texts(docs, text, carry, classify, "lang_pred string, score double, rejected boolean")
+    return map_texts(docs, text, carry, classify, "lang_pred string, score double, rejected boolean", most=TOGETHER)
 
 
 def languages_of_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -7,8 +7,11 @@ each mention, so a statement may stand anywhere in a paragraph.  Each known word
 serves as a raw Zstandard dictionary: the more a block shrinks with it, the more
 it repeats that wording.  Wordings are tried from the largest reduction on, and
 the first whose exact differences allow it is confirmed: at least ``agreement``
-of the block's words stand in the wording in the same order, and none of the
-words that tell the licence from its relatives is missing.
+of the block's words stand in the wording in the same order, none of the
+words that tell the licence from its relatives is missing, and none that names a relative is added.
+
+Whole legal texts are found first, by their opening words, and compared in the same way.
+They mention other licences and quote notices, so nothing else is looked for in their lines.
 
 Null, empty and licence-free texts give an empty list.  Repeated rows get equal
 results; an empty table gives an empty result.
@@ -25,7 +28,7 @@ import numpy as np
 import zstandard
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from lexicount.llm.license_texts import WORDINGS
+from lexicount.llm.license_texts import RELATIVES, WORDINGS, legal_texts
 from lexicount.llm.texts import LOWER_ASCII, Slice, find_lines, map_texts
 from lexicount.sources import read_table
 
@@ -33,6 +36,10 @@ STEMS = (b"licens", b"licenc", b"copyright", b"public domain", b"hereby granted"
 LICENSES = ("licenses array<struct<license: string, first_line: int, last_line: int, reduction: double, "
             "missing: array<string>, added: array<string>>>")
 
+OPENING_WORDS = 6
+# Two different legal texts, or prose, shrink far less with each other.
+LEGAL_REDUCTION = 0.5
+
 _WORD = re.compile(r"[^\W_]+")
 _MENTION = re.compile("|".join(stem.decode() for stem in STEMS))
 
@@ -56,6 +63,18 @@ def _wordings() -> tuple[zstandard.ZstdCompressor, list, frozenset[str]]:
     return zstandard.ZstdCompressor(level=9, **bare), each, frozenset(w for _, _, words, _ in each for w in words)
 
 
+def _differences(known: list[str], words: list[str]) -> tuple[int, list[str], list[str]]:
+    """How many words two texts share in the same order, and those missing from and added to the known one."""
+    missing, added, same = [], [], 0
+    for change, a, b, c, d in SequenceMatcher(None, known, words, autojunk=False).get_opcodes():
+        if change == "equal":
+            same += d - c
+        else:
+            missing += known[a:b]
+            added += words[c:d]
+    return same, missing, added
+
+
 def match_license(block: str, agreement: float = 0.8) -> dict | None:
     """The confirmed licence of a block of text: name, size reduction, missing and added words."""
     plain, wordings, _ = _wordings()
@@ -68,18 +87,47 @@ def match_license(block: str, agreement: float = 0.8) -> dict | None:
     for reduction, _, name, marks, known in ranked:
         if reduction <= 0 or not marks <= set(words):
             continue
-        missing, added, same = [], [], 0
-        for change, a, b, c, d in SequenceMatcher(None, known, words, autojunk=False).get_opcodes():
-            if change == "equal":
-                same += d - c
-            else:
-                missing += known[a:b]
-                added += words[c:d]
-        if same >= agreement * len(words):
+        same, missing, added = _differences(known, words)
+        relatives = set().union(*(others for family, others in RELATIVES.items() if family in marks))
+        if same >= agreement * len(words) and not relatives & set(added):
             return {"license": name, "reduction": reduction, "missing": missing, "added": added}
     return None
 
 
+@lru_cache(1)
+def _legal_texts() -> tuple[re.Pattern, re.Pattern, list]:
+    """Patterns for the openings of legal texts, among words and in raw bytes; each text with its words and compressor."""
+    each = []
+    for name, text in legal_texts():
+        words = _words(text)
+        dictionary = zstandard.ZstdCompressionDict(" ".join(words).encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+        each.append((name, words, zstandard.ZstdCompressor(dict_data=dictionary, level=9)))
+    openings = sorted({tuple(words[:OPENING_WORDS]) for _, words, _ in each})
+    among_words = r"\b(?:" + "|".join(map(" ".join, openings)) + r")\b"
+    return re.compile(among_words), re.compile("|".join(map(r"[\W_]+".join, openings)).encode()), each
+
+
+@lru_cache(256)
+def _match_legal_text(following: str, agreement: float = 0.8) -> tuple[int, dict] | None:
+    """The legal text that these words start with: how many of them it takes, and its licence."""
+    words, ranked = following.split(" "), []
+    for name, known, compressor in _legal_texts()[2]:
+        if words[:OPENING_WORDS] == known[:OPENING_WORDS] and len(words) > len(known) // 2:
+            # The text ends with its own last words, or after as many words as it should have.
+            closing = f" {' '.join(known[-OPENING_WORDS:])} "
+            end = f" {following} ".find(closing, len(" ".join(known)) * 3 // 4)
+            taken = len(known) if end < 0 else following[:end + len(closing) - 2].count(" ") + 1
+            content = " ".join(words[:taken]).encode()
+            ranked.append((1 - _size(compressor, content) / _size(_wordings()[0], content), name, known, words[:taken]))
+    for reduction, name, known, block in sorted(ranked, key=lambda one: one[:2], reverse=True):
+        if reduction < LEGAL_REDUCTION:
+            break
+        same, missing, added = _differences(known, block)
+        if same >= agreement * max(len(known), len(block)):
+            return len(block), {"license": name, "reduction": reduction, "missing": missing, "added": added}
+    return None
+
+
 def _match_around(words: list[str], at: int) -> tuple[int, int, dict] | None:
     """The licence stated around the word ``at``, with its first word and the one after its last."""
     spans = {}
@@ -106,9 +154,31 @@ def _scan(part: Slice) -> dict:
     starts, ends, text = find_lines(part)
     line = lambda i: raw[starts[i]:ends[i]].decode("utf-8", "replace")
     vocabulary = _wordings()[2]
+    taken = np.zeros(len(starts), bool)
+
+    def find_legal_texts(owner: int) -> None:
+        """Add the whole legal texts within a text, and mark their lines as taken."""
+        top, end = np.searchsorted(text, [owner, owner + 1]).tolist()
+        lines = [_words(line(i)) for i in range(top, end)]
+        words = [word for one in lines for word in one]
+        places = np.repeat(np.arange(top, end), [len(one) for one in lines])
+        begins, done = np.cumsum([0, *(len(word) + 1 for word in words)]), 0
+        longest = max(len(known) for _, known, _ in _legal_texts()[2])
+        for opening in _legal_texts()[0].finditer(" ".join(words)):
+            at = int(np.searchsorted(begins, opening.start(), "right")) - 1
+            found = _match_legal_text(" ".join(words[at:at + longest * 5 // 4])) if at >= done else None
+            if found:
+                done = at + found[0]
+                first, last = int(places[at]), int(places[done - 1])
+                taken[first:last + 1] = True
+                licenses[owner].append(found[1] | {"first_line": first - top, "last_line": last - top})
+
+    opened = [opening.start() for opening in _legal_texts()[1].finditer(lowered)]
+    for owner in np.unique(np.searchsorted(part.bounds, opened, "right") - 1).tolist():
+        find_legal_texts(owner)
 
     def continues(i: int, owner: int) -> bool:
-        if not 0 <= i < len(starts) or text[i] != owner:
+        if not 0 <= i < len(starts) or text[i] != owner or taken[i]:
             return False
         words = _words(line(i))
         return bool(words) and sum(w in vocabulary for w in words) >= 0.7 * len(words)
@@ -121,7 +191,7 @@ def _scan(part: Slice) -> dict:
         lines = {i: _words(line(i)) for i in range(first, last + 1)}
         for step in (-1, 1):
             i, count = (first if step < 0 else last) + step, 0
-            while 0 <= i < len(starts) and text[i] == owner and i >= stated[0] and count < longest:
+            while 0 <= i < len(starts) and text[i] == owner and not taken[i] and i >= stated[0] and count < longest:
                 lines[i] = _words(line(i))
                 count += len(lines[i])
                 low, high, i = min(low, i), max(high, i), i + step
@@ -146,7 +216,7 @@ def _scan(part: Slice) -> dict:
     # An empty text's line starts where the next text does; the last such line holds the hit.
     done, stated = -1, (0, 0)
     for i in np.unique(np.searchsorted(starts, sorted(hits), "right") - 1).tolist():
-        if i <= done:
+        if i <= done or taken[i]:
             continue
         first = last = i
         while first - 1 > done and continues(first - 1, text[i]):
@@ -164,7 +234,7 @@ def _scan(part: Slice) -> dict:
         if stated[0] <= last:
             stated = within(first, last, stated)
         done = last
-    return {"licenses": licenses}
+    return {"licenses": [sorted(found, key=lambda one: one["first_line"]) for found in licenses]}
 
 
 def scan_licenses(docs: DataFrame, carry: list[str], text: str = "text") -> DataFrame:

@@ -1,4 +1,6 @@
-"""Wordings of common licences: the notices that files carry, and one-line statements."""
+"""Wordings of common licences: notices that files carry, one-line statements, and whole legal texts."""
+
+from importlib.resources import files
 
 # (SPDX identifier, words that tell it from its relatives, wording).
 WORDINGS = (
@@ -28,6 +30,9 @@ This program is distributed in the hope that it will be useful, but WITHOUT ANY
     ("GPL-2.0-or-later", "gnu general 2 later", """\
 This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version."""),
     ("LGPL-3.0", "gnu lesser 3", "This library is licensed under the GNU Lesser General Public License, version 3."),
+    ("LGPL-2.1", "gnu lesser 2 1", "This library is licensed under the GNU Lesser General Public License, version 2.1."),
+    ("LGPL-2.1-or-later", "gnu lesser 2 1 later", """\
+This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; either version 2.1 of the License, or (at your option) any later version."""),
     ("AGPL-3.0", "gnu affero 3", "This work is licensed under the GNU Affero General Public License, version 3."),
     ("MPL-2.0", "mozilla 2 0", """\
 This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/."""),
@@ -37,5 +42,16 @@ Permission to use, copy, modify, and/or distribute this software for any purpose
     ("CC-BY-SA-4.0", "cc by sa 4", "Licensed under CC BY-SA 4.0."),
     ("CC-BY-NC-4.0", "cc by nc 4", "Licensed under CC BY-NC 4.0."),
     ("CC-BY-ND-4.0", "cc by nd 4", "Licensed under CC BY-ND 4.0."),
+    ("CC-BY-NC-SA-4.0", "cc by nc sa 4", "Licensed under CC BY-NC-SA 4.0."),
+    ("CC-BY-NC-ND-4.0", "cc by nc nd 4", "Licensed under CC BY-NC-ND 4.0."),
     ("CC0-1.0", "cc0 1", "Released into the public domain under CC0 1.0."),
 )
+
+# Words that name another licence of a family where the wording does not have them.
+RELATIVES = {"gnu": {"lesser", "affero"}, "cc": {"sa", "nc", "nd"}}
+
+
+def legal_texts() -> list[tuple[str, str]]:
+    """The whole texts of licences, each with its SPDX identifier."""
+    folder = files(__package__) / "legal_texts"
+    return sorted((file.name.removesuffix(".txt"), file.read_text("utf-8")) for file in folder.iterdir())

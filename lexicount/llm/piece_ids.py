@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import os
 import re
+import sys
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
@@ -35,21 +36,30 @@ from lexicount.sources import read_table
 
 MODEL_FILE = "piece_bpe_32k.model"
 SPACE = "▁"
-KEPT_RESULTS = 1_500_000
+KEPT_BYTES = 1 << 27
+ENTRY_BYTES = 100
 HEAD = 6
 NEVER = float("-inf")
 
 
 class _Known(dict):
-    """Results of ``work`` by argument, forgotten together when there are too many."""
+    """Results of ``work`` by argument, forgotten together when they take more than :data:`KEPT_BYTES`.
+
+    Large ones are not kept: they are long runs without a space, which hardly recur.
+    """
 
     def __init__(self, work):
-        self.work = work
+        self.work, self.held = work, 0
 
     def __missing__(self, key):
-        if len(self) >= KEPT_RESULTS:
-            self.clear()
-        result = self[key] = self.work(key)
+        result = self.work(key)
+        size = sys.getsizeof(key) + sys.getsizeof(result) + ENTRY_BYTES
+        if size <= 20 * ENTRY_BYTES:
+            if self.held + size > KEPT_BYTES:
+                self.clear()
+                self.held = 0
+            self.held += size
+            self[key] = result
         return result
 
 
@@ -200,7 +210,12 @@ def read_model(folder: str | None = None, name: str = MODEL_FILE) -> bytes:
 
 
 def piece_ids_of_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Token ids of every document: ``(doc_id, n_ids, ids)``."""
-    docs = read_table(spark, tables_dir, "documents", ["doc_id", "text"])
-    return encode_pieces(docs, ["doc_id"], read_model()).select(
-        "row.doc_id", F.coalesce(F.size("ids"), F.lit(0)).alias("n_ids"), "ids")
+    """Token ids of every document, and whether they give its text back: ``(doc_id, n_ids, ids, restored)``.
+
+    A text with bytes that are not valid UTF-8, or with the character that stands for a space in pieces, is not restored.
+    """
+    docs, model = read_table(spark, tables_dir, "documents", ["doc_id", "text"]), read_model()
+    encoded = encode_pieces(docs, ["doc_id", "text"], model).select("row.*", "ids", F.col("ids").alias("encoded"))
+    return decode_pieces(encoded, model, "encoded", "decoded").select(
+        "doc_id", F.coalesce(F.size("ids"), F.lit(0)).alias("n_ids"), "ids",
+        F.col("text").eqNullSafe(F.col("decoded")).alias("restored"))

@@ -4,8 +4,8 @@ Base patterns find credentials by their form: assignments (``assign``), access
 keys (``access``) and long hexadecimal runs (``hex``).  Opaque tokens (long runs
 of letters, digits and ``+/_=-`` with both cases and digits) are only candidates.
 Every value is hashed and its distinct repositories and owners are counted over
-the whole corpus: a value that several owners hold is a copied example, one that
-a single owner holds looks live.  Live-looking candidates are reported as
+the whole corpus: a value that many owners or many repositories hold is a copied
+example, one that stays within a few looks live.  Live-looking candidates are reported as
 ``token`` spans; base spans are always reported.
 
 A null text counts as empty, a null owner as one more owner.  Repeated rows get
@@ -80,12 +80,13 @@ def _scan(part: Slice) -> dict:
 
 
 def scan_secrets(
-    docs: DataFrame, carry: list[str], repository: str, owner: str, text: str = "text", max_owners: int = 1
+    docs: DataFrame, carry: list[str], repository: str, owner: str, text: str = "text",
+    max_owners: int = 2, max_repositories: int = 10,
 ) -> DataFrame:
     """``(row, spans)`` per text: ``spans`` lists ``start, kind, end, owners, repositories, live``.
 
     Positions count code points and ends are exclusive.  ``live`` says that at
-    most ``max_owners`` owners hold the value.  Candidates that are not live are left out.
+    most ``max_owners`` owners hold the value, in at most ``max_repositories`` repositories.  Candidates that are not live are left out.
     """
     span = "struct<start: int, kind: int, end: int, digest: binary>"
     places = docs.select(
@@ -94,13 +95,14 @@ def scan_secrets(
         map_texts(places, text, ["row", "repository", "owner"], _scan, f"spans array<{span}>")
         .select("row.*", "spans", F.monotonically_increasing_id().alias("number")), "secret-spans")
     values = scanned.select("number", "repository", "owner", F.explode("spans").alias("span"))
-    held = (
+    # Written first, so that Spark can split a widely copied value in the join.
+    held = settled(
         values.groupBy(F.col("span.digest").alias("digest"), "owner", "repository").agg(F.lit(1).alias("one"))
         .groupBy("digest", "owner").agg(F.count("*").alias("repositories"))
-        .groupBy("digest").agg(F.count("*").alias("owners"), F.sum("repositories").alias("repositories")))
+        .groupBy("digest").agg(F.count("*").alias("owners"), F.sum("repositories").alias("repositories")), "secret-holders")
     judged = (
         values.withColumn("digest", F.col("span.digest")).join(held, "digest")
-        .withColumn("live", F.col("owners") <= max_owners).filter(F.col("live") | (F.col("span.kind") != 3))
+        .withColumn("live", (F.col("owners") <= max_owners) & (F.col("repositories") <= max_repositories)).filter(F.col("live") | (F.col("span.kind") != 3))
         .groupBy("number").agg(F.sort_array(F.collect_list(
             F.struct("span.start", "span.kind", "span.end", "owners", "repositories", "live"))).alias("judged")))
     none = F.array().cast(judged.schema["judged"].dataType)

@@ -49,8 +49,8 @@ class Words(NamedTuple):
     bounds: np.ndarray
 
 
-def slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[Slice]:
-    """The texts of an Arrow string column in slices of whole texts; null counts as empty."""
+def slices(texts: pa.Array, limit: int = SLICE_BYTES, most: int | None = None) -> Iterator[Slice]:
+    """The texts of an Arrow string column in slices of whole texts, at most ``most`` in each; null counts as empty."""
     column = texts.cast(pa.large_string()).fill_null("")
     if not len(column):
         return
@@ -60,6 +60,7 @@ def slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[Slice]:
     row = 0
     while row < len(column):
         end = max(row + 1, int(np.searchsorted(bounds, bounds[row] + limit, "right")) - 1)
+        end = min(end, row + most) if most else end
         yield Slice(row, data[bounds[row]:bounds[end]], bounds[row:end + 1] - bounds[row])
         row = end
 
@@ -132,22 +133,24 @@ def runs(hashes: np.ndarray, length: int) -> np.ndarray:
 def map_texts(
     docs: DataFrame, text: str, carry: list[str],
     work: Callable[..., dict[str, list | np.ndarray]], schema: str, beside: str | None = None,
+    most: int | None = None,
 ) -> DataFrame:
-    """Run ``work`` on slices of the texts: one row per document, ``(row, *schema)``.
+    """Run ``work`` on slices of the texts (of at most ``most`` texts): one row per document, ``(row, *schema)``.
 
     ``row`` is a struct of the carried columns, so their names cannot clash
     with the results.  ``work`` returns one array or list per result column; with
-    ``beside`` it also gets that column's values for the slice's texts.
+    ``beside`` it also gets that column's values for the slice's texts.  Bytes of a text that are
+    not valid UTF-8 reach it as U+FFFD.
     """
     packed = docs.select(
-        F.struct(*[F.col(f"`{c}`") for c in carry]).alias("row"), F.col(text).cast("string").alias("text"),
+        F.struct(*[F.col(f"`{c}`") for c in carry]).alias("row"), F.make_valid_utf8(F.col(text).cast("string")).alias("text"),
         *([F.col(beside).alias("beside")] if beside else []))
     kind = packed.schema["row"].dataType.simpleString()
     kinds = to_arrow_schema(StructType.fromDDL(schema))
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch.column("text")):
+            for part in slices(batch.column("text"), most=most):
                 here = part.first, len(part.bounds) - 1
                 found = work(part, batch.column("beside").slice(*here)) if beside else work(part)
                 rows = batch.column("row").slice(*here)

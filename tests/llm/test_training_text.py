@@ -8,6 +8,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 
@@ -15,6 +16,8 @@ from lexicount.llm import (
     exact_dedup, language_id, license_scan, line_dedup, near_dedup, piece_ids, quality_rules,
     secret_scan, source_mixing, substring_dedup)
 from lexicount.llm.fm_index import FMIndex
+from lexicount.llm.license_texts import legal_texts
+from lexicount.llm.texts import slices
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string, lang string, source string, kept string, row string"
@@ -219,12 +222,81 @@ def test_secrets_of_one_owner_are_live(spark, nothing):
     # The credentials are made up for this test.
     own, copied = "Zk3" + "aB9xQ" * 6 + "7", "Qw8" + "rT5yU" * 6 + "1"
     rows = [(1, f"é {own} here", "a"), (2, copied, "a"), (3, copied, "b"), (4, 'password = "abcdef123456xyz"', None), (5, None, "a")]
-    found = secret_scan.scan_secrets(spark.createDataFrame(rows, "doc_id long, text string, source string"), ["doc_id"], "doc_id", "source")
+    found = secret_scan.scan_secrets(spark.createDataFrame(rows, "doc_id long, text string, source string"), ["doc_id"], "doc_id", "source", max_owners=1)
     spans = {r.row.doc_id: [(s.kind, s.start, s.end) for s in r.spans] for r in found.collect()}
     assert spans == {1: [(3, 2, 2 + len(own))], 2: [], 3: [], 4: [(0, 0, 27)], 5: []}
     assert secret_scan.scan_secrets(nothing, ["doc_id"], "doc_id", "source").count() == 0
 
 
+def test_widely_copied_secrets_are_examples(spark):
+    # The tokens are made up for this test.
+    example, moved = "Qw8" + "rT5yU" * 6 + "1", "Zk3" + "aB9xQ" * 6 + "7"
+    rows = [(i, example, "a") for i in range(11)] + [(20, moved, "a"), (21, moved, "b")]
+    found = secret_scan.scan_secrets(spark.createDataFrame(rows, "doc_id long, text string, source string"), ["doc_id"], "doc_id", "source")
+    assert {r.row.doc_id for r in found.collect() if r.spans} == {20, 21}
+
+
+def test_texts_with_invalid_bytes(spark):
+    # Deliberately corrupted: a lone continuation byte and a cut-off character.
+    passage = " ".join(f"w{i}" for i in range(30)).encode()
+    rows = [(1, b"a\x80b c"), (2, passage + b" \xe2\x82"), (3, b"\xff " + passage), (4, None), (5, "é\tx".encode())]
+    docs = spark.createDataFrame(rows, "doc_id long, text binary").selectExpr("doc_id", "cast(text as string) as text")
+    model = piece_ids.read_model()
+    ids = piece_ids.encode_pieces(docs, ["doc_id"], model).select("row.*", "ids")
+    texts = {i: r.text for i, r in by_id(piece_ids.decode_pieces(ids, model)).items()}
+    assert texts[1] == "a\ufffdb c" and texts[4] is None and texts[5] == "é\tx"
+    got = substring_dedup.without_passages(docs, ["doc_id"], substring_dedup.repeated_passages(docs)).select("row.*", "*")
+    assert {i: r.n_removed for i, r in by_id(got).items()} == {1: 0, 2: 0, 3: 30, 4: 0, 5: 0}
+
+
+def test_pieces_of_documents_give_their_texts_back(spark, docs, rows, tmp_path):
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    got = by_id(piece_ids.piece_ids_of_documents(spark, str(tmp_path)))
+    assert len(got) == len(rows) and all(r.restored and r.n_ids == len(r.ids or ()) for r in got.values())
+
+
+def test_kept_results_are_bounded(monkeypatch):
+    monkeypatch.setattr(piece_ids, "KEPT_BYTES", 5000)
+    known = piece_ids._Known(lambda key: key * 2)
+    assert all(known[f"k{i}"] == f"k{i}k{i}" for i in range(1000)) and len(known) < 50
+    assert known["x" * 9000] == "x" * 18000 and "x" * 9000 not in known
+
+
+def test_short_texts_are_counted_in_groups():
+    sizes = []
+    texts = pa.array(["ab", None, ""] * 3000)
+    for part in slices(texts, most=language_id.TOGETHER):
+        sizes.append(len(language_id.trigram_counts(part)))
+    assert sum(sizes) == len(texts) and max(sizes) == language_id.TOGETHER
+
+
+def test_whole_legal_texts(spark):
+    prose = "We met at noon and spoke for long, and everyone went home happy.\n"
+    rows, expected = [], {}
+    for name, text in legal_texts():
+        for number, form in enumerate([text, prose * 3 + text + prose * 3, prose + " ".join(text.split()) + "\n" + prose]):
+            first = 3 if number == 1 else 1 if number == 2 else 0
+            expected[len(rows)] = [(name, first + (0 if number == 2 else len(text[:len(text) - len(text.lstrip())].split("\n")) - 1))]
+            rows.append((len(rows), form))
+    rows.append((len(rows), legal_texts()[0][1] + "\nReleased under the MIT License.\n" + legal_texts()[2][1]))
+    expected[len(rows) - 1] = [legal_texts()[0][0], "MIT", legal_texts()[2][0]]
+    got = license_scan.scan_licenses(spark.createDataFrame(rows, "doc_id long, text string").repartition(8), ["doc_id"]).collect()
+    found = {r.row.doc_id: [(x.license, x.first_line) for x in r.licenses] for r in got}
+    last = len(rows) - 1
+    assert [name for name, _ in found.pop(last)] == expected.pop(last)
+    assert {i: [name for name, _ in one] for i, one in found.items()} == {i: [name for name, _ in one] for i, one in expected.items()}
+    assert found == expected
+
+
+@pytest.mark.parametrize("statement, license", [
+    ("This library is licensed under the GNU Lesser General Public License, version 2.1.", "LGPL-2.1"),
+    ("This library is licensed under the GNU Lesser General Public License, Version 3.", "LGPL-3.0"),
+    ("This work is licensed under the GNU General Public License, version 2.", "GPL-2.0"),
+    ("Licensed under CC BY-NC-SA 4.0.", "CC-BY-NC-SA-4.0"), ("Licensed under CC BY-NC 4.0.", "CC-BY-NC-4.0")])
+def test_versions_and_relatives_are_told_apart(statement, license):
+    assert license_scan.match_license(statement)["license"] == license
+
+
 def test_licenses(spark, nothing):
     rows = [(1, "Hello.\nReleased under the MIT License.\nBye."), (2, "a licence to print money"), (3, None), (4, "Licensed under CC BY-SA 4.0")]
     got = license_scan.scan_licenses(spark.createDataFrame(rows, "doc_id long, text string"), ["doc_id"]).collect()
