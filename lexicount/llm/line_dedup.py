@@ -36,7 +36,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from lexicount.llm.candidates import link_buckets, with_company
 from lexicount.llm.tables import settled
 from lexicount.llm.texts import (
-    IS_SPACE, LOWER_ASCII, Slice, find_lines, map_texts, mix, slices, span_hashes)
+    IS_SPACE, LOWER_ASCII, Slice, find_lines, map_texts, mix, place_hashes, slices, span_hashes)
 from lexicount.sources import read_table
 
 SHINGLE, SKETCHED = 5, 10
@@ -51,8 +51,13 @@ def _shingles(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, length: in
     """Fingerprints of all shingles of ``length`` bytes in the spans, and the number of each one's span."""
     counts = np.maximum(ends - starts - length + 1, 1)
     owner = np.repeat(np.arange(len(starts)), counts)
-    begins = np.arange(len(owner)) - np.repeat(np.cumsum(counts) - counts, counts) + starts[owner]
-    return span_hashes(data, begins, np.minimum(begins + length, ends[owner])), owner
+    firsts = np.cumsum(counts) - counts
+    # One fingerprint for every place of the data; only lines shorter than a shingle need their own.
+    every = np.append(place_hashes(data, length), _EMPTY)
+    values = every[np.minimum(np.arange(len(owner)) + np.repeat(starts - firsts, counts), len(every) - 1)]
+    short = ends - starts < length
+    values[firsts[short]] = span_hashes(data, starts[short], ends[short])
+    return values, owner
 
 
 def signatures(values: np.ndarray, owner: np.ndarray, count: int, slots: int = SLOTS) -> np.ndarray:
@@ -60,14 +65,15 @@ def signatures(values: np.ndarray, owner: np.ndarray, count: int, slots: int = S
     found = np.full(count * slots, _EMPTY)
     slot = ((values & np.uint64(0xFFFFFFFF)) * np.uint64(slots) >> np.uint64(32)).astype(np.int64)
     np.minimum.at(found, owner * slots + slot, values)
-    found = found.reshape(count, slots)
-    own, filled, attempt = found.copy(), found != _EMPTY, 0
-    while (found == _EMPTY).any():
+    own, attempt = found.copy(), 0
+    empty = np.flatnonzero(own == _EMPTY)
+    while len(empty):
         attempt += 1
-        row, column = np.nonzero(found == _EMPTY)
-        lender = (mix((column + slots * attempt).astype(np.uint64)) % np.uint64(slots)).astype(np.int64)
-        found[row, column] = np.where(filled[row, lender], own[row, lender], _EMPTY)
-    return found
+        lenders = (mix((np.arange(slots) + slots * attempt).astype(np.uint64)) % np.uint64(slots)).astype(np.int64)
+        column = empty % slots
+        found[empty] = own[empty - column + lenders[column]]
+        empty = empty[found[empty] == _EMPTY]
+    return found.reshape(count, slots)
 
 
 def _lines_with_words(part: Slice) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:

@@ -88,6 +88,17 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     return mix((sums[ends] - sums[starts]) * shift[starts] + (ends - starts).astype(np.uint64))
 
 
+def place_hashes(data: np.ndarray, length: int) -> np.ndarray:
+    """The fingerprints :func:`span_hashes` gives to the ``length`` bytes from every place on."""
+    count = max(0, len(data) - length + 1)
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(_BYTE_CODES[data] * _power(_BASE, len(data)), out=sums[1:])
+    found = sums[len(sums) - count:] - sums[:count]
+    found *= _power(pow(_BASE, -1, 2**64), count)
+    found += np.uint64(length)
+    return mix(found)
+
+
 def find_runs(part: Slice, inside: np.ndarray) -> Words:
     """Where the maximal runs of bytes flagged ``inside`` start and end within each text."""
     flags = np.append(inside, False)
