@@ -12,9 +12,11 @@ are judged on the input.  No two documents are compared that share nothing:
    dealt out to shards by anchor, and each shard builds a compressed FM-index over
    the first copy of each passage.  Backward search over its wavelet tree finds
    each window's first occurrence in the shard, which is its first in the corpus.
-4. An anchor with very many passages, such as a footer beside ever other text, would
-   outgrow a shard.  Its passages are taken apart into windows, which are dealt out
-   and compared by a fingerprint of their 20 words.
+4. An anchor whose different passages would outgrow a shard, such as a footer beside
+   ever other text, gets several.  Each window goes to the one its words name, so that
+   equal windows still meet, and neighbours bound for the same shard stay together as a
+   piece.  Of equal pieces only the first is indexed, so a very common window
+   does not fill its shard.
 
 Null and short texts lose nothing.  Rows with the same id are one document and do
 not repeat each other; rows without an id lose nothing and repeat nothing.  An
@@ -32,13 +34,13 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from lexicount.llm.fm_index import FMIndex
 from lexicount.llm.tables import settled
 from lexicount.llm.texts import (
-    WORD_PATTERN, Slice, Words, _BASE, find_words, map_texts, mix, runs, slices, span_hashes)
+    Slice, Words, _BASE, find_words, map_texts, mix, runs, slices, span_hashes)
 from lexicount.sources import read_table
 
 WINDOW, ANCHOR = 20, 8
 SHARD_WORDS = 400_000
-#: An anchor with more passages than this is crowded; a passage has 20 to 32 words.
-CROWD = SHARD_WORDS // 40
+#: The most words and windows of one passage: as it is, and cut into single windows.
+PASSAGE_WORDS, CUT_PASSAGE_WORDS = 45, 273
 PASSAGE = "anchor: bigint, print: bigint, start: int, windows: int"
 #: A string has less than 2**31 bytes, so fewer than 2**30 words.
 _PLACE_BITS = np.uint64(32)
@@ -93,8 +95,6 @@ def _shared_passages(part: Slice, shared: pa.Array) -> dict:
     mixed = np.zeros(len(own), bool)
     mixed[hit] = lists.field("mixed").to_numpy(zero_copy_only=False)[order][at[hit]]
     raw = part.data.tobytes()
-    crowded = np.zeros(len(own), bool)
-    crowded[hit] = lists.field("crowded").to_numpy(zero_copy_only=False)[order][at[hit]]
     rows: list[list] = [[] for _ in shared]
     seen: set = set()
     for i in np.flatnonzero(hit).tolist():
@@ -105,7 +105,7 @@ def _shared_passages(part: Slice, shared: pa.Array) -> dict:
             content = raw[words.starts[start]:words.ends[start + windows + WINDOW - 2]].decode()
         rows[text].append({
             "anchor": int(found["anchor"][i]), "print": same[1], "start": start - int(words.bounds[text]),
-            "windows": windows, "again": same in seen, "crowded": bool(crowded[i]), "content": content})
+            "windows": windows, "again": same in seen, "content": content})
         seen.add(same)
     return {"passages": rows}
 
@@ -157,18 +157,44 @@ def _search_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         yield from search(pa.concat_tables(held))
 
 
-def _repeated_windows(passages: DataFrame) -> DataFrame:
-    """``(id, start, words)`` of the windows in these passages that also start earlier."""
-    prints = f"transform(sequence(0, windows - 1), at -> xxhash64(slice(words, at + 1, {WINDOW})))"
-    windows = settled(
-        passages.withColumn("words", F.regexp_extract_all("content", F.lit(WORD_PATTERN), F.lit(0)))
-        .select("id", "start", F.posexplode(F.expr(prints)).alias("at", "window"))
-        .select("id", (F.col("start") + F.col("at")).alias("start"), "window"), "crowded-windows")
-    # Written first, so that Spark can split a very common window in the join.
-    first = settled(windows.groupBy("window").agg(
-        F.min(F.struct("id", "start")).alias("first"), F.count("*").alias("copies")).filter("copies > 1"), "first-windows")
-    return windows.join(first, "window").filter(F.struct("id", "start") != F.col("first")).select(
-        "id", "start", F.lit(WINDOW).alias("words"))
+def _cut(part: Slice, shards: pa.Array) -> dict:
+    """Each passage as pieces: neighbouring windows that go to the same one of its anchor's ``shards``."""
+    words = find_words(part)
+    windows = runs(span_hashes(part.data, words.starts, words.ends), WINDOW)
+    text = words.text[:len(windows)]
+    whole = text == words.text[WINDOW - 1:] if len(windows) else np.zeros(0, bool)
+    at = np.flatnonzero(whole)
+    text, windows = text[at], windows[at]
+    shard = (mix(windows) % shards.to_numpy().astype(np.uint64)[text]).astype(np.int64)
+    fresh = np.append(True, (text[1:] != text[:-1]) | (shard[1:] != shard[:-1]))[:len(at)]
+    first = np.flatnonzero(fresh)
+    last = np.append(first[1:], len(at))[:len(first)] - 1
+    # A piece has fewer windows than a window has words: its first and last window hold all its words.
+    prints = mix(windows[first] + mix(windows[last] + (last - first).astype(np.uint64)))
+    raw = part.data.tobytes()
+    content = [raw[words.starts[a]:words.ends[b + WINDOW - 1]].decode() for a, b in zip(at[first], at[last])]
+    bounds = np.searchsorted(text[first], np.arange(len(part.bounds))).astype(np.int32)
+    return {"pieces": pa.ListArray.from_arrays(bounds, pa.StructArray.from_arrays(
+        [pa.array(shard[first]), pa.array(prints.view(np.int64)), pa.array((at[first] - words.bounds[text[first]]).astype(np.int32)),
+         pa.array((last - first + 1).astype(np.int32)), pa.array(content, pa.string())],
+        ["shard", "print", "at", "windows", "content"]))}
+
+
+def _pieces(passages: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The pieces of ``passages`` to index, with their shard as ``anchor``, and the ``(id, start, words)`` of later copies."""
+    pieces = settled(
+        map_texts(passages, "content", ["anchor", "id", "start"], _cut,
+                  "pieces array<struct<shard: bigint, print: bigint, at: int, windows: int, content: string>>", beside="shards")
+        .select("row.*", F.explode("pieces").alias("one"))
+        .select(F.xxhash64("anchor", "one.shard").alias("anchor"), "one.print", "id",
+                (F.col("start") + F.col("one.at")).alias("start"), "one.windows", "one.content"), "pieces")
+    # Written first, so that Spark can split a very common piece in the join.
+    copied = settled(pieces.groupBy("anchor", "print").agg(
+        F.min(F.struct("id", "start")).alias("first"), F.count("*").alias("copies")).filter("copies > 1"), "copied-pieces")
+    again = F.coalesce(F.struct("id", "start") != F.col("first"), F.lit(False))
+    marked = pieces.join(copied, ["anchor", "print"], "left").withColumn("again", again)
+    return marked.filter("not again").select("anchor", "id", "start", "windows", "content"), marked.filter("again").select(
+        "id", "start", (F.col("windows") + (WINDOW - 1)).alias("words"))
 
 
 def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text: str = "text") -> DataFrame:
@@ -178,25 +204,32 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text: str = "text
         "row.id", F.explode("passages").alias("one")).select("id", "one.anchor", "one.print")
     common = anchors.groupBy("anchor").agg(
         F.count("*").alias("passages"), (F.min("print") != F.max("print")).alias("mixed")
-    ).filter("passages > 1").withColumn("crowded", F.col("passages") > CROWD)
-    shared = anchors.select("id", "anchor").join(common.select("anchor", "mixed", "crowded"), "anchor").groupBy("id").agg(
-        F.collect_set(F.struct("anchor", "mixed", "crowded")).alias("shared"))
+    ).filter("passages > 1")
+    shared = anchors.select("id", "anchor").join(common.select("anchor", "mixed"), "anchor").groupBy("id").agg(
+        F.collect_set(F.struct("anchor", "mixed")).alias("shared"))
     passages = settled(
         map_texts(docs.join(shared, "id"), "text", ["id"], _shared_passages,
-                  f"passages array<struct<{PASSAGE}, again: boolean, crowded: boolean, content: string>>", beside="shared")
+                  f"passages array<struct<{PASSAGE}, again: boolean, content: string>>", beside="shared")
         .select("row.id", F.explode("passages").alias("one")).select("id", "one.*"), "passages")
 
     copies = ["anchor", "print"]
     first = passages.groupBy(*copies).agg(F.min("id").alias("first_id"))
     later = passages.drop("content").join(first, copies).filter("again or id > first_id").select(
         "id", "start", (F.col("windows") + (WINDOW - 1)).alias("words"))
-    indexed = passages.filter("content is not null").join(first.withColumnRenamed("first_id", "id"), [*copies, "id"])
+    large = settled(
+        first.groupBy("anchor").agg(F.count("*").alias("passages")).filter(F.col("passages") * PASSAGE_WORDS > SHARD_WORDS)
+        .select("anchor", F.ceil(F.col("passages") * CUT_PASSAGE_WORDS / SHARD_WORDS).alias("shards")), "large-anchors")
+    indexed = (
+        passages.filter("content is not null").join(first.withColumnRenamed("first_id", "id"), [*copies, "id"])
+        .select("anchor", "id", "start", "windows", "content").distinct().join(large, "anchor", "left"))
+    pieces, copied = _pieces(indexed.filter("shards is not null"))
     kind = docs.schema["id"].dataType.simpleString()
     partly = (
-        indexed.filter("not crowded").select("anchor", "id", "start", "windows", "content").distinct()
+        indexed.filter("shards is null").drop("shards").union(pieces)
         .repartition("anchor").sortWithinPartitions("anchor")
         .mapInArrow(_search_shards, f"id {kind}, start int, words int"))
-    return later.union(partly).union(_repeated_windows(indexed.filter("crowded"))).groupBy("id").agg(F.collect_set(F.struct("start", "words")).alias("spans")).withColumnRenamed("id", id_col)
+    return later.union(partly).union(copied).groupBy("id").agg(
+        F.collect_set(F.struct("start", "words")).alias("spans")).withColumnRenamed("id", id_col)
 
 
 def without_passages(docs: DataFrame, carry: list[str], spans: DataFrame, id_col: str = "doc_id", text: str = "text") -> DataFrame:

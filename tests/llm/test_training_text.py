@@ -129,17 +129,28 @@ def test_repeated_passages(docs, rows, nothing):
     assert substring_dedup.repeated_passages(nothing).count() == 0
 
 
-def test_windows_of_crowded_anchors(docs, rows, nothing, monkeypatch):
-    indexed = substring_dedup._search_shards
+def test_passages_whose_anchor_has_several_shards(docs, rows, nothing, monkeypatch):
+    monkeypatch.setattr(substring_dedup, "SHARD_WORDS", 60)
+    test_repeated_passages(docs, rows, nothing)
+
 
-    def few_per_anchor(batches):
+def test_a_footer_in_every_document_does_not_fill_a_shard(spark, monkeypatch):
+    draw = random.Random(5)
+    prose = lambda n: " ".join(f"w{draw.randrange(10**6)}" for _ in range(n))
+    footer, notice = prose(26), prose(9)
+    texts = [f"{prose(15)} {footer}  {prose(15)} {notice}\n{prose(15)}" for _ in range(80)]
+    rows = [(i, text) for i, text in enumerate([*texts, texts[3], None, "short"])]
+    search = substring_dedup._search_shards
+
+    def few_per_shard(batches):
         for batch in batches:
-            assert max(batch.column("anchor").value_counts().field("counts").to_pylist(), default=0) <= 2
-            yield from indexed(iter([batch]))
+            assert max(batch.column("anchor").value_counts().field("counts").to_pylist(), default=0) < 40
+            yield from search(iter([batch]))
 
-    monkeypatch.setattr(substring_dedup, "CROWD", 2, raising=False)
-    monkeypatch.setattr(substring_dedup, "_search_shards", few_per_anchor)
-    test_repeated_passages(docs, rows, nothing)
+    monkeypatch.setattr(substring_dedup, "SHARD_WORDS", 300)
+    monkeypatch.setattr(substring_dedup, "_search_shards", few_per_shard)
+    test_repeated_passages(
+        spark.createDataFrame(rows, "doc_id long, text string"), rows, spark.createDataFrame([], "doc_id long, text string"))
 
 
 def test_places_hold_the_words_of_the_longest_string():
