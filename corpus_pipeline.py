@@ -22,6 +22,10 @@ from lexicount.llm.texts import WORD_PATTERN
 from lexicount.sources import read_table
 
 
+#: A shard of the mix is dealt out in this many parts, and one more for each so many words of the mix.
+MIN_PARTS, PART_WORDS = 64, 16_000_000
+
+
 def _with_text(docs: DataFrame, text: str, columns: list[str]) -> DataFrame:
     """``docs`` with a new text and its length, in the order of ``columns``."""
     new = {"text": F.col(text), "n_chars": F.length(text).cast("long")}
@@ -49,11 +53,14 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
 def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents as often as the mix takes them, dealt out by shard and shuffled within."""
     # Rows that share an id but not a source may be dealt out differently; the id's rows follow one of them.
-    taken = mix_sources(docs).groupBy(F.col("doc_id").alias("__id")).agg(F.min("shards").alias("__shards"))
+    taken = settled(mix_sources(docs).groupBy(F.col("doc_id").alias("__id")).agg(
+        F.min("shards").alias("__shards"), F.min("taken").alias("__taken")), "taken")
+    words = taken.agg(F.sum("__taken")).first()[0] or 0
+    parts = MIN_PARTS + words // PART_WORDS
     copies = docs.join(taken, F.col("doc_id") == F.col("__id"), "left").withColumn(
         "__shard", F.explode(F.coalesce("__shards", F.array(F.lit(0)))))
     random = F.xxhash64("doc_id", "__shard")
-    return copies.repartition("__shard", F.pmod(random, F.lit(64))).sortWithinPartitions("__shard", random).select(*docs.columns)
+    return copies.repartition("__shard", F.pmod(random, F.lit(parts))).sortWithinPartitions("__shard", random).select(*docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
