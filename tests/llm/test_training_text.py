@@ -17,7 +17,7 @@ from lexicount.llm import (
     secret_scan, source_mixing, substring_dedup)
 from lexicount.llm.fm_index import FMIndex
 from lexicount.llm.license_texts import legal_texts
-from lexicount.llm.texts import slices
+from lexicount.llm.texts import place_hashes, slices, span_hashes
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string, lang string, source string, kept string, row string"
@@ -157,6 +157,13 @@ def test_places_hold_the_words_of_the_longest_string():
     assert 2 ** int(substring_dedup._PLACE_BITS) >= 2**30
 
 
+@pytest.mark.parametrize("size", [0, 4, 5, 300])
+def test_places_have_the_fingerprints_of_their_spans(size):
+    data = np.random.default_rng(2).integers(0, 256, size, dtype=np.uint8)
+    starts = np.arange(max(0, size - 4))
+    assert place_hashes(data, 5).tolist() == span_hashes(data, starts, starts + 5).tolist()
+
+
 def test_fm_index_finds_first_occurrences():
     text = np.append(np.random.default_rng(1).integers(1, 4, 3000), np.zeros(6, int))
     places, first = np.arange(2990), {}
