@@ -168,10 +168,11 @@ def align_tokens(docs: DataFrame, carry: list[str], byte_level: bytes, pieces: b
 
     ``row`` holds the columns ``carry``.  ``groups`` writes the ids out as ``a1,a2|b1;a3|b2,b3``.
     ``same`` lists the distinct ids of A linked with the id of B for the same bytes, ``pairs``
-    all other linked ids, each with the number of its links.
+    all other linked ids, each with the number of its links.  A text that is not valid UTF-8 has no tokens.
     """
+    valid = F.when(F.is_valid_utf8(F.col(text).cast("string")), F.col(text))
     return map_texts(
-        docs, text, carry, lambda part: _align(part, tokenizer_pair(byte_level, pieces)),
+        docs.withColumn("__valid", valid), "__valid", carry, lambda part: _align(part, tokenizer_pair(byte_level, pieces)),
         "n_a long, n_b long, n_groups long, n_links long, groups string, "
         "same array<struct<a: int, times: int>>, pairs array<struct<a: int, b: int, times: int>>")
 
