@@ -13,14 +13,81 @@ from lexicount.llm.components import connected_components
 from lexicount.llm.tables import settled
 
 BLOCK = 256
-
-
-def with_company(buckets: DataFrame) -> DataFrame:
-    """The rows of ``buckets`` whose ``bucket`` holds two rows or more, with that number as ``members``.
-
-    One shuffle of small rows; a large bucket is streamed, not held.
+#: So many rows, at least, are searched for shared buckets at once.
+CHUNK = 1 << 20
+#: Buckets are dealt out in so many parts.
+PARTS = 1024
+#: Shared values are counted in tables of this many columns.
+COLUMNS = 2048
+
+
+def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The pairs of an ``id`` and one of its ``bands``, many to a row: ``(part, ids, buckets)``."""
+    for batch in batches:
+        bands = batch.column("bands")
+        buckets = bands.flatten().to_numpy()
+        ids = np.repeat(batch.column("id").to_numpy(), np.diff(bands.offsets.to_numpy()))
+        part = (buckets % PARTS).astype(np.int16)
+        order = np.argsort(part, kind="stable")
+        parts, starts = np.unique(part[order], return_index=True)
+        bounds = np.append(starts, len(order)).astype(np.int32)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(parts.astype(np.int32)), *(pa.ListArray.from_arrays(bounds, column[order]) for column in (ids, buckets))],
+            ["part", "ids", "buckets"])
+
+
+def _not_alone(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The pairs ``(id, bucket)`` whose bucket another pair has too, from packed rows.
+
+    Between chunks one pair of every bucket stays, so a large bucket takes no more memory than another.
+    """
+    ids, buckets, met, chunk, size = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, bool), [], 0
+    for batch in itertools.chain(batches, [None]):
+        if batch is not None:
+            chunk.append((batch.column("ids").flatten().to_numpy(), batch.column("buckets").flatten().to_numpy()))
+            size += len(chunk[-1][0])
+        if not chunk or batch is not None and size < max(CHUNK, len(ids)):
+            continue
+        ids, buckets = (np.concatenate(columns) for columns in zip((ids, buckets), *chunk))
+        met, chunk, size = np.append(met, np.zeros(size, bool)), [], 0
+        # Pairs of earlier chunks come first in their bucket.
+        order = np.argsort(buckets, kind="stable")
+        ids, buckets, met = ids[order], buckets[order], met[order]
+        starts = np.flatnonzero(np.append(True, buckets[1:] != buckets[:-1])[:len(buckets)])
+        sizes = np.diff(np.append(starts, len(buckets)))
+        shared = np.repeat((sizes > 1) | met[starts], sizes)
+        found = shared & ~met
+        yield from pa.table({"id": ids[found], "bucket": buckets[found]}).to_batches(max_chunksize=10_000)
+        ids, buckets, met = ids[starts], buckets[starts], shared[starts]
+
+
+def with_company(banded: DataFrame) -> DataFrame:
+    """``(id, bucket, members)`` for every bucket that two rows or more of ``(id, bands)`` share.
+
+    Most buckets hold one row.  They go before any are counted, and until then many pairs
+    travel in one row, since there are several times as many as rows of ``banded``.
     """
-    return buckets.withColumn("members", F.count("*").over(Window.partitionBy("bucket"))).filter("members > 1")
+    packed = banded.select("id", "bands").mapInArrow(_packed, "part int, ids array<long>, buckets array<long>")
+    shared = packed.repartition("part").mapInArrow(_not_alone, "id long, bucket long")
+    return shared.withColumn("members", F.count("*").over(Window.partitionBy("bucket")))
+
+
+def shared_counts(sets: list[np.ndarray]) -> np.ndarray:
+    """How many values each two of the sets have in common."""
+    values, owner = np.concatenate(sets), np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    order = np.argsort(values)
+    values, owner = values[order], owner[order]
+    number = np.cumsum(np.append(False, values[1:] != values[:-1]))
+    # A value of a single set is in no intersection.
+    often = np.bincount(number) > 1
+    owner, number = owner[often[number]], (np.cumsum(often) - 1)[number[often[number]]]
+    common = np.zeros((len(sets), len(sets)), np.int64)
+    cuts = np.searchsorted(number, np.arange(0, often.sum() + COLUMNS, COLUMNS))
+    for first, (start, end) in enumerate(zip(cuts[:-1], cuts[1:])):
+        holds = np.zeros((len(sets), COLUMNS), np.float32)
+        holds[owner[start:end], number[start:end] - first * COLUMNS] = 1
+        common += (holds @ holds.T).astype(np.int64)
+    return common
 
 
 def _links_within(
@@ -35,15 +102,20 @@ def _links_within(
         sizes = np.array([len(s) for s in sets])
         within = len(np.unique(block)) == 1
         a, b = [], []
+        # Counting for all pairs at once pays unless most have the same root already.
+        every = shared_counts(sets) if (roots[:, None] != roots).mean() > 0.125 else None
         for i in range(len(ids) - 1):
             may = (roots[i + 1:] != roots[i]) & (np.abs(distance[i + 1:] - distance[i]) <= 1 - similarity + 1e-9)
             may &= np.minimum(sizes[i + 1:], sizes[i]) >= (similarity - 1e-9) * np.maximum(sizes[i + 1:], sizes[i])
             others = np.flatnonzero(may & (within | (block[i + 1:] != block[i]))) + i + 1
             if not len(others):
                 continue
-            values = np.concatenate([sets[j] for j in others])
-            at = np.minimum(np.searchsorted(sets[i], values), sizes[i] - 1)
-            common = np.add.reduceat(sets[i][at] == values, np.cumsum(sizes[others]) - sizes[others], dtype=np.int64)
+            if every is not None:
+                common = every[i, others]
+            else:
+                values = np.concatenate([sets[j] for j in others])
+                at = np.minimum(np.searchsorted(sets[i], values), sizes[i] - 1)
+                common = np.add.reduceat(sets[i][at] == values, np.cumsum(sizes[others]) - sizes[others], dtype=np.int64)
             for j in others[common >= (similarity - 1e-9) * (sizes[i] + sizes[others] - common)]:
                 if roots[i] != roots[j]:
                     a.append(ids[i])

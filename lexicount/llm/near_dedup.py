@@ -135,8 +135,7 @@ def near_dedup(
     classes = sketches.filter("n_shingles > 0").groupBy(*same_set).agg(F.min("id").alias("first_id"))
     first = classes.filter("first_id is not null").select(F.col("first_id").alias("id"))
     buckets = settled(
-        with_company(sketches.join(first, "id", "left_semi").select(
-            "id", F.explode("bands").alias("bucket"))), "buckets")
+        with_company(sketches.join(first, "id", "left_semi")), "buckets")
     sets = settled(
         map_texts(docs.join(buckets.select("id").distinct(), "id", "left_semi"), "text", ["id"], _sets,
                   "shingles array<bigint>").select("row.id", "shingles").distinct(), "shingle-sets")
