@@ -10,6 +10,7 @@ answers over views named after the tables.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lexicount import operators as ops
 from lexicount.sources import read_table, spread
@@ -112,11 +113,23 @@ WORD_COUNT_PER_DOCUMENT_SQL = words_sql("documents", "text", "doc_id") + (
 )
 
 
+#: A task counts the words of about so many bytes of text.
+PART_BYTES = 1 << 24
+
+
+def word_bags(docs: DataFrame) -> DataFrame:
+    """A bag of words per document of ``(doc_id, text)``: ``(doc_id, word, cnt)``.
+
+    Texts are dealt out by id, which leaves nothing to shuffle after splitting them.  The parts
+    grow in number with the texts, so the memory of a task does not.
+    """
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    return ops.word_count(docs.repartition(1 + size // PART_BYTES, "doc_id"), by=["doc_id"])
+
+
 def word_count_per_document(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A bag of words per document: ``(doc_id, word, cnt)``."""
-    docs = read_table(spark, tables_dir, "documents", ["doc_id", "text"])
-    # Ids are unique, so dealing the texts out by id leaves nothing to shuffle after splitting them.
-    return ops.word_count(docs.repartition("doc_id"), by=["doc_id"])
+    return word_bags(read_table(spark, tables_dir, "documents", ["doc_id", "text"]))
 
 
 WORD_COUNT_CONVERSATIONS_BY_ROLE_SQL = words_sql("conversations", "text", "role") + (
