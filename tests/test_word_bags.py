@@ -18,6 +18,7 @@ def test_parts_grow_with_the_texts(spark, monkeypatch):
 
 def test_weights_move_texts_and_not_their_words(spark, tmp_path, monkeypatch):
     stored = {}
+    monkeypatch.setattr(corpora, "PART_BYTES", 1)
     monkeypatch.setattr(vocabulary, "written", lambda df, name: stored.setdefault(name, df))
     spark.createDataFrame([(1, "a b"), (2, "a")], "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
     vocabulary.tf_idf_documents(spark, str(tmp_path))
