@@ -148,11 +148,11 @@ def start_changelog(
 
 
 def _latest(log: DataFrame, keys: Sequence[str]) -> DataFrame:
+    # A batch holds a key once, so all values come from the same row.  One aggregate for
+    # each lets Spark hash the rows; it would have to sort them to keep whole structs.
     values = [c for c in log.columns if c not in set(keys) | {"batch_id"}]
-    latest = log.groupBy(*keys).agg(
-        F.max_by(F.struct(*values, "batch_id"), F.col("batch_id")).alias("_latest")
-    )
-    return latest.select(*keys, *[F.col(f"_latest.{c}").alias(c) for c in values + ["batch_id"]])
+    return log.groupBy(*keys).agg(
+        *[F.max_by(c, "batch_id").alias(c) for c in values], F.max("batch_id").alias("batch_id"))
 
 
 def _finished_batches(

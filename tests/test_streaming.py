@@ -115,3 +115,10 @@ def test_snapshots_bound_what_is_read(spark):
     assert from_snapshot == expected
     merged = running.read_running_totals(spark, sink, ["word"], snapshot_dir=snapshots[0])
     assert sorted(map(tuple, merged.collect())) == expected
+
+
+def test_latest_totals_are_found_without_sorting(spark):
+    log = spark.createDataFrame([("a", 1, 0), ("a", 3, 1), ("b", 2, 0)], "word string, cnt long, batch_id long")
+    latest = running._latest(log, ["word"])
+    assert sorted(map(tuple, latest.collect())) == [("a", 3, 1), ("b", 2, 0)]
+    assert "SortAggregate" not in latest._jdf.queryExecution().executedPlan().toString()
