@@ -82,6 +82,7 @@ class PieceCodec:
         if len(self.bytes) < 256 or any(SPACE in piece.lstrip(SPACE) or "\n" in piece for piece in self.ids):
             raise ValueError("the model needs byte fallback and pieces that end before a space or line end")
         self.longest = max(map(len, self.ids))
+        self.window = 8 * self.longest
         self.whole = {piece: piece for piece in self.ids}
         self.follows = _Known(self._follows)
         # Many words begin alike; their search goes on from the common beginning.
@@ -121,7 +122,7 @@ class PieceCodec:
         # For each boundary from ``done`` on, the piece that ends there.
         before, done = [*self.heads[text[:HEAD]]], 0
         while (end := done + len(before) - 1) < len(text):
-            end = min(len(text), end + 8 * self.longest)
+            end = min(len(text), end + self.window)
             self._extend(before, text, done, end)
             if end < len(text):
                 paths = [self._path(before, at) for at in range(len(before) - self.longest, len(before))]
@@ -140,8 +141,15 @@ class PieceCodec:
         return path[::-1]
 
     def segment_ids(self, segment: str) -> list[int]:
-        ids = []
-        for piece in self.pieces(segment):
+        ids, pieces = [], self.pieces(segment)
+        if len(segment) <= self.window:
+            # All boundaries of a word fit the window: its path is read back from the end at once.
+            before, at, pieces = self._extend([*self.heads[segment[:HEAD]]], segment, 0, len(segment)), len(segment), []
+            while at:
+                pieces.append(before[at])
+                at -= len(before[at])
+            pieces.reverse()
+        for piece in pieces:
             ids += [self.ids[piece]] if piece in self.ids else [self.bytes[b] for b in piece.encode()]
         return ids
 

@@ -365,3 +365,12 @@ def test_lines_with_alike_sketches_go_on(spark, monkeypatch):
         spark.createDataFrame([(i, bytearray(s.tobytes())) for i, s in sketches.items()], "id long, sketch binary"))
     found = [r.id for r in got.collect()]
     assert sorted(found) == sorted(expected) and 0 < len(expected) < len(buckets)
+
+
+def test_short_and_long_segments_are_encoded_alike():
+    coder = piece_ids.PieceCodec(piece_ids.read_model())
+    word = "\u2581" + "unbelievable\u00e9\u4e2d" * 3
+    at_once = coder.segment_ids(word)
+    coder.window = 20
+    assert coder.segment_ids(word) == at_once
+    assert b"".join(coder.texts[i] for i in at_once).decode() == word.replace("\u2581", " ")
