@@ -81,3 +81,15 @@ def test_hashed_shards_reshuffle_only_aggregated_counts(spark, sf0001):
     hashed = [i for i, line in enumerate(lines) if "Exchange hashpartitioning" in line]
     assert len(hashed) == 2
     assert all("HashAggregate" in lines[i + 1] for i in hashed)
+
+
+@pytest.mark.parametrize("query", [text_lines.files_per_word])
+def test_counts_by_file_split_large_files_over_tasks(spark, tmp_path, monkeypatch, query):
+    rows = [("big", f"w{i % 50} same {i}") for i in range(2000)] + [("small", "same w1 w1"), ("small", None), ("other", "")]
+    spark.createDataFrame(rows, "path string, text string").write.parquet(f"{tmp_path}/text_lines.parquet")
+    whole = sorted(map(tuple, query(spark, str(tmp_path)).collect()))
+    monkeypatch.setattr(text_lines, "PART_BYTES", 4000)
+    monkeypatch.setattr(text_lines, "BLOCK_BYTES", 1000)
+    parts = text_lines.lines_by_path(spark, str(tmp_path)).rdd.glom().map(lambda part: sum(len(r.text or "") for r in part)).collect()
+    assert len(parts) > 4 and max(parts) < sum(parts) / 2
+    assert sorted(map(tuple, query(spark, str(tmp_path)).collect())) == whole
