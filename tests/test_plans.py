@@ -83,7 +83,7 @@ def test_hashed_shards_reshuffle_only_aggregated_counts(spark, sf0001):
     assert all("HashAggregate" in lines[i + 1] for i in hashed)
 
 
-@pytest.mark.parametrize("query", [text_lines.files_per_word, text_lines.partial_word_counts])
+@pytest.mark.parametrize("query", [text_lines.files_per_word, text_lines.partial_word_counts, text_lines.top_words_per_path])
 def test_counts_by_file_split_large_files_over_tasks(spark, tmp_path, monkeypatch, query):
     rows = [("big", f"w{i % 50} same {i}") for i in range(2000)] + [("small", "same w1 w1"), ("small", None), ("other", "")]
     spark.createDataFrame(rows, "path string, text string").write.parquet(f"{tmp_path}/text_lines.parquet")
