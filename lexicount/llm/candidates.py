@@ -21,10 +21,11 @@ PARTS = 1024
 COLUMNS = 2048
 
 
-def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _packed(batches: Iterator[pa.RecordBatch], bands_of: Callable[[pa.Array], pa.ListArray] | None) -> Iterator[pa.RecordBatch]:
     """The pairs of an ``id`` and one of its ``bands``, many to a row: ``(part, ids, buckets)``."""
     for batch in batches:
         bands = batch.column("bands")
+        bands = bands_of(bands) if bands_of else bands
         buckets = bands.flatten().to_numpy()
         ids = np.repeat(batch.column("id").to_numpy(), np.diff(bands.offsets.to_numpy()))
         part = (buckets % PARTS).astype(np.int16)
@@ -61,13 +62,16 @@ def _not_alone(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids, buckets, met = ids[starts], buckets[starts], shared[starts]
 
 
-def with_company(banded: DataFrame) -> DataFrame:
+def with_company(banded: DataFrame, bands_of: Callable[[pa.Array], pa.ListArray] | None = None) -> DataFrame:
     """``(id, bucket, members)`` for every bucket that two rows or more of ``(id, bands)`` share.
 
+    With ``bands_of`` the column ``bands`` holds something smaller, from which it makes the buckets.
+
     Most buckets hold one row.  They go before any are counted, and until then many pairs
     travel in one row, since there are several times as many as rows of ``banded``.
     """
-    packed = banded.select("id", "bands").mapInArrow(_packed, "part int, ids array<long>, buckets array<long>")
+    packed = banded.select("id", "bands").mapInArrow(
+        lambda batches: _packed(batches, bands_of), "part int, ids array<long>, buckets array<long>")
     shared = packed.repartition("part").mapInArrow(_not_alone, "id long, bucket long")
     return shared.withColumn("members", F.count("*").over(Window.partitionBy("bucket")))
 

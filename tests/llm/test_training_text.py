@@ -374,3 +374,13 @@ def test_short_and_long_segments_are_encoded_alike():
     coder.window = 20
     assert coder.segment_ids(word) == at_once
     assert b"".join(coder.texts[i] for i in at_once).decode() == word.replace("\u2581", " ")
+
+
+def test_little_is_kept_of_a_line_and_it_gives_the_buckets():
+    texts = pa.array(["the quick brown fox jumps over the lazy dog near the old river bank", "tiny",
+                      "the quick brown fox jumps over the lazy cat near the old river bank"])
+    part = next(slices(texts))
+    kept = line_dedup._sketch(part)["lines"].flatten().field("slots")
+    assert [len(one) for one in kept.to_pylist()] == [120] * 3
+    first, other, copy = (set(bands) for bands in line_dedup._bands(kept).to_pylist())
+    assert first & copy and not first & other
