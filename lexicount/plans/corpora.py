@@ -124,7 +124,7 @@ def word_bags(docs: DataFrame) -> DataFrame:
     grow in number with the texts, so the memory of a task does not.
     """
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    return ops.word_count(docs.repartition(1 + size // PART_BYTES, "doc_id"), by=["doc_id"])
+    return ops.word_count(docs.repartition(2 + size // PART_BYTES, "doc_id"), by=["doc_id"])
 
 
 def word_count_per_document(spark: SparkSession, tables_dir: str) -> DataFrame:
