@@ -94,24 +94,37 @@ def shared_counts(sets: list[np.ndarray]) -> np.ndarray:
     return common
 
 
+def _may_link(sets: list[np.ndarray], similarity: float) -> np.ndarray:
+    """Which two of the sets can be similar, by their sizes and by the places their values fall into.
+
+    Every place that only one of two sets fills holds a value that the other lacks, so no link is lost.
+    """
+    sizes = np.array([len(s) for s in sets])
+    filled = np.zeros((len(sets), COLUMNS), np.float32)
+    filled[np.repeat(np.arange(len(sets)), sizes), (np.concatenate(sets) % COLUMNS).astype(np.int64)] = 1
+    crowded = sizes - filled.sum(axis=1)
+    most = filled @ filled.T + np.minimum(crowded[:, None], crowded)
+    return most * (1 + similarity) >= (similarity - 1e-9) * (sizes[:, None] + sizes) - 1e-3
+
+
 def _links_within(
     batches: Iterator[pa.RecordBatch], similarity: float, sets_of: Callable[[pa.Array], list[np.ndarray]]
 ) -> Iterator[pa.RecordBatch]:
     """Links ``(a, b)`` between different roots, from rows sorted by ``pivot, low, high``."""
 
-    def search(rows: pa.Table) -> tuple[list, list]:
-        sets = sets_of(rows.column("content").combine_chunks())
-        ids, block, distance = (rows.column(c).to_numpy() for c in ("id", "block", "distance"))
-        roots = rows.column("root").to_numpy().copy()
-        sizes = np.array([len(s) for s in sets])
-        within = len(np.unique(block)) == 1
-        a, b = [], []
-        # Counting for all pairs at once pays unless most have the same root already.
-        every = shared_counts(sets) if (roots[:, None] != roots).mean() > 0.125 else None
-        for i in range(len(ids) - 1):
-            may = (roots[i + 1:] != roots[i]) & (np.abs(distance[i + 1:] - distance[i]) <= 1 - similarity + 1e-9)
-            may &= np.minimum(sizes[i + 1:], sizes[i]) >= (similarity - 1e-9) * np.maximum(sizes[i + 1:], sizes[i])
-            others = np.flatnonzero(may & (within | (block[i + 1:] != block[i]))) + i + 1
+    def search(sets: list[np.ndarray], ids: np.ndarray, roots: np.ndarray, block: np.ndarray, distance: np.ndarray) -> Iterator[tuple]:
+        may = (roots[:, None] != roots) & (np.abs(distance[:, None] - distance) <= 1 - similarity + 1e-9)
+        if (block != block[0]).any():
+            may &= block[:, None] != block
+        if may.any():
+            may &= _may_link(sets, similarity)
+        if not may.any():
+            return
+        sizes, roots = np.array([len(s) for s in sets]), roots.copy()
+        # Counting for all pairs at once pays only if many are left.
+        every = shared_counts(sets) if may.mean() > 0.125 else None
+        for i in np.flatnonzero(may.any(axis=1)):
+            others = np.flatnonzero(may[i, i + 1:] & (roots[i + 1:] != roots[i])) + i + 1
             if not len(others):
                 continue
             if every is not None:
@@ -122,27 +135,31 @@ def _links_within(
                 common = np.add.reduceat(sets[i][at] == values, np.cumsum(sizes[others]) - sizes[others], dtype=np.int64)
             for j in others[common >= (similarity - 1e-9) * (sizes[i] + sizes[others] - common)]:
                 if roots[i] != roots[j]:
-                    a.append(ids[i])
-                    b.append(ids[j])
+                    yield ids[i], ids[j]
                     roots[roots == roots[j]] = roots[i]
-        return a, b
 
-    key, held = None, []
+    held = None
     for batch in itertools.chain(batches, [None]):
-        if batch is not None and not len(batch):
+        if batch is not None:
+            held = pa.Table.from_batches([batch] if held is None else [*held.to_batches(), batch])
+        if held is None or not len(held):
             continue
-        keys = [] if batch is None else np.stack([batch.column(c).to_numpy() for c in ("pivot", "low", "high")])
-        cuts = [] if batch is None else [0, *(np.flatnonzero((keys[:, 1:] != keys[:, :-1]).any(axis=0)) + 1), len(batch)]
-        a, b = [], []
-        for start, end in zip(cuts[:-1], cuts[1:]):
-            if held and tuple(keys[:, start]) != key:
-                found = search(pa.Table.from_batches(held))
-                a, b, held = a + found[0], b + found[1], []
-            key = tuple(keys[:, start])
-            held.append(batch.slice(start, end - start))
-        if batch is None and held:
-            a, b = search(pa.Table.from_batches(held))
-        yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
+        keys = np.stack([held.column(c).to_numpy() for c in ("pivot", "low", "high")])
+        cuts = np.concatenate([[0], np.flatnonzero((keys[:, 1:] != keys[:, :-1]).any(axis=0)) + 1, [len(held)]])
+        # The last group may go on in the next batch.
+        cuts = cuts if batch is None else cuts[:-1]
+        columns, links, first = [held.column(c).to_numpy() for c in ("id", "root", "block", "distance")], [], 0
+        while first < len(cuts) - 1:
+            # Sets are made for several small groups, or one large group, at once.
+            last = max(first + 1, int(np.searchsorted(cuts, cuts[first] + 2 * BLOCK, "right")) - 1)
+            start = cuts[first]
+            sets = sets_of(held.column("content").slice(start, cuts[last] - start).combine_chunks())
+            for a, b in zip(cuts[first:last], cuts[first + 1:last + 1]):
+                if b - a > 1:
+                    links += search(sets[a - start:b - start], *(column[a:b] for column in columns))
+            first = last
+        held = held.slice(cuts[-1])
+        yield pa.RecordBatch.from_arrays([pa.array([link[end] for link in links], pa.int64()) for end in (0, 1)], ["a", "b"])
 
 
 def link_buckets(

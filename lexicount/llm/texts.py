@@ -67,11 +67,12 @@ def slices(texts: pa.Array, limit: int = SLICE_BYTES, most: int | None = None) -
 
 def mix(values: np.ndarray) -> np.ndarray:
     """Spread 64-bit values evenly (the finalizer of SplitMix64)."""
-    values = values ^ (values >> np.uint64(30))
+    shifted = values >> np.uint64(30)
+    values = values ^ shifted
     values *= np.uint64(0xBF58476D1CE4E5B9)
-    values ^= values >> np.uint64(27)
+    values ^= np.right_shift(values, np.uint64(27), out=shifted)
     values *= np.uint64(0x94D049BB133111EB)
-    values ^= values >> np.uint64(31)
+    values ^= np.right_shift(values, np.uint64(31), out=shifted)
     return values
 
 
@@ -83,19 +84,26 @@ def _power(base: int, count: int) -> np.ndarray:
     return _powers[base][:count]
 
 
-def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A fingerprint of each ``data[start:end]``, from one running polynomial sum."""
+def running_sums(data: np.ndarray) -> np.ndarray:
+    """The polynomial sum of the bytes before every place, from which spans get their fingerprints."""
     sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_BYTE_CODES[data] * _power(_BASE, len(data)), out=sums[1:])
+    codes = _BYTE_CODES[data]
+    codes *= _power(_BASE, len(data))
+    np.cumsum(codes, out=sums[1:])
+    return sums
+
+
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, sums: np.ndarray | None = None) -> np.ndarray:
+    """A fingerprint of each ``data[start:end]``, from the :func:`running_sums` of ``data``."""
+    sums = running_sums(data) if sums is None else sums
     shift = _power(pow(_BASE, -1, 2**64), len(data) + 1)
     return mix((sums[ends] - sums[starts]) * shift[starts] + (ends - starts).astype(np.uint64))
 
 
-def place_hashes(data: np.ndarray, length: int) -> np.ndarray:
+def place_hashes(data: np.ndarray, length: int, sums: np.ndarray | None = None) -> np.ndarray:
     """The fingerprints :func:`span_hashes` gives to the ``length`` bytes from every place on."""
     count = max(0, len(data) - length + 1)
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_BYTE_CODES[data] * _power(_BASE, len(data)), out=sums[1:])
+    sums = running_sums(data) if sums is None else sums
     found = sums[len(sums) - count:] - sums[:count]
     found *= _power(pow(_BASE, -1, 2**64), count)
     found += np.uint64(length)
@@ -123,15 +131,16 @@ def find_words(part: Slice) -> Words:
 
 def find_lines(part: Slice) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Starts, ends and text numbers of the lines between ``\\n``; an empty text is one empty line."""
-    breaks = np.flatnonzero(part.data == 10)
-    starts = np.concatenate([part.bounds[:-1], breaks + 1])
-    ends = np.concatenate([breaks, part.bounds[1:]])
-    text = np.concatenate([
-        np.arange(len(part.bounds) - 1), np.searchsorted(part.bounds, breaks, "right") - 1])
-    order = np.lexsort((starts, text))
-    closing = np.lexsort((ends, np.concatenate([text[len(part.bounds) - 1:],
-                                                 np.arange(len(part.bounds) - 1)])))
-    return starts[order], ends[closing], text[order]
+    breaks, count = np.flatnonzero(part.data == 10), len(part.bounds) - 1
+    before = np.searchsorted(breaks, part.bounds)
+    text = np.repeat(np.arange(count), np.diff(before) + 1)
+    starts, ends = np.empty(len(text), np.int64), np.empty(len(text), np.int64)
+    # Each text has one line more than breaks, so a break is preceded by as many lines more as there are texts before.
+    first, last = before[:-1] + np.arange(count), before[1:] + np.arange(count)
+    closed = np.arange(len(breaks)) + np.repeat(np.arange(count), np.diff(before))
+    starts[first], starts[closed + 1] = part.bounds[:-1], breaks + 1
+    ends[last], ends[closed] = part.bounds[1:], breaks
+    return starts, ends, text
 
 
 def runs(hashes: np.ndarray, length: int) -> np.ndarray:

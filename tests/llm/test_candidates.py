@@ -10,6 +10,7 @@ import pyarrow as pa
 import pytest
 
 from lexicount.llm import candidates, line_dedup
+from lexicount.llm.texts import find_lines, slices
 
 
 def test_shared_buckets(spark):
@@ -51,3 +52,50 @@ def test_similarities_of_lines():
 
     assert got == pytest.approx([
         len(shingles(a) & shingles(b)) / len(shingles(a) | shingles(b)) for a, b in zip(lines[:half], lines[half:])])
+
+
+def test_links_of_many_small_groups(monkeypatch):
+    monkeypatch.setattr(candidates, "COLUMNS", 64)
+    draw = random.Random(6)
+    # Made up for the test: 300 groups of two to six sets, some of them near copies; one group of 40 in two blocks.
+    rows, sets = [], {}
+    for pivot in range(301):
+        base = draw.sample(range(10_000), 50)
+        for _ in range(draw.randint(2, 6) if pivot else 40):
+            kept = draw.choice([0, 20, 45])
+            sets[len(rows)] = np.array(sorted({*base[:kept], *draw.sample(range(10_000), 50 - kept)}))
+            rows.append({"pivot": pivot, "low": 0, "high": 0 if pivot else 1, "id": len(rows), "root": len(rows),
+                         "block": 0 if pivot else len(rows) % 2, "distance": 0.3, "content": str(len(rows))})
+    calls = []
+
+    def sets_of(column: pa.Array) -> list[np.ndarray]:
+        calls.append(len(column))
+        return [sets[int(i)] for i in column.to_pylist()]
+
+    batches = pa.Table.from_pylist(rows).to_batches(max_chunksize=500)
+    found = [(a, b) for batch in candidates._links_within(iter(batches), 0.6, sets_of) for a, b in zip(*batch.to_pydict().values())]
+
+    def joined(links: list[tuple[int, int]]) -> list[int]:
+        roots = list(range(len(rows)))
+        for a, b in links:
+            roots = [roots[a] if root == roots[b] else root for root in roots]
+        return [roots.index(root) for root in roots]
+
+    similar = [
+        (a["id"], b["id"]) for i, a in enumerate(rows) for b in rows[i + 1:i + 40]
+        if a["pivot"] == b["pivot"] and (a["pivot"] or a["block"] != b["block"])
+        and len({*sets[a["id"]]} & {*sets[b["id"]]}) >= 0.6 * len({*sets[a["id"]]} | {*sets[b["id"]]})]
+    assert similar and joined(found) == joined(similar) and {*found} <= {*similar}
+    # Making the sets of one group at a time would take most of the work.
+    assert len(calls) < 10
+
+
+def test_lines_are_found_in_every_text():
+    texts = ["", "one", "\n", "a\n\n b \n", "", "\nlast", " \t", "x\ny"]
+    part = next(slices(pa.array(texts)))
+    lines = [(i, number, line) for i, text in enumerate(texts) for number, line in enumerate(text.split("\n"))]
+    read = lambda starts, ends: [part.data[a:b].tobytes().decode() for a, b in zip(starts, ends)]
+    starts, ends, text = find_lines(part)
+    assert list(zip(text, read(starts, ends))) == [(i, line) for i, _, line in lines]
+    starts, ends, text, number = line_dedup._lines_with_words(part)
+    assert list(zip(text, number, read(starts, ends))) == [one for one in lines if one[2].strip()]
